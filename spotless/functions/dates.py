@@ -29,7 +29,7 @@ def parse_as(c: Column, fmt: str) -> Column:
     guard = _GUARDS.get(fmt)
     if fmt == "dd-MMM-yyyy":
         v = F.concat(F.substring(v, 1, 3), F.initcap(F.substring(v, 4, 3)), F.substring(v, 7, 5))
-    parsed = F.try_to_date(v, F.lit(fmt))
+    parsed = F.try_to_date(v, fmt)
     if guard is None:
         return parsed
     return F.when(trim_ws(c).rlike(guard), parsed)

@@ -234,3 +234,19 @@ def lowest_per_group(
     w = Window.partitionBy(*by, _BUCKET).orderBy(*order_cols)
     d = d.withColumn("_spl_rank", F.col("_spl_off") + F.row_number().over(w))
     return d.where(F.col("_spl_rank") <= F.col("_spl_take")).drop(_BUCKET, "_spl_bn", "_spl_off", "_spl_rank")
+
+
+def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, out: str = "rank", spread: Column | None = None) -> DataFrame:
+    """The ``k`` first rows of each group in ``order``, numbered 1..k in ``out``.
+
+    Two rounds: rows are first ranked inside (group, spread) slices, keeping ``k``
+    per slice, then the survivors (at most ``k`` x slices per group) are ranked per
+    group. A group with millions of distinct values is never sorted in one task.
+    """
+    by = list(by)
+    sp = spread if spread is not None else F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(64))
+    d = df.withColumn("_spl_slice", sp)
+    w1 = Window.partitionBy(*by, "_spl_slice").orderBy(*order)
+    d = d.withColumn("_spl_r1", F.row_number().over(w1)).where(F.col("_spl_r1") <= k)
+    w2 = Window.partitionBy(*by).orderBy(*order)
+    return d.withColumn(out, F.row_number().over(w2)).where(F.col(out) <= k).drop("_spl_slice", "_spl_r1")

@@ -73,7 +73,7 @@ class CleaningRun:
         return ~same_value(F.col(s.pre[c]), self._value_after(s.index, c), dt)
 
     def _dropped_here(self, s: _Step) -> Column:
-        return F.coalesce(F.col(DROPPED) == F.lit(s.rule.step), F.lit(False))
+        return F.coalesce(F.col(DROPPED) == F.lit(s.index + 1), F.lit(False))
 
     def _updated_here(self, s: _Step) -> Column:
         out = F.lit(False)
@@ -133,15 +133,23 @@ class CleaningRun:
 
     @property
     def undo(self) -> DataFrame:
-        """step, key, before: the typed whole row as it was before the step, for
-        every row the step changed or dropped."""
+        """step, seq (position in the run), key, before: the typed whole row as it
+        was before the step, for every row the step changed or dropped."""
         items = []
         for s in self.steps:
             before = F.struct(*[self._value_before(s.index, c).alias(c) for c in self.base_columns])
             touched = self._dropped_here(s) | self._updated_here(s)
-            items.append(F.when(touched, F.struct(F.lit(s.rule.step).alias("step"), before.alias("before"))))
+            items.append(
+                F.when(
+                    touched,
+                    F.struct(F.lit(s.rule.step).alias("step"), F.lit(s.index + 1).alias("seq"), before.alias("before")),
+                )
+            )
         d = self.traced.select(F.col(self.key), F.explode(F.array_compact(F.array(*items))).alias("_u"))
-        return d.select(F.col("_u.step").cast("int").alias("step"), F.col(self.key), F.col("_u.before").alias("before"))
+        return d.select(
+            F.col("_u.step").cast("int").alias("step"), F.col("_u.seq").cast("int").alias("seq"), F.col(self.key),
+            F.col("_u.before").alias("before"),
+        )
 
     def rule_log(self) -> DataFrame:
         """Per rule: step, rule, rows_updated, rows_dropped, zeros included."""
@@ -168,7 +176,7 @@ def _touched(rule: Rule) -> list[str]:
     return [rule.columns[0]]
 
 
-def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame] | None) -> DataFrame:
+def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame] | None, seq: int) -> DataFrame:
     alive = F.col(DROPPED).isNull()
     fix = rule.fix
     fp = rule.fix_params or {}
@@ -185,7 +193,7 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
         kept = live.groupBy(*cols).agg(agg.alias("_spl_keep"))
         j = _join_on(d, kept, cols)
         dup = alive & F.col("_spl_keep").isNotNull() & (F.col(key) != F.col("_spl_keep"))
-        return j.withColumn(DROPPED, F.when(dup, F.lit(rule.step)).otherwise(F.col(DROPPED))).drop("_spl_keep")
+        return j.withColumn(DROPPED, F.when(dup, F.lit(seq)).otherwise(F.col(DROPPED))).drop("_spl_keep")
     if fix == "standardize_dates":
         out = fp.get("out", f"{c0}_date")
         return d.withColumn(out, parse_mixed_date(F.col(c0), tuple(fp.get("formats", DEFAULT_DATE_FORMATS))))
@@ -196,7 +204,7 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
     d = checks.flag(d, rule, out="_spl_viol", lookups=lookups)
     viol = F.coalesce(F.col("_spl_viol"), F.lit(False)) & alive
     if fix == "drop":
-        d = d.withColumn(DROPPED, F.when(viol, F.lit(rule.step)).otherwise(F.col(DROPPED)))
+        d = d.withColumn(DROPPED, F.when(viol, F.lit(seq)).otherwise(F.col(DROPPED)))
     elif fix == "abs":
         d = d.withColumn(c0, F.when(alive, abs_expr(F.col(c0), dt)).otherwise(F.col(c0)))
     elif fix == "clip":
@@ -233,12 +241,9 @@ def apply_rules(
     """Apply ``rules`` in step order to the whole table.
 
     ``key`` must be a unique row key that no rule changes. Rules with no fix only
-    report. Returns a ``CleaningRun`` whose members are lazy DataFrames.
+    report. Rules sharing a step number run in name order. Returns a ``CleaningRun`` whose members are lazy DataFrames.
     """
-    ordered = sorted(rules, key=lambda r: r.step)
-    steps_seen = [r.step for r in ordered]
-    if len(set(steps_seen)) != len(steps_seen):
-        raise ValueError("every applied rule needs its own step number")
+    ordered = sorted(rules, key=lambda r: (r.step, r.name))
     columns = list(df.columns)
     d = df.withColumn(DROPPED, F.lit(None).cast(T.IntegerType()))
     steps: list[_Step] = []
@@ -247,7 +252,7 @@ def apply_rules(
         pre = {c: f"_spl_pre{i}_{c}" for c in touched}
         if pre:
             d = d.withColumns({name: F.col(c) for c, name in pre.items()})
-        d = _apply_step(d, rule, key, lookups)
+        d = _apply_step(d, rule, key, lookups, i + 1)
         new_cols = [c for c in d.columns if c not in columns and not c.startswith("_spl_")]
         columns.extend(new_cols)
         steps.append(_Step(i, rule, touched, pre))
@@ -298,7 +303,7 @@ def rollback(cleaned: DataFrame, undo: DataFrame, key: str, to_step: int = 0) ->
     dropped rows included; the rest are the cleaned rows. One shuffle on the key.
     """
     later = undo.where(F.col("step") > F.lit(to_step))
-    first_images = later.groupBy(key).agg(F.min_by(F.col("before"), F.col("step")).alias("before"))
+    first_images = later.groupBy(key).agg(F.min_by(F.col("before"), F.col("seq")).alias("before"))
     restored = first_images.select("before.*")
     cols = restored.columns
     kept = cleaned.join(first_images.select(key), on=key, how="left_anti").select(*cols)

@@ -62,7 +62,7 @@ def int_text_expr(c: Column, dtype: str = "int") -> Column:
     """Text to an integer type when the trimmed text is an optional sign and digits
     that fit the type; anything else gives NULL."""
     v = trim_ws(c)
-    return F.when(v.rlike(r"^[+-]?\d+$"), F.try_cast(v, dtype))
+    return F.when(v.rlike(r"^[+-]?\d+$"), (v).try_cast(dtype))
 
 
 def abs_negatives(df: DataFrame, cols: Sequence[str]) -> DataFrame:

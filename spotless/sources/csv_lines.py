@@ -84,22 +84,22 @@ def partner_trip_layout() -> tuple[list[str], dict[str, F.Column], dict[str, F.C
     def ts_ok(c: F.Column) -> F.Column:
         return c.rlike(TIMESTAMP_SECONDS) & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     checks = {
-        "trip_id": f("trip_id").rlike(INTEGER) & F.try_cast(f("trip_id"), T.LongType()).isNotNull(),
+        "trip_id": f("trip_id").rlike(INTEGER) & (f("trip_id")).try_cast(T.LongType()).isNotNull(),
         "rider_id": f("rider_id").isNull() | (f("rider_id") == "")
-        | (f("rider_id").rlike(INTEGER) & F.try_cast(f("rider_id"), T.LongType()).isNotNull()),
+        | (f("rider_id").rlike(INTEGER) & (f("rider_id")).try_cast(T.LongType()).isNotNull()),
         "start_time": ts_ok(f("start_time")),
         "end_time": ts_ok(f("end_time")),
         "fare": f("fare").rlike(DECIMAL_DOT),
-        "passengers": f("passengers").rlike(INTEGER) & F.try_cast(f("passengers"), T.IntegerType()).isNotNull(),
+        "passengers": f("passengers").rlike(INTEGER) & (f("passengers")).try_cast(T.IntegerType()).isNotNull(),
     }
     comment = f("comment")
     casts = {
-        "trip_id": F.try_cast(f("trip_id"), T.LongType()),
-        "rider_id": F.try_cast(F.nullif(f("rider_id"), F.lit("")), T.LongType()),
+        "trip_id": (f("trip_id")).try_cast(T.LongType()),
+        "rider_id": (F.nullif(f("rider_id"), F.lit(""))).try_cast(T.LongType()),
         "start_time": F.try_to_timestamp(f("start_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
         "end_time": F.try_to_timestamp(f("end_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-        "fare": F.try_cast(f("fare"), T.DoubleType()),
-        "passengers": F.try_cast(f("passengers"), T.IntegerType()),
+        "fare": (f("fare")).try_cast(T.DoubleType()),
+        "passengers": (f("passengers")).try_cast(T.IntegerType()),
         "pickup_date_raw": f("pickup_date"),
         "payment_type": f("payment_type"),
         "comment": F.when(comment != "", comment),
