@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotless.functions.ordering import _join_on, previous_present
 from spotless.functions.values import missing, present
@@ -36,14 +37,22 @@ def non_negative_expr(df: DataFrame, col: str) -> Column:
     return F.when(present(c, _dtype(df, col)), c < 0)
 
 
+def bound(v: Any, dt) -> Column:
+    """A bound to compare a column with: numbers compare as numbers (no truncation
+    of 0.5 for an integer column); other bounds take the column's type."""
+    if isinstance(v, (int, float)) and not isinstance(v, bool) and isinstance(dt, T.NumericType):
+        return F.lit(v)
+    return _lit_as(v, dt)
+
+
 def range_expr(df: DataFrame, col: str, lo: Any = None, hi: Any = None) -> Column:
     c = F.col(col)
     dt = _dtype(df, col)
     bad = F.lit(False)
     if lo is not None:
-        bad = bad | (c < _lit_as(lo, dt))
+        bad = bad | (c < bound(lo, dt))
     if hi is not None:
-        bad = bad | (c > _lit_as(hi, dt))
+        bad = bad | (c > bound(hi, dt))
     return F.when(present(c, dt), bad)
 
 

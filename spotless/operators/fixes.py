@@ -36,10 +36,11 @@ def clip_expr(c: Column, dt: T.DataType, lo: Any = None, hi: Any = None) -> Colu
     out = F.when(c.isNull(), c)
     if is_float(dt):
         out = out.when(F.isnan(c), c)
+    num = isinstance(dt, T.NumericType)
     if lo is not None:
-        out = out.when(c < F.lit(lo).cast(dt), F.lit(lo).cast(dt))
+        out = out.when(c < (F.lit(lo) if num else F.lit(lo).cast(dt)), F.lit(lo).cast(dt))
     if hi is not None:
-        out = out.when(c > F.lit(hi).cast(dt), F.lit(hi).cast(dt))
+        out = out.when(c > (F.lit(hi) if num else F.lit(hi).cast(dt)), F.lit(hi).cast(dt))
     return out.otherwise(c)
 
 
