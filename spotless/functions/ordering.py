@@ -24,6 +24,13 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, min(4096, n))
 
 
+def order_number(df: DataFrame, col: str) -> Column:
+    """The order key as a double with the same order (times as epoch seconds)."""
+    from spotless.functions.temporal import epoch_seconds
+
+    return epoch_seconds(F.col(col), df.schema[col].dataType)
+
+
 def range_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     """Approximate quantile cut points of ``col`` (as double), sorted and distinct.
 
@@ -34,7 +41,7 @@ def range_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = (
         df.where(F.col(col).isNotNull())
-        .agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q"))
+        .agg(F.percentile_approx(order_number(df, col), probs, 10000).alias("q"))
         .first()
     )
     qs = row["q"] if row is not None and row["q"] is not None else []
@@ -45,13 +52,13 @@ def range_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     return out
 
 
-def bucket_expr(c: Column, bounds: Sequence[float]) -> Column:
-    """Bucket index of ``c``: 0 below bounds[0], i for bounds[i-1] <= c < bounds[i].
+def bucket_expr(x: Column, bounds: Sequence[float]) -> Column:
+    """Bucket index of the double ``x``: 0 below bounds[0], i for
+    bounds[i-1] <= x < bounds[i].
 
     Built as a balanced tree of comparisons, so it is a plain codegen expression.
     NULL order keys go to bucket 0.
     """
-    x = c.cast("double")
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -82,7 +89,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def with_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None) -> DataFrame:
     n = n_buckets or default_buckets(df)
     bounds = range_bounds(df, order_col, n)
-    return df.withColumn(_BUCKET, bucket_expr(F.col(order_col), bounds))
+    return df.withColumn(_BUCKET, bucket_expr(order_number(df, order_col), bounds))
 
 
 def previous_present(

@@ -137,3 +137,120 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = read_table(spark, data_dir, "payments")
     fin = check_domain_rules(pay, "financial", {"currency": "currency", "amount": "amount"}, "payments")
     return geo.unionByName(fin)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each check
+# job returns; the test suite compares the jobs with them.
+
+CHECK_NOT_NULL_SQL = """
+SELECT record_id,
+       passengers_raw IS NULL
+       OR lower(regexp_replace(passengers_raw, '^\\s+|\\s+$', '', 'g')) IN ('', 'n/a') AS violation
+FROM trips
+"""
+
+CHECK_NON_NEGATIVE_SQL = """
+SELECT record_id, CASE WHEN fare IS NULL OR isnan(fare) THEN NULL ELSE fare < 0 END AS violation
+FROM trips
+"""
+
+CHECK_RANGE_SQL = """
+SELECT record_id,
+       CASE WHEN pickup_lat IS NULL OR isnan(pickup_lat) THEN NULL
+            ELSE pickup_lat < -90 OR pickup_lat > 90 END AS violation
+FROM trips
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT record_id, trip_id, count(*) OVER (PARTITION BY trip_id) AS n_same,
+       count(*) OVER (PARTITION BY trip_id) > 1 AS violation
+FROM trips
+"""
+
+CHECK_MONOTONIC_SQL = """
+SELECT record_id, CASE WHEN start_time IS NULL OR prev IS NULL THEN NULL ELSE start_time < prev END AS violation
+FROM (SELECT record_id, start_time,
+             last_value(start_time IGNORE NULLS) OVER (
+               PARTITION BY driver_id ORDER BY record_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM trips)
+"""
+
+CHECK_MONOTONIC_GLOBAL_SQL = """
+SELECT record_id, CASE WHEN rn = 1 THEN NULL ELSE coalesce(ingested_at < prev, false) END AS violation
+FROM (SELECT record_id, ingested_at,
+             lag(ingested_at) OVER (ORDER BY record_id) AS prev,
+             row_number() OVER (ORDER BY record_id) AS rn
+      FROM trips)
+"""
+
+CHECK_ORDER_SQL = """
+SELECT record_id,
+       CASE WHEN start_time IS NULL OR end_time IS NULL THEN NULL ELSE NOT (start_time < end_time) END AS violation
+FROM trips
+"""
+
+CHECK_FORMAT_SQL = """
+SELECT rider_id, email,
+       CASE WHEN email IS NULL THEN NULL ELSE NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[a-z]+') END AS violation
+FROM riders
+"""
+
+CHECK_ALLOWED_SQL = """
+SELECT record_id,
+       CASE WHEN pickup_zone_id IS NULL THEN NULL
+            ELSE pickup_zone_id NOT IN (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL) END AS violation
+FROM trips
+"""
+
+CHECK_DEPENDENCY_SQL = """
+WITH pairs AS (
+  SELECT pickup_zone_id AS z, zone_name AS n, count(*) AS c
+  FROM trips WHERE pickup_zone_id IS NOT NULL AND zone_name IS NOT NULL GROUP BY 1, 2),
+modes AS (
+  SELECT z, n FROM (SELECT z, n, row_number() OVER (PARTITION BY z ORDER BY c DESC, n) AS r FROM pairs) WHERE r = 1)
+SELECT t.record_id,
+       CASE WHEN t.pickup_zone_id IS NULL OR t.zone_name IS NULL THEN NULL ELSE t.zone_name <> m.n END AS violation
+FROM trips t LEFT JOIN modes m ON t.pickup_zone_id = m.z
+"""
+
+VALIDATE_RULES_SQL = """
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY trip_id) AS n_same FROM trips),
+f AS (
+  SELECT
+    CASE WHEN fare IS NULL OR isnan(fare) THEN NULL ELSE fare < 0 END AS r1,
+    CASE WHEN fare IS NULL OR isnan(fare) THEN NULL ELSE fare < 0 OR fare > 200 END AS r2,
+    fare IS NULL OR isnan(fare) AS r3,
+    CASE WHEN start_time IS NULL OR end_time IS NULL THEN NULL ELSE NOT (start_time < end_time) END AS r4,
+    n_same > 1 AS r5,
+    CASE WHEN pickup_zone_id IS NULL THEN NULL
+         ELSE pickup_zone_id NOT IN (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL) END AS r6,
+    CASE WHEN pickup_lat IS NULL OR isnan(pickup_lat) THEN NULL ELSE pickup_lat < -90 OR pickup_lat > 90 END AS r7
+  FROM t)
+SELECT 'r1' AS rule_id, count(*) AS n_rows, count(r1) AS n_applicable, count(*) FILTER (WHERE r1) AS n_violations FROM f
+UNION ALL SELECT 'r2', count(*), count(r2), count(*) FILTER (WHERE r2) FROM f
+UNION ALL SELECT 'r3', count(*), count(r3), count(*) FILTER (WHERE r3) FROM f
+UNION ALL SELECT 'r4', count(*), count(r4), count(*) FILTER (WHERE r4) FROM f
+UNION ALL SELECT 'r5', count(*), count(r5), count(*) FILTER (WHERE r5) FROM f
+UNION ALL SELECT 'r6', count(*), count(r6), count(*) FILTER (WHERE r6) FROM f
+UNION ALL SELECT 'r7', count(*), count(r7), count(*) FILTER (WHERE r7) FROM f
+"""
+
+CHECK_DOMAIN_SQL = """
+SELECT 'trips' AS table_name, 'geo_lat' AS rule, count(*) AS n_rows,
+       count(*) FILTER (WHERE pickup_lat IS NOT NULL AND NOT isnan(pickup_lat)) AS n_applicable,
+       count(*) FILTER (WHERE NOT isnan(pickup_lat) AND (pickup_lat < -90 OR pickup_lat > 90)) AS n_violations
+FROM trips
+UNION ALL
+SELECT 'trips', 'geo_lon', count(*),
+       count(*) FILTER (WHERE pickup_lon IS NOT NULL AND NOT isnan(pickup_lon)),
+       count(*) FILTER (WHERE NOT isnan(pickup_lon) AND (pickup_lon < -180 OR pickup_lon > 180))
+FROM trips
+UNION ALL
+SELECT 'payments', 'fin_currency', count(*), count(currency),
+       count(*) FILTER (WHERE currency IS NOT NULL AND NOT regexp_full_match(currency, '[A-Z]{3}'))
+FROM payments
+UNION ALL
+SELECT 'payments', 'fin_amount_present', count(*), count(*), count(*) FILTER (WHERE amount IS NULL)
+FROM payments
+"""
