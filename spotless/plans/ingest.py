@@ -48,3 +48,11 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         merged.write.parquet(path)
         current = spark.read.parquet(path)
     return current
+
+
+# Reference SQL (DuckDB dialect): the current table after all merges.
+LATEST_TRIP_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC, record_id DESC) AS rn FROM trips)
+WHERE rn = 1
+"""
