@@ -43,3 +43,13 @@ def suggest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule families chosen per column kind for trips."""
     return D.suggest_by_kind(_trips(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name).
+SUGGEST_ORDER_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{a}' AS left_column, '{b}' AS right_column,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_applicable,
+       count(*) FILTER (WHERE {a} < {b}) / nullif(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL), 0) AS support
+FROM trips) WHERE support >= 0.95"""
+    for a in TIME_COLUMNS for b in TIME_COLUMNS if a != b
+)

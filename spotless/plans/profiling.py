@@ -200,3 +200,182 @@ def merge_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'merge_profiles')}/states"
     profile_states(t, "source_file", STATE_COLUMNS).write.partitionBy("source_file").parquet(path)
     return merge_states(spark.read.parquet(path))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the profiling jobs.
+# Built from the column lists above so the SQL and the jobs profile the same
+# columns.
+_TRIP_TYPES = {
+    "record_id": "bigint", "trip_id": "bigint", "source_file": "string", "ingested_at": "timestamp",
+    "rider_id": "bigint", "driver_id": "bigint", "vendor": "string", "trip_status": "string",
+    "start_time": "timestamp", "end_time": "timestamp", "pickup_date_raw": "string", "pickup_zone_id": "bigint",
+    "dropoff_zone_id": "bigint", "zone_name": "string", "pickup_lat": "double", "pickup_lon": "double",
+    "distance_km": "double", "fare": "double", "tip_amount": "decimal", "currency": "string",
+    "passengers_raw": "string", "payment_type": "string", "rating": "int", "driver_note": "string",
+}
+_RIDER_TYPES = {
+    "rider_id": "bigint", "full_name": "string", "email": "string", "phone": "string", "birth_date_raw": "string",
+    "signup_at": "timestamp", "country_code": "string", "city": "string", "home_zone_id": "bigint",
+    "account_type": "string", "balance": "decimal", "marketing_opt_in": "boolean",
+}
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _missing_sql(c: str, t: str, placeholders: bool) -> str:
+    if t == "double":
+        return f"({c} IS NULL OR isnan({c}))"
+    if t == "string" and placeholders:
+        return f"({c} IS NULL OR lower({_TRIM.format(c=c)}) IN ('', 'n/a'))"
+    return f"({c} IS NULL)"
+
+
+def _present_sql(c: str, t: str) -> str:
+    return f"NOT {_missing_sql(c, t, False)}"
+
+
+ROW_COUNT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in RAW_TABLES)
+
+MISSING_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{tn}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {_missing_sql(c, t, True)}) AS n_missing, "
+    f"100.0 * count(*) FILTER (WHERE {_missing_sql(c, t, True)}) / count(*) AS pct_missing FROM {tn}"
+    for tn, types in (("trips", _TRIP_TYPES), ("riders", _RIDER_TYPES))
+    for c, t in types.items()
+)
+
+
+def _num_sql(c: str) -> str:
+    return f"epoch_us({c}) / 1e6" if _TRIP_TYPES[c] == "timestamp" else f"{c}::DOUBLE"
+
+
+HISTOGRAM_SQL = """
+WITH v AS ({values}),
+s AS (SELECT c, min(x) AS lo, max(x) AS hi FROM v GROUP BY c),
+j AS (SELECT v.c, x, lo, hi, (hi - lo) / 10 AS w, floor((x - lo) / ((hi - lo) / 10))::BIGINT + 1 AS raw FROM v JOIN s USING (c)),
+b AS (
+  SELECT c, CASE WHEN hi = lo THEN 1 ELSE least(greatest(
+           CASE WHEN x < lo + (raw - 1) * w THEN raw - 1 WHEN x >= lo + raw * w THEN raw + 1 ELSE raw END, 1), 10) END AS bin
+  FROM j),
+cnt AS (SELECT c, bin, count(*) AS n FROM b GROUP BY ALL),
+grid AS (SELECT c, lo, hi, unnest(range(1, 11)) AS bin FROM s)
+SELECT g.c AS column_name, g.bin::INT AS bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS bin_lo,
+       CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 10 END AS bin_hi,
+       coalesce(cnt.n, 0) AS n
+FROM grid g LEFT JOIN cnt ON g.c = cnt.c AND g.bin = cnt.bin
+""".format(
+    values=" UNION ALL ".join(
+        f"SELECT '{c}' AS c, {_num_sql(c)} AS x FROM trips WHERE {_present_sql(c, _TRIP_TYPES[c])}" for c in HISTOGRAM_COLUMNS
+    )
+)
+
+VALUE_COUNTS_SQL = """
+WITH v AS ({values}),
+cnt AS (SELECT c, v, count(*) AS n FROM v GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY c ORDER BY n DESC, v ASC NULLS LAST) AS rk FROM cnt)
+SELECT c AS column_name, rk::INT AS value_rank, v AS value_text, n, n / (SELECT count(*) FROM trips) AS share
+FROM r WHERE rk <= 20
+""".format(values=" UNION ALL ".join(f"SELECT '{c}' AS c, {c}::VARCHAR AS v FROM trips" for c in CATEGORICAL_COLUMNS))
+
+
+def _norm_sql(c: str, t: str) -> str:
+    return f"CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END" if t == "double" else c
+
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_present_sql(c, t)}) AS n_present, "
+    f"count(DISTINCT {_norm_sql(c, t)}) FILTER (WHERE {_present_sql(c, t)}) AS n_distinct, "
+    f"count(DISTINCT {_norm_sql(c, t)}) FILTER (WHERE {_present_sql(c, t)}) / "
+    f"nullif(count(*) FILTER (WHERE {_present_sql(c, t)}), 0) AS ratio FROM trips"
+    for c, t in _TRIP_TYPES.items()
+)
+
+MISSING_PATTERNS_SQL = """
+WITH p AS (
+  SELECT upper({vendor}) AS vendor, concat_ws(',', {names}) AS pattern FROM trips),
+c AS (SELECT vendor, pattern, count(*) AS n FROM p GROUP BY ALL)
+SELECT vendor, pattern, n, n / sum(n) OVER (PARTITION BY vendor) AS share FROM c
+""".format(
+    vendor=_TRIM.format(c="vendor"),
+    names=", ".join(f"CASE WHEN {_missing_sql(c, _TRIP_TYPES[c], False)} THEN '{c}' END" for c in MISSING_PATTERN_COLUMNS),
+)
+
+_PAIRS = [(a, b) for i, a in enumerate(sorted(CORRELATED_COLUMNS)) for b in sorted(CORRELATED_COLUMNS)[i + 1:]]
+CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND stddev_pop({a}::DOUBLE) > 0 AND stddev_pop({b}::DOUBLE) > 0
+            THEN covar_pop({a}::DOUBLE, {b}::DOUBLE) / (stddev_pop({a}::DOUBLE) * stddev_pop({b}::DOUBLE)) END AS corr
+FROM trips WHERE {_present_sql(a, _TRIP_TYPES[a])} AND {_present_sql(b, _TRIP_TYPES[b])}"""
+    for a, b in _PAIRS
+)
+
+DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{l}' AS lhs, '{r}' AS rhs, coalesce(sum(n), 0) AS n_rows, count(DISTINCT l) AS n_groups,
+       sum(mx) / sum(n) AS strength
+FROM (SELECT l, sum(c) AS n, max(c) AS mx FROM (
+        SELECT {l} AS l, {r} AS r, count(*) AS c FROM {t}
+        WHERE {_present_sql(l, (_TRIP_TYPES if t == 'trips' else _RIDER_TYPES)[l])}
+          AND {_present_sql(r, (_TRIP_TYPES if t == 'trips' else _RIDER_TYPES)[r])}
+        GROUP BY ALL) GROUP BY l)"""
+    for t, l, r in DEPENDENCY_PAIRS
+)
+
+OUTLIERS_SQL = """
+WITH v AS (
+  SELECT record_id, 'fare' AS column_name, fare AS x FROM trips WHERE fare IS NOT NULL AND NOT isnan(fare)
+  UNION ALL
+  SELECT record_id, 'distance_km', distance_km FROM trips WHERE distance_km IS NOT NULL AND NOT isnan(distance_km)),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1),
+f AS (SELECT column_name, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT record_id, column_name, x AS observed_value, lo, hi FROM v JOIN f USING (column_name) WHERE x < lo OR x > hi
+"""
+
+PATTERN_ANOMALIES_SQL = """
+WITH v AS ({values}),
+c AS (SELECT t, col, shape, count(*) AS n FROM v GROUP BY ALL)
+SELECT t AS table_name, col AS column_name, shape, n, n / sum(n) OVER (PARTITION BY t, col) AS share,
+       n / sum(n) OVER (PARTITION BY t, col) < 0.01 AS is_rare
+FROM c
+""".format(
+    values=" UNION ALL ".join(
+        f"SELECT '{t}' AS t, '{c}' AS col, regexp_replace(regexp_replace({c}, '[A-Za-z]', 'A', 'g'), '[0-9]', '9', 'g') AS shape "
+        f"FROM {t} WHERE {c} IS NOT NULL"
+        for t, c in PATTERN_COLUMNS
+    )
+)
+
+_DATE_LABEL = """CASE
+  WHEN {c} IS NULL OR {s} = '' THEN 'missing'
+  WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({s}, '%Y-%m-%d') IS NOT NULL THEN 'iso'
+  WHEN regexp_full_match({s}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime({s}, '%m/%d/%Y') IS NOT NULL THEN 'us'
+  WHEN regexp_full_match({s}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}')
+       AND try_strptime(substr({s}, 1, 3) || upper(substr({s}, 4, 1)) || lower(substr({s}, 5, 2)) || substr({s}, 7), '%d-%b-%Y') IS NOT NULL
+       THEN 'text'
+  ELSE 'unparsed' END"""
+
+DATE_FORMATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, format, count(*) AS n,
+       count(*) FILTER (WHERE format = 'us' AND TRY_CAST(substr(s, 4, 2) AS INT) <= 12
+                        AND TRY_CAST(substr(s, 4, 2) AS INT) <> TRY_CAST(substr(s, 1, 2) AS INT)) AS n_ambiguous
+FROM (SELECT {_TRIM.format(c=c)} AS s, {_DATE_LABEL.format(c=c, s=_TRIM.format(c=c))} AS format FROM {t})
+GROUP BY format"""
+    for t, c in DATE_COLUMNS
+)
+
+PROFILE_PAYMENTS_EXACT_SQL = """
+WITH p AS (SELECT * FROM payments),
+n AS (
+  SELECT 'payment_id' AS column_name, payment_id::DOUBLE AS x FROM p UNION ALL
+  SELECT 'trip_id', trip_id::DOUBLE FROM p UNION ALL
+  SELECT 'amount', amount::DOUBLE FROM p),
+q AS (SELECT column_name, avg(x) AS mean, stddev_samp(x) AS stddev, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM n GROUP BY 1),
+b AS ({bounds})
+SELECT b.column_name, b.n_rows, b.n_missing, b.n_distinct, b.min_value, b.max_value, q.mean, q.stddev, q.q1, q.median, q.q3
+FROM b LEFT JOIN q USING (column_name)
+""".format(
+    bounds=" UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+        f"count(DISTINCT {c}) AS n_distinct, min({c})::VARCHAR AS min_value, max({c})::VARCHAR AS max_value FROM p"
+        for c in ["payment_id", "trip_id", "paid_at", "amount", "currency", "method", "payment_status", "card_last4"]
+    )
+)

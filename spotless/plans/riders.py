@@ -66,3 +66,27 @@ def dedupe_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _riders(spark, data_dir)
     clusters = DD.resolve_duplicates(r, "rider_id", rider_pairs(r))
     return DD.dedupe_records(r, "rider_id", clusters)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name).
+STANDARDIZE_RIDER_CONTACTS_SQL = """
+WITH r AS (
+  SELECT rider_id, email, regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS d,
+         upper(regexp_replace(country_code, '^\\s+|\\s+$', '', 'g')) AS cc,
+         regexp_replace(birth_date_raw, '^\\s+|\\s+$', '', 'g') AS s, phone
+  FROM riders),
+p AS (
+  SELECT *, CASE WHEN length(d) = 11 AND starts_with(d, '1') THEN substr(d, 2) ELSE d END AS ten,
+         coalesce(
+           CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s, '%Y-%m-%d')::DATE END,
+           CASE WHEN regexp_full_match(s, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(s, '%m/%d/%Y')::DATE END,
+           CASE WHEN regexp_full_match(s, '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+                THEN try_strptime(substr(s, 1, 3) || upper(substr(s, 4, 1)) || lower(substr(s, 5, 2)) || substr(s, 7), '%d-%b-%Y')::DATE END
+         ) AS bd
+  FROM r)
+SELECT rider_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email,
+       CASE WHEN phone IS NOT NULL AND length(ten) = 10 THEN ten END AS phone_digits,
+       CASE WHEN cc IN ('USA', 'U.S.') THEN 'US' ELSE cc END AS country_code,
+       CASE WHEN bd <= DATE '2024-12-31' THEN bd END AS birth_date
+FROM p
+"""

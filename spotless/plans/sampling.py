@@ -72,3 +72,26 @@ def column_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trips column: kind, missing count, commonest and rarest values, as the
     context a rule-proposing model is given."""
     return S.column_context(_trips(spark, data_dir), 5)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the sampling jobs.
+SAMPLE_ROWS_SQL = """
+SELECT * FROM trips ORDER BY md5('0:' || record_id::VARCHAR), record_id LIMIT 1000
+"""
+
+STRATIFIED_SAMPLE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY pickup_zone_id ORDER BY md5('0:' || record_id::VARCHAR), record_id) AS rn,
+         count(*) OVER (PARTITION BY pickup_zone_id) AS n
+  FROM trips),
+m AS (SELECT *, greatest(1, ceil(0.01 * n)) AS m FROM r)
+SELECT * EXCLUDE (rn, n, m), n / m AS sample_weight FROM m WHERE rn <= m
+"""
+
+CHUNK_ROWS_SQL = """
+SELECT record_id, pickup_zone_id, length(driver_note)::INT AS n_chars,
+       floor(coalesce(sum(length(driver_note)) OVER (
+         PARTITION BY pickup_zone_id ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / 4000)::INT
+         AS chunk_no
+FROM trips WHERE driver_note IS NOT NULL
+"""
