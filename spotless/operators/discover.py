@@ -77,28 +77,46 @@ def suggest_ranges(df: DataFrame, tail: float = 0.01, min_support: float = 0.95)
     return sup.select("column_name", lo_txt.alias("lo"), hi_txt.alias("hi"), "n_applicable", "support")
 
 
-def tuple_text(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Text that is equal exactly when the tuples are equal, with NULL equal to NULL,
-    NaN equal to NaN and -0.0 equal to 0.0."""
-    parts = []
-    for c in cols:
-        dt = df.schema[c].dataType
-        v = sql_text(F.col(_q(c)), dt)
-        parts.append(F.coalesce(F.concat(F.lit("v"), v), F.lit("n")))
-    return F.to_json(F.array(*parts))
+def value_parts(df: DataFrame, c: str) -> list[Column]:
+    """Typed parts that identify a value for hashing: a NULL flag and the value with
+    NaN, -0.0 and NULL normalized, so equal values (NULL with NULL, NaN with NaN,
+    -0.0 with 0.0) and only they give equal parts."""
+    dt = df.schema[c].dataType
+    x = F.col(_q(c))
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        v = F.when(F.isnan(x), F.lit(float("nan"))).when(x == 0, F.lit(0.0)).otherwise(x).cast("double")
+        return [x.isNull(), F.coalesce(v, F.lit(0.0))]
+    return [x.isNull(), x]
 
 
-def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]]) -> DataFrame:
+def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) -> DataFrame:
     """For each column set: n_distinct tuples and n_once (rows whose tuple occurs once).
 
-    One shuffle for all sets, keyed by (set, tuple) with map-side counting."""
-    cells = df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("set_id"), tuple_text(df, s).alias("t")) for i, s in enumerate(sets)])).alias("_c")
-    ).select("_c.*")
-    counts = cells.groupBy("set_id", "t").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("n_distinct"), F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).alias("n_once")
-    )
+    Each row contributes one compact record per set, (set, 96-bit tuple hash), and
+    one shuffle keyed by it counts them with map-side aggregation. Sets are handled
+    in batches so generated code stays small. Two independent hashes (64 and 32
+    bits) make a false merge of two different tuples practically impossible (about
+    n^2 / 2^97 for n rows).
+    """
+    parts = {c: value_parts(df, c) for s in sets for c in s}
+    out = None
+    for start in range(0, len(sets), batch):
+        chunk = list(enumerate(sets))[start:start + batch]
+        recs = [
+            F.struct(
+                F.lit(i).alias("set_id"),
+                F.xxhash64(*[p for c in s for p in parts[c]]).alias("h1"),
+                F.hash(*[p for c in s for p in parts[c]]).alias("h2"),
+            )
+            for i, s in chunk
+        ]
+        cells = df.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*")
+        counts = cells.groupBy("set_id", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+        stats = counts.groupBy("set_id").agg(
+            F.count(F.lit(1)).alias("n_distinct"), F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).alias("n_once")
+        )
+        out = stats if out is None else out.unionByName(stats)
+    return out
 
 
 def suggest_unique(df: DataFrame, min_support: float = 0.95, max_width: int = 2) -> DataFrame:

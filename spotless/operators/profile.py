@@ -258,13 +258,14 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def sketch_input(df: DataFrame, c: str) -> Column:
-    """The value in a form a distinct-count sketch accepts (long or text); NULL for
-    missing values."""
+    """The value as a long a distinct-count sketch accepts: integers as they are,
+    other values as a 64-bit hash of the normalized value (-0.0 as 0.0), which
+    avoids building text per value. NULL for missing values."""
     dt = df.schema[c].dataType
     x = F.col(_q(c))
     if is_integral(dt):
         return F.when(present(x, dt), x.cast("bigint"))
-    return _distinct_text(df, c)
+    return F.when(present(x, dt), F.xxhash64(normalized(x, dt)))
 
 
 LG_K = 14  # sketch size 2^14: about 0.8% standard error, exact counting for small sets

@@ -26,28 +26,15 @@ def ingest_partner_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/good")
 
 
-def landing_batches(trips: DataFrame) -> list[str]:
-    """Landing months (from the file path's ingest date), the unit of one merge run.
-    Bounded by the calendar, not the data size."""
-    months = trips.select(F.substring_index(F.substring_index("source_file", "/", 3), "/", -1).substr(1, 7).alias("m")).distinct()
-    return sorted(r["m"] for r in months.collect())
-
-
 def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each landing month's trip records into the current-trips table by
-    trip_id (latest ingested_at, then record_id); every run writes a new version
-    of the table and the last version is returned."""
+    """Upsert the landed trip records into the current-trips table by trip_id (the
+    latest ingested_at wins, then the higher record_id) and return the written
+    table. The merge is a single partially aggregated shuffle by trip_id; running it
+    again, or over the files in several runs in any order, gives the same table."""
     trips = read_table(spark, data_dir, "trips")
-    base = run_dir(spark, "latest_trip_versions")
-    month = F.substring_index(F.substring_index("source_file", "/", 3), "/", -1).substr(1, 7)
-    current = None
-    for i, m in enumerate(landing_batches(trips)):
-        batch = trips.where(month == F.lit(m))
-        merged = upsert(current, batch, "trip_id", VERSION_ORDER)
-        path = f"{base}/v{i:04d}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    path = f"{run_dir(spark, 'latest_trip_versions')}/current"
+    upsert(None, trips, "trip_id", VERSION_ORDER).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB dialect): the current table after all merges.

@@ -139,26 +139,25 @@ def profile_payments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_exact(_t(spark, data_dir, "payments"))
 
 
-def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON summary per trips column with 10 bins (numerical, temporal) or the
-    top 20 values (categorical), as a DataFrame: column_name, profile."""
-    t = _t(spark, data_dir, "trips")
-    prof = P.profile(t)
+def profile_documents(trips: DataFrame, prof: DataFrame) -> DataFrame:
+    """One JSON summary per column from a computed profile: the profile row plus 10
+    bins (numerical, temporal) or the top 20 values (categorical), as a DataFrame
+    column_name, profile. ``prof`` is a stored profile (one row per column)."""
     kinds = {r["column_name"]: r["kind"] for r in prof.select("column_name", "kind").collect()}
     binned = [c for c, k in kinds.items() if k in ("numerical", "temporal")]
     cats = [c for c, k in kinds.items() if k == "categorical"]
-    bins = P.histogram(t, binned, 10).groupBy("column_name").agg(
-        F.sort_array(F.collect_list(F.struct("bin", "bin_lo", "bin_hi", "n"))).alias("histogram")
-    ) if binned else None
-    tops = P.value_counts(t, cats, 20).groupBy("column_name").agg(
-        F.sort_array(F.collect_list(F.struct("value_rank", "value_text", "n", "share"))).alias("top")
-    ) if cats else None
     d = prof
-    if bins is not None:
+    if binned:
+        bins = P.histogram(trips, binned, 10).groupBy("column_name").agg(
+            F.sort_array(F.collect_list(F.struct("bin", "bin_lo", "bin_hi", "n"))).alias("histogram")
+        )
         d = d.join(bins, "column_name", "left")
     else:
         d = d.withColumn("histogram", F.lit(None))
-    if tops is not None:
+    if cats:
+        tops = P.value_counts(trips, cats, 20).groupBy("column_name").agg(
+            F.sort_array(F.collect_list(F.struct("value_rank", "value_text", "n", "share"))).alias("top")
+        )
         d = d.join(tops, "column_name", "left")
     else:
         d = d.withColumn("top", F.lit(None))
@@ -167,29 +166,35 @@ def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("kind") == "categorical", F.to_json(F.coalesce(F.col("top"), F.array())))
         .otherwise(F.lit("[]"))
     )
-    fields = [c for c in prof.columns]
-    body = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    body = F.to_json(F.struct(*[F.col(c) for c in prof.columns]), {"ignoreNullFields": "false"})
     doc = F.concat(F.expr("substring(_body, 1, length(_body) - 1)"), F.lit(',"histogram":'), F.col("_hist"), F.lit("}"))
     return d.select("column_name", body.alias("_body"), hist.alias("_hist")).select("column_name", doc.alias("profile"))
 
 
+def write_profile(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+    """Profile trips in one scan, store the profile table, build the per-column JSON
+    documents from it (one more scan each for bins and top values) and write them
+    as text, one file per column. Returns the stored profile and the documents path."""
+    t = _t(spark, data_dir, "trips")
+    base = run_dir(spark, job)
+    P.profile(t).write.parquet(f"{base}/profile")
+    prof = spark.read.parquet(f"{base}/profile")
+    docs = profile_documents(t, prof)
+    docs.repartition("column_name").write.partitionBy("column_name").text(f"{base}/documents")
+    return prof, f"{base}/documents"
+
+
 def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trips profile as one JSON text file per column and return the
     documents as read back."""
-    docs = profile_documents(spark, data_dir)
-    path = f"{run_dir(spark, 'profile_json')}/documents"
-    docs.repartition("column_name").write.partitionBy("column_name").text(path)
+    _, path = write_profile(spark, data_dir, "profile_json")
     return spark.read.text(path).select("column_name", F.col("value").alias("profile"))
 
 
 def profile_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all trips columns in one scan and write the per-column JSON summaries
-    with histograms or top values; returns the profile table."""
-    t = _t(spark, data_dir, "trips")
-    prof = P.profile(t)
-    docs = profile_documents(spark, data_dir)
-    path = f"{run_dir(spark, 'profile_trips')}/documents"
-    docs.repartition("column_name").write.partitionBy("column_name").text(path)
+    with histograms or top values; returns the stored profile table."""
+    prof, _ = write_profile(spark, data_dir, "profile_trips")
     return prof
 
 
