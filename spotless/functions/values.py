@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 PLACEHOLDERS = ("", "n/a")
 
 
+def qcol(name: str) -> Column:
+    """A column by its exact name, even with dots, spaces or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_float(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotless.functions.values import missing
+from spotless.functions.values import qcol, missing
 from spotless.operators.checks import flag
 from spotless.operators.rules import Rule
 
@@ -18,9 +18,9 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(cols):
         dt = df.schema[c].dataType
-        pv = F.when(~missing(F.col(c), dt), F.col(c).cast("double"))
+        pv = F.when(~missing(qcol(c), dt), qcol(c).cast("double"))
         aggs += [
-            F.count_if(missing(F.col(c), dt)).alias(f"m{i}"),
+            F.count_if(missing(qcol(c), dt)).alias(f"m{i}"),
             F.min(pv).alias(f"lo{i}"),
             F.max(pv).alias(f"hi{i}"),
             F.avg(pv).alias(f"av{i}"),
@@ -33,10 +33,10 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def compare_profiles(before: DataFrame, after: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The numeric summary of both tables side by side, one row per column."""
     b = numeric_summary(before, cols).select(
-        "column_name", *[F.col(c).alias(f"{c}_before") for c in ("n_rows", "n_missing", "min", "max", "mean")]
+        "column_name", *[qcol(c).alias(f"{c}_before") for c in ("n_rows", "n_missing", "min", "max", "mean")]
     )
     a = numeric_summary(after, cols).select(
-        "column_name", *[F.col(c).alias(f"{c}_after") for c in ("n_rows", "n_missing", "min", "max", "mean")]
+        "column_name", *[qcol(c).alias(f"{c}_after") for c in ("n_rows", "n_missing", "min", "max", "mean")]
     )
     j = b.join(a, "column_name", "full")
     return j.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotless.functions.ordering import _join_on, previous_present
-from spotless.functions.values import missing, present
+from spotless.functions.values import qcol, missing, present
 from spotless.operators.rules import Rule
 
 
@@ -29,11 +29,11 @@ def _lit_as(v: Any, dt) -> Column:
 
 
 def not_null_expr(df: DataFrame, col: str, placeholders: Sequence[str] = ()) -> Column:
-    return missing(F.col(col), _dtype(df, col), tuple(placeholders))
+    return missing(qcol(col), _dtype(df, col), tuple(placeholders))
 
 
 def non_negative_expr(df: DataFrame, col: str) -> Column:
-    c = F.col(col)
+    c = qcol(col)
     return F.when(present(c, _dtype(df, col)), c < 0)
 
 
@@ -46,7 +46,7 @@ def bound(v: Any, dt) -> Column:
 
 
 def range_expr(df: DataFrame, col: str, lo: Any = None, hi: Any = None) -> Column:
-    c = F.col(col)
+    c = qcol(col)
     dt = _dtype(df, col)
     bad = F.lit(False)
     if lo is not None:
@@ -57,18 +57,18 @@ def range_expr(df: DataFrame, col: str, lo: Any = None, hi: Any = None) -> Colum
 
 
 def order_expr(df: DataFrame, left: str, right: str, strict: bool = True) -> Column:
-    l, r = F.col(left), F.col(right)
+    l, r = qcol(left), qcol(right)
     ok = (l < r) if strict else (l <= r)
     return F.when(present(l, _dtype(df, left)) & present(r, _dtype(df, right)), ~ok)
 
 
 def format_expr(df: DataFrame, col: str, regex: str) -> Column:
-    c = F.col(col)
+    c = qcol(col)
     return F.when(present(c, _dtype(df, col)), ~c.rlike(f"^(?:{regex})$"))
 
 
 def allowed_expr(df: DataFrame, col: str, values: Sequence[Any]) -> Column:
-    c = F.col(col)
+    c = qcol(col)
     return F.when(present(c, _dtype(df, col)), ~c.isin(list(values)))
 
 
@@ -113,10 +113,10 @@ def check_allowed(
     if lookup is None:
         return df.withColumn(out, allowed_expr(df, col, values or []))
     lc = lookup_col or col
-    known = lookup.select(F.col(lc).alias("_spl_known")).where(F.col("_spl_known").isNotNull()).distinct()
+    known = lookup.select(qcol(lc).alias("_spl_known")).where(F.col("_spl_known").isNotNull()).distinct()
     known = known.withColumn("_spl_hit", F.lit(True))
     j = df.join(known, df[col] == known["_spl_known"], "left")
-    c = F.col(col)
+    c = qcol(col)
     return j.withColumn(
         out, F.when(present(c, _dtype(df, col)), F.col("_spl_hit").isNull())
     ).drop("_spl_known", "_spl_hit")
@@ -134,7 +134,7 @@ def check_unique(df: DataFrame, cols: Sequence[str], out: str = "violation", cou
     j = _join_on(df, counts, cols)
     applies = F.lit(True)
     for c in cols:
-        applies = applies & present(F.col(c), _dtype(df, c))
+        applies = applies & present(qcol(c), _dtype(df, c))
     j = j.withColumn(out, F.when(applies, F.col("_spl_n") > 1))
     if count_col:
         return j.withColumnRenamed("_spl_n", count_col)
@@ -146,10 +146,10 @@ def commonest(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
 
     Rows missing either value are left out. One row per lhs value.
     """
-    d = df.where(present(F.col(lhs), _dtype(df, lhs)) & present(F.col(rhs), _dtype(df, rhs)))
+    d = df.where(present(qcol(lhs), _dtype(df, lhs)) & present(qcol(rhs), _dtype(df, rhs)))
     pair = d.groupBy(lhs, rhs).agg(F.count(F.lit(1)).alias("_spl_n"))
     return pair.groupBy(lhs).agg(
-        F.min_by(F.col(rhs), F.struct(-F.col("_spl_n"), F.col(rhs))).alias("_spl_mode"),
+        F.min_by(qcol(rhs), F.struct(-F.col("_spl_n"), qcol(rhs))).alias("_spl_mode"),
         F.max("_spl_n").alias("_spl_mode_n"),
         F.sum("_spl_n").alias("_spl_group_n"),
     )
@@ -159,8 +159,8 @@ def check_dependency(df: DataFrame, lhs: str, rhs: str, out: str = "violation")
     """Flag rows whose ``rhs`` differs from the commonest ``rhs`` of their ``lhs``."""
     modes = commonest(df, lhs, rhs).select(lhs, "_spl_mode")
     j = _join_on(df, modes, [lhs])
-    applies = present(F.col(lhs), _dtype(df, lhs)) & present(F.col(rhs), _dtype(df, rhs))
-    return j.withColumn(out, F.when(applies, F.col(rhs) != F.col("_spl_mode"))).drop("_spl_mode")
+    applies = present(qcol(lhs), _dtype(df, lhs)) & present(qcol(rhs), _dtype(df, rhs))
+    return j.withColumn(out, F.when(applies, qcol(rhs) != F.col("_spl_mode"))).drop("_spl_mode")
 
 
 def check_monotonic(
@@ -176,7 +176,7 @@ def check_monotonic(
     """Flag a row whose value steps the wrong way from the previous present value of
     its group, in ``order_by`` order. NULL for missing values and for the first
     present value of a group."""
-    c = F.col(col)
+    c = qcol(col)
     dt = _dtype(df, col)
     pv = F.when(present(c, dt), c)
     d = previous_present(df, order_by, {"_spl_m": pv}, by=by, n_buckets=n_buckets)
@@ -193,11 +193,11 @@ def check_previous_row(df: DataFrame, col: str, order_by: str, out: str = "viola
     ``order_by`` order over the whole table; NULL for the first row. Exact whatever
     the partitioning: the order is cut into ranges and the last row of each range is
     carried to the next."""
-    marker = F.struct(F.col(col).alias("v"))
+    marker = F.struct(qcol(col).alias("v"))
     d = previous_present(df, order_by, {"_spl_r": marker}, n_buckets=n_buckets)
     prev = F.col("prev__spl_r.v")
     return d.withColumn(
-        out, F.when(F.col("prev__spl_r").isNotNull(), F.coalesce(F.col(col) < prev, F.lit(False)))
+        out, F.when(F.col("prev__spl_r").isNotNull(), F.coalesce(qcol(col) < prev, F.lit(False)))
     ).drop("prev__spl_r")
 
 
@@ -249,8 +249,8 @@ def validate(df: DataFrame, rules: Sequence[Rule], lookups: dict[str, DataFrame]
         names.append(nm)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for nm in names:
-        aggs.append(F.count(F.col(nm)).alias(f"{nm}_a"))
-        aggs.append(F.count_if(F.col(nm)).alias(f"{nm}_v"))
+        aggs.append(F.count(qcol(nm)).alias(f"{nm}_a"))
+        aggs.append(F.count_if(qcol(nm)).alias(f"{nm}_v"))
     wide = d.agg(*aggs)
     stack = ", ".join(
         f"'{r.name.replace(chr(39), '')}', `{nm}_a`, `{nm}_v`" for r, nm in zip(rules, names)

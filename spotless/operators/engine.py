@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from spotless.functions.dates import DEFAULT_DATE_FORMATS, parse_mixed_date
 from spotless.functions.ordering import _join_on
-from spotless.functions.values import missing, present, same_value, sql_text
+from spotless.functions.values import qcol, missing, present, same_value, sql_text
 from spotless.operators import checks
 from spotless.operators.fixes import abs_expr, clip_expr, group_stat, int_text_expr, text_expr
 from spotless.operators.rules import Rule
@@ -54,26 +54,26 @@ class CleaningRun:
 
     @property
     def cleaned(self) -> DataFrame:
-        return self.traced.where(F.col(DROPPED).isNull()).select(*self.columns)
+        return self.traced.where(qcol(DROPPED).isNull()).select(*[qcol(c) for c in self.columns])
 
     def _value_after(self, i: int, c: str) -> Column:
         for s in self.steps[i + 1:]:
             if c in s.pre:
                 return F.col(s.pre[c])
-        return F.col(c)
+        return qcol(c)
 
     def _value_before(self, i: int, c: str) -> Column:
         for s in self.steps[i:]:
             if c in s.pre:
                 return F.col(s.pre[c])
-        return F.col(c)
+        return qcol(c)
 
     def _changed(self, s: _Step, c: str) -> Column:
         dt = self.traced.schema[c].dataType
         return ~same_value(F.col(s.pre[c]), self._value_after(s.index, c), dt)
 
     def _dropped_here(self, s: _Step) -> Column:
-        return F.coalesce(F.col(DROPPED) == F.lit(s.index + 1), F.lit(False))
+        return F.coalesce(qcol(DROPPED) == F.lit(s.index + 1), F.lit(False))
 
     def _updated_here(self, s: _Step) -> Column:
         out = F.lit(False)
@@ -177,7 +177,7 @@ def _touched(rule: Rule) -> list[str]:
 
 
 def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame] | None, seq: int) -> DataFrame:
-    alive = F.col(DROPPED).isNull()
+    alive = qcol(DROPPED).isNull()
     fix = rule.fix
     fp = rule.fix_params or {}
     p = rule.params or {}
@@ -192,41 +192,41 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
         live = d.where(alive)
         kept = live.groupBy(*cols).agg(agg.alias("_spl_keep"))
         j = _join_on(d, kept, cols)
-        dup = alive & F.col("_spl_keep").isNotNull() & (F.col(key) != F.col("_spl_keep"))
-        return j.withColumn(DROPPED, F.when(dup, F.lit(seq)).otherwise(F.col(DROPPED))).drop("_spl_keep")
+        dup = alive & F.col("_spl_keep").isNotNull() & (qcol(key) != F.col("_spl_keep"))
+        return j.withColumn(DROPPED, F.when(dup, F.lit(seq)).otherwise(qcol(DROPPED))).drop("_spl_keep")
     if fix == "standardize_dates":
         out = fp.get("out", f"{c0}_date")
-        return d.withColumn(out, parse_mixed_date(F.col(c0), tuple(fp.get("formats", DEFAULT_DATE_FORMATS))))
+        return d.withColumn(out, parse_mixed_date(qcol(c0), tuple(fp.get("formats", DEFAULT_DATE_FORMATS))))
     if fix == "coerce":
         out = fp.get("out", f"{c0}_{fp.get('dtype', 'int')}")
-        return d.withColumn(out, int_text_expr(F.col(c0), fp.get("dtype", "int")))
+        return d.withColumn(out, int_text_expr(qcol(c0), fp.get("dtype", "int")))
     # Verdict of the rule's own check on the current (live) values.
     d = checks.flag(d, rule, out="_spl_viol", lookups=lookups)
     viol = F.coalesce(F.col("_spl_viol"), F.lit(False)) & alive
     if fix == "drop":
-        d = d.withColumn(DROPPED, F.when(viol, F.lit(seq)).otherwise(F.col(DROPPED)))
+        d = d.withColumn(DROPPED, F.when(viol, F.lit(seq)).otherwise(qcol(DROPPED)))
     elif fix == "abs":
-        d = d.withColumn(c0, F.when(alive, abs_expr(F.col(c0), dt)).otherwise(F.col(c0)))
+        d = d.withColumn(c0, F.when(alive, abs_expr(qcol(c0), dt)).otherwise(qcol(c0)))
     elif fix == "clip":
         lo, hi = fp.get("lo", p.get("lo")), fp.get("hi", p.get("hi"))
-        d = d.withColumn(c0, F.when(alive, clip_expr(F.col(c0), dt, lo, hi)).otherwise(F.col(c0)))
+        d = d.withColumn(c0, F.when(alive, clip_expr(qcol(c0), dt, lo, hi)).otherwise(qcol(c0)))
     elif fix == "null_value":
-        d = d.withColumn(c0, F.when(viol, F.lit(None).cast(dt)).otherwise(F.col(c0)))
+        d = d.withColumn(c0, F.when(viol, F.lit(None).cast(dt)).otherwise(qcol(c0)))
     elif fix == "fill_constant":
-        gap = alive & missing(F.col(c0), dt)
-        d = d.withColumn(c0, F.when(gap, F.lit(fp.get("value")).cast(dt)).otherwise(F.col(c0)))
+        gap = alive & missing(qcol(c0), dt)
+        d = d.withColumn(c0, F.when(gap, F.lit(fp.get("value")).cast(dt)).otherwise(qcol(c0)))
     elif fix in ("fill_mean", "fill_median", "fill_mode"):
         by = fp.get("by", [])
         stats = group_stat(d.where(alive), c0, fix.split("_", 1)[1], by)
         d = _join_on(d, stats, by)
-        gap = alive & missing(F.col(c0), dt)
-        d = d.withColumn(c0, F.when(gap, F.col("_spl_fill").cast(dt)).otherwise(F.col(c0))).drop("_spl_fill")
+        gap = alive & missing(qcol(c0), dt)
+        d = d.withColumn(c0, F.when(gap, F.col("_spl_fill").cast(dt)).otherwise(qcol(c0))).drop("_spl_fill")
     elif fix == "swap":
-        l, r = F.col(cols[0]), F.col(cols[1])
+        l, r = qcol(cols[0]), qcol(cols[1])
         bad = alive & F.coalesce(r < l, F.lit(False))
         d = d.withColumns({cols[0]: F.when(bad, r).otherwise(l), cols[1]: F.when(bad, l).otherwise(r)})
     elif fix == "standardize_text":
-        d = d.withColumn(c0, F.when(alive, text_expr(F.col(c0), fp.get("case"), fp.get("mapping"))).otherwise(F.col(c0)))
+        d = d.withColumn(c0, F.when(alive, text_expr(qcol(c0), fp.get("case"), fp.get("mapping"))).otherwise(qcol(c0)))
     else:
         raise ValueError(f"unknown fix {fix!r}")
     return d.drop("_spl_viol")
@@ -251,7 +251,7 @@ def apply_rules(
         touched = _touched(rule)
         pre = {c: f"_spl_pre{i}_{c}" for c in touched}
         if pre:
-            d = d.withColumns({name: F.col(c) for c, name in pre.items()})
+            d = d.withColumns({name: qcol(c) for c, name in pre.items()})
         d = _apply_step(d, rule, key, lookups, i + 1)
         new_cols = [c for c in d.columns if c not in columns and not c.startswith("_spl_")]
         columns.extend(new_cols)
@@ -266,32 +266,32 @@ def preview(run: CleaningRun, n: int = 20) -> DataFrame:
     t = run.traced
     touched_cols = sorted({c for s in run.steps for c in s.touched})
     first = {c: run._value_before(0, c) for c in touched_cols}
-    changed_any = F.col(DROPPED).isNotNull()
+    changed_any = qcol(DROPPED).isNotNull()
     for c in touched_cols:
-        changed_any = changed_any | ~same_value(first[c], F.col(c), t.schema[c].dataType)
+        changed_any = changed_any | ~same_value(first[c], qcol(c), t.schema[c].dataType)
     rows = t.where(changed_any).orderBy(key).limit(n)
     items = []
     for c in touched_cols:
         dt = t.schema[c].dataType
         items.append(
             F.when(
-                F.col(DROPPED).isNull() & ~same_value(first[c], F.col(c), dt),
+                qcol(DROPPED).isNull() & ~same_value(first[c], qcol(c), dt),
                 F.struct(
                     F.lit(c).alias("column_name"), sql_text(first[c], dt).alias("old_value"),
-                    sql_text(F.col(c), dt).alias("new_value"), F.lit(False).alias("dropped"),
+                    sql_text(qcol(c), dt).alias("new_value"), F.lit(False).alias("dropped"),
                 ),
             )
         )
     items.append(
         F.when(
-            F.col(DROPPED).isNotNull(),
+            qcol(DROPPED).isNotNull(),
             F.struct(
                 F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("old_value"),
                 F.lit(None).cast("string").alias("new_value"), F.lit(True).alias("dropped"),
             ),
         )
     )
-    return rows.select(F.col(key), F.explode(F.array_compact(F.array(*items))).alias("_p")).select(
+    return rows.select(qcol(key), F.explode(F.array_compact(F.array(*items))).alias("_p")).select(
         key, "_p.column_name", "_p.old_value", "_p.new_value", "_p.dropped"
     )
 
@@ -306,5 +306,5 @@ def rollback(cleaned: DataFrame, undo: DataFrame, key: str, to_step: int = 0) ->
     first_images = later.groupBy(key).agg(F.min_by(F.col("before"), F.col("seq")).alias("before"))
     restored = first_images.select("before.*")
     cols = restored.columns
-    kept = cleaned.join(first_images.select(key), on=key, how="left_anti").select(*cols)
+    kept = cleaned.join(first_images.select(key), on=key, how="left_anti").select(*[qcol(c) for c in cols])
     return kept.unionByName(restored)

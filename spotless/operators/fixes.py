@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from spotless.functions.dates import DEFAULT_DATE_FORMATS, parse_mixed_date
 from spotless.functions.ordering import _join_on, exact_quantiles
-from spotless.functions.values import collapse_ws, is_float, is_integral, missing, present, trim_ws
+from spotless.functions.values import qcol, collapse_ws, is_float, is_integral, missing, present, trim_ws
 
 
 def _dt(df: DataFrame, c: str) -> T.DataType:
@@ -68,12 +68,12 @@ def int_text_expr(c: Column, dtype: str = "int") -> Column:
 
 def abs_negatives(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace negative values by their absolute value, keeping each column's type."""
-    return df.withColumns({c: abs_expr(F.col(c), _dt(df, c)) for c in cols})
+    return df.withColumns({c: abs_expr(qcol(c), _dt(df, c)) for c in cols})
 
 
 def clip(df: DataFrame, col: str, lo: Any = None, hi: Any = None) -> DataFrame:
     """Clip into [lo, hi]; missing values stay missing. Idempotent."""
-    return df.withColumn(col, clip_expr(F.col(col), _dt(df, col), lo, hi))
+    return df.withColumn(col, clip_expr(qcol(col), _dt(df, col), lo, hi))
 
 
 def fix_order(df: DataFrame, left: str, right: str, action: str = "swap") -> DataFrame:
@@ -82,7 +82,7 @@ def fix_order(df: DataFrame, left: str, right: str, action: str = "swap") -> Dat
     ``swap`` exchanges the two values, ``null`` clears ``right``, ``drop`` removes the
     row. Equal values cannot be repaired by a swap and stay.
     """
-    l, r = F.col(left), F.col(right)
+    l, r = qcol(left), qcol(right)
     bad = F.coalesce(r < l, F.lit(False))
     if action == "drop":
         return df.where(~F.coalesce(~(l < r), F.lit(False)))
@@ -93,7 +93,7 @@ def fix_order(df: DataFrame, left: str, right: str, action: str = "swap") -> Dat
 
 def drop_nulls(df: DataFrame, cols: Sequence[str], how: str = "any", placeholders: Sequence[str] = ()) -> DataFrame:
     """Drop rows with missing values (NULL, NaN, listed placeholders) in ``cols``."""
-    flags = [missing(F.col(c), _dt(df, c), tuple(placeholders)) for c in cols]
+    flags = [missing(qcol(c), _dt(df, c), tuple(placeholders)) for c in cols]
     if how == "all":
         cond = flags[0]
         for f in flags[1:]:
@@ -110,7 +110,7 @@ def group_stat(df: DataFrame, col: str, strategy: str, by: Sequence[str] = ()) -
     present values (mode ties to the smallest value). Column ``_spl_fill``."""
     by = list(by)
     dt = _dt(df, col)
-    pv = F.when(present(F.col(col), dt), F.col(col))
+    pv = F.when(present(qcol(col), dt), qcol(col))
     d = df.select(*by, pv.alias("_spl_x"))
     if strategy == "mean":
         return d.groupBy(*by).agg(F.avg("_spl_x").alias("_spl_fill"))
@@ -133,7 +133,7 @@ def fill_nulls(
     Groups with no present value keep their gaps. A NULL group key is a group.
     """
     dt = _dt(df, col)
-    c = F.col(col)
+    c = qcol(col)
     gap = missing(c, dt)
     if strategy == "constant":
         return df.withColumn(col, F.when(gap, F.lit(value).cast(dt)).otherwise(c))
@@ -146,20 +146,20 @@ def standardize_text(df: DataFrame, cols: dict[str, dict[str, Any]]) -> DataFram
     """Normalize white space, case and known variants; ``cols`` maps a column to its
     options ``case`` ('lower' / 'upper') and ``mapping`` (variant to value)."""
     return df.withColumns(
-        {c: text_expr(F.col(c), o.get("case"), o.get("mapping")) for c, o in cols.items()}
+        {c: text_expr(qcol(c), o.get("case"), o.get("mapping")) for c, o in cols.items()}
     )
 
 
 def standardize_dates(df: DataFrame, col: str, out: str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Parse mixed-format date text into a new date column; no fit gives NULL."""
-    return df.withColumn(out, parse_mixed_date(F.col(col), tuple(formats)))
+    return df.withColumn(out, parse_mixed_date(qcol(col), tuple(formats)))
 
 
 def coerce_type(df: DataFrame, col: str, out: str, dtype: str = "int") -> tuple[DataFrame, DataFrame]:
     """Convert integer text into ``out``; returns the table and the log of present
     raw values that became NULL (column, row values)."""
-    res = df.withColumn(out, int_text_expr(F.col(col), dtype))
-    log = res.where(F.col(col).isNotNull() & F.col(out).isNull())
+    res = df.withColumn(out, int_text_expr(qcol(col), dtype))
+    log = res.where(qcol(col).isNotNull() & qcol(out).isNull())
     return res, log
 
 
@@ -170,7 +170,7 @@ def drop_duplicates(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     partially aggregated before the shuffle, so repeated records collapse map-side.
     """
     others = [c for c in df.columns]
-    best = df.groupBy(*[F.col(c) for c in cols]).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col(key)).alias("_spl_row")
+    best = df.groupBy(*[qcol(c) for c in cols]).agg(
+        F.min_by(F.struct(*[qcol(c) for c in others]), qcol(key)).alias("_spl_row")
     )
     return best.select("_spl_row.*")

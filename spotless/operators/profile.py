@@ -430,17 +430,22 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.covar_pop(pa, pb).alias(f"c{k}"),
             F.stddev_pop(pa).alias(f"sa{k}"),
             F.stddev_pop(pb).alias(f"sb{k}"),
+            (F.min(pa) < F.max(pa)).alias(f"va{k}"),
+            (F.min(pb) < F.max(pb)).alias(f"vb{k}"),
         ]
     wide = df.agg(*aggs)
     out = _stack(
-        wide, [], [[_lit(a), _lit(b), f"n{k}", f"c{k}", f"sa{k}", f"sb{k}"] for k, (a, b) in enumerate(pairs)],
-        ["col_a", "col_b", "n_pairs", "cov", "sa", "sb"],
+        wide, [], [[_lit(a), _lit(b), f"n{k}", f"c{k}", f"sa{k}", f"sb{k}", f"va{k}", f"vb{k}"] for k, (a, b) in enumerate(pairs)],
+        ["col_a", "col_b", "n_pairs", "cov", "sa", "sb", "va", "vb"],
     )
+    # A column constant over the complete pairs has no correlation (its computed
+    # deviation may be a rounding residue rather than exactly 0).
     corr = F.when(
-        (F.col("n_pairs") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0),
+        (F.col("n_pairs") >= 2) & F.col("va") & F.col("vb"),
         F.try_divide(F.col("cov"), F.col("sa") * F.col("sb")),
     )
-    return out.select("col_a", "col_b", "n_pairs", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+    clamped = F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+    return out.select("col_a", "col_b", "n_pairs", clamped.alias("corr"))
 
 
 def dependency_strength(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
