@@ -254,3 +254,20 @@ UNION ALL
 SELECT 'payments', 'fin_amount_present', count(*), count(*), count(*) FILTER (WHERE amount IS NULL)
 FROM payments
 """
+
+
+def check_payment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose trip_id matches no trip: a reference check of payments against
+    the whole trips table. The trips side is reduced to its distinct ids and joined;
+    adaptive execution picks a broadcast only if it measures that side small."""
+    pay = read_table(spark, data_dir, "payments").select("payment_id", "trip_id")
+    trips = read_table(spark, data_dir, "trips")
+    return C.check_allowed(pay, "trip_id", lookup=trips, lookup_col="trip_id").select("payment_id", "trip_id", "violation")
+
+
+CHECK_PAYMENT_TRIPS_SQL = """
+SELECT payment_id, trip_id,
+       CASE WHEN trip_id IS NULL THEN NULL
+            ELSE trip_id NOT IN (SELECT trip_id FROM trips WHERE trip_id IS NOT NULL) END AS violation
+FROM payments
+"""

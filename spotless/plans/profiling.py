@@ -384,3 +384,9 @@ FROM b LEFT JOIN q USING (column_name)
         for c in ["payment_id", "trip_id", "paid_at", "amount", "currency", "method", "payment_status", "card_last4"]
     )
 )
+
+
+def profile_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the rider export in one scan (same statistics as the
+    trips profile)."""
+    return P.profile(_t(spark, data_dir, "riders"))

@@ -20,6 +20,7 @@ CASES = [
     ("check_dependency", checking.check_dependency, checking.CHECK_DEPENDENCY_SQL),
     ("validate_rules", checking.validate_rules, checking.VALIDATE_RULES_SQL),
     ("check_domain", checking.check_domain, checking.CHECK_DOMAIN_SQL),
+    ("check_payment_trips", checking.check_payment_trips, checking.CHECK_PAYMENT_TRIPS_SQL),
 ]
 
 
