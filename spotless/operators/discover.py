@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotless.functions.ordering import _join_on, exact_quantiles, previous_present
+from spotless.functions.ordering import exact_quantiles, previous_present
 from spotless.functions.temporal import epoch_seconds
-from spotless.functions.values import is_numeric, is_temporal, missing, present, shape, sql_text
+from spotless.functions.values import is_numeric, is_temporal, present, shape, sql_text
 from spotless.operators.profile import _lit, _q, _stack, column_kinds, value_counts
 
 

@@ -20,13 +20,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotless.functions.dates import DEFAULT_DATE_FORMATS, parse_mixed_date
 from spotless.functions.ordering import _join_on
-from spotless.functions.values import qcol, missing, present, same_value, sql_text
+from spotless.functions.values import missing, qcol, same_value, sql_text
 from spotless.operators import checks
 from spotless.operators.fixes import abs_expr, clip_expr, group_stat, int_text_expr, text_expr
 from spotless.operators.rules import Rule
@@ -54,7 +54,12 @@ class CleaningRun:
 
     @property
     def cleaned(self) -> DataFrame:
-        return self.traced.where(qcol(DROPPED).isNull()).select(*[qcol(c) for c in self.columns])
+        return self.cleaned_of(self.traced)
+
+    def cleaned_of(self, traced: DataFrame) -> DataFrame:
+        """The kept rows with their final values, taken from ``traced`` (the run's
+        trace, possibly wrapped, e.g. observed)."""
+        return traced.where(qcol(DROPPED).isNull()).select(*[qcol(c) for c in self.columns])
 
     def _value_after(self, i: int, c: str) -> Column:
         for s in self.steps[i + 1:]:
@@ -151,13 +156,61 @@ class CleaningRun:
             F.col("_u.before").alias("before"),
         )
 
-    def rule_log(self) -> DataFrame:
-        """Per rule: step, rule, rows_updated, rows_dropped, zeros included."""
+    def log_aggregates(self) -> list[Column]:
+        """Counts behind the rule log, usable in an aggregate or an observation."""
         aggs = []
         for s in self.steps:
             aggs.append(F.count_if(self._updated_here(s)).alias(f"u{s.index}"))
             aggs.append(F.count_if(self._dropped_here(s)).alias(f"d{s.index}"))
-        wide = self.traced.agg(*aggs)
+        return aggs
+
+    def log_rows(self, counts: dict) -> list[tuple]:
+        """Rule log rows from observed counts (see ``log_aggregates``)."""
+        return [(s.rule.step, s.rule.name, int(counts[f"u{s.index}"]), int(counts[f"d{s.index}"])) for s in self.steps]
+
+    @property
+    def audit(self) -> DataFrame:
+        """Change rows and undo rows in one table (column ``kind``: 'change' or
+        'undo'), so both are produced by a single pass over the data."""
+        before_t = T.StructType([self.traced.schema[c] for c in self.base_columns])
+        def rec(kind, step, seq, rule, column_name, action, old, new, before):
+            return F.struct(
+                F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"), F.lit(seq).cast("int").alias("seq"),
+                F.lit(rule).cast("string").alias("rule"), column_name.cast("string").alias("column_name"),
+                F.lit(action).cast("string").alias("action"), old.cast("string").alias("old_value"),
+                new.cast("string").alias("new_value"), before.cast(before_t).alias("before"),
+            )
+
+        nul = F.lit(None)
+        items = []
+        t = self.traced.schema
+        for s in self.steps:
+            for c in s.touched:
+                dt = t[c].dataType
+                items.append(
+                    F.when(
+                        self._changed(s, c) & ~self._dropped_here(s),
+                        rec("change", s.rule.step, s.index + 1, s.rule.name, F.lit(c), "update",
+                            sql_text(qcol(s.pre[c]), dt), sql_text(self._value_after(s.index, c), dt), nul),
+                    )
+                )
+            items.append(
+                F.when(self._dropped_here(s), rec("change", s.rule.step, s.index + 1, s.rule.name, nul, "delete", nul, nul, nul))
+            )
+            before = F.struct(*[self._value_before(s.index, c).alias(c) for c in self.base_columns])
+            items.append(
+                F.when(
+                    self._dropped_here(s) | self._updated_here(s),
+                    rec("undo", s.rule.step, s.index + 1, None, nul, None, nul, nul, before),
+                )
+            )
+        d = self.traced.select(qcol(self.key), F.explode(F.array_compact(F.array(*items))).alias("_a"))
+        return d.select("_a.kind", "_a.step", "_a.seq", "_a.rule", qcol(self.key), "_a.column_name", "_a.action",
+                        "_a.old_value", "_a.new_value", "_a.before")
+
+    def rule_log(self) -> DataFrame:
+        """Per rule: step, rule, rows_updated, rows_dropped, zeros included."""
+        wide = self.traced.agg(*self.log_aggregates())
         stack = ", ".join(
             f"{s.rule.step}, '{s.rule.name}', u{s.index}, d{s.index}" for s in self.steps
         )
@@ -259,6 +312,36 @@ def apply_rules(
     return CleaningRun(traced=d, columns=columns, key=key, steps=steps, base_columns=list(df.columns))
 
 
+LOG_SCHEMA = "step int, rule string, rows_updated bigint, rows_dropped bigint"
+
+
+def export_run(run: CleaningRun, base: str) -> dict[str, str]:
+    """Write a run in two passes over the data: the cleaned table (fails if it
+    exists; the rule log is counted on the way by an observation), then one audit
+    table holding the change log (kind=change) and the typed undo rows (kind=undo).
+    Returns the paths of cleaned, changes, undo and rule_log."""
+    spark = run.traced.sparkSession
+    paths = {k: f"{base}/{k}" for k in ("cleaned", "audit", "rule_log")}
+    obs = Observation("rule_log")
+    observed = run.traced.observe(obs, *run.log_aggregates())
+    run.cleaned_of(observed).write.mode("errorifexists").parquet(paths["cleaned"])
+    spark.createDataFrame(run.log_rows(obs.get), LOG_SCHEMA).coalesce(1).write.parquet(paths["rule_log"])
+    run.audit.write.partitionBy("kind").parquet(paths["audit"])
+    paths["changes"] = f"{paths['audit']}/kind=change"
+    paths["undo"] = f"{paths['audit']}/kind=undo"
+    return paths
+
+
+def read_changes(spark, path: str, key: str) -> DataFrame:
+    """The change log written by ``export_run``."""
+    return spark.read.parquet(path).select("step", "rule", key, "column_name", "action", "old_value", "new_value")
+
+
+def read_undo(spark, path: str, key: str) -> DataFrame:
+    """The undo rows written by ``export_run``."""
+    return spark.read.parquet(path).select("step", "seq", key, "before")
+
+
 def preview(run: CleaningRun, n: int = 20) -> DataFrame:
     """Before and after values of the first ``n`` changed or dropped rows (by key),
     one row per changed cell, or one row for a dropped row; nothing is written."""

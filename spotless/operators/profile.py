@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotless.functions.dates import DEFAULT_DATE_FORMATS, FORMAT_LABELS, date_format_label, parse_as, parse_mixed_date
+from spotless.functions.dates import DEFAULT_DATE_FORMATS, FORMAT_LABELS, date_format_label, parse_mixed_date
 from spotless.functions.ordering import _join_on, exact_quantiles, top_k_per_group
 from spotless.functions.temporal import epoch_seconds
 from spotless.functions.values import (
     PLACEHOLDERS,
-    is_float,
     is_integral,
     is_numeric,
     is_temporal,

@@ -9,10 +9,10 @@ from spotless.functions.values import missing, same_value
 from spotless.operators import fixes
 from spotless.operators.audit import compare_profiles as compare_numeric_profiles
 from spotless.operators.audit import violations_removed
-from spotless.operators.engine import apply_rules, preview, rollback
+from spotless.operators.engine import apply_rules, export_run, preview, read_undo, rollback
 from spotless.plans.trip_rules import TRIP_KEY, TRIP_RULES, VERIFY_CHECKS
 from spotless.session import run_dir
-from spotless.sources.tables import export_parquet, read_table
+from spotless.sources.tables import read_table
 
 COMPARED_COLUMNS = ["fare", "distance_km", "pickup_lat", "pickup_lon", "tip_amount"]
 
@@ -29,14 +29,7 @@ def trips_run(spark: SparkSession, data_dir: str):
 def write_trips_cleaning(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Clean trips and write the cleaned table, change log, undo rows and rule log
     as new Parquet tables in a fresh run folder. Returns their paths."""
-    base = run_dir(spark, "clean_trips")
-    run = trips_run(spark, data_dir)
-    paths = {k: f"{base}/{k}" for k in ("cleaned", "changes", "undo", "rule_log")}
-    export_parquet(run.cleaned, paths["cleaned"])
-    run.changes.write.mode("append").parquet(paths["changes"])
-    export_parquet(run.undo, paths["undo"])
-    export_parquet(run.rule_log(), paths["rule_log"])
-    return paths
+    return export_run(trips_run(spark, data_dir), run_dir(spark, "clean_trips"))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +69,7 @@ def rollback_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore raw trips from the exported cleaned table and its typed undo rows."""
     paths = write_trips_cleaning(spark, data_dir)
     cleaned = spark.read.parquet(paths["cleaned"])
-    undo = spark.read.parquet(paths["undo"])
-    return rollback(cleaned, undo, TRIP_KEY, to_step=0)
+    return rollback(cleaned, read_undo(spark, paths["undo"], TRIP_KEY), TRIP_KEY, to_step=0)
 
 
 def verify_trips_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

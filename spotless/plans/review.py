@@ -8,18 +8,18 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotless.functions.values import missing, same_value
+from spotless.functions.values import same_value
 from spotless.operators import discover as D
 from spotless.operators import fixes
 from spotless.operators import review as R
 from spotless.operators.checks import flag
 from spotless.operators.engine import apply_rules as run_rules
+from spotless.operators.engine import export_run
 from spotless.operators.rules import Rule, rules_from_table
 from spotless.plans.sampling import zone_sample
-from spotless.plans.trip_rules import TRIP_KEY
 from spotless.session import run_dir
 from spotless.sources.rule_files import load_rules, save_rules
-from spotless.sources.tables import export_parquet, read_table
+from spotless.sources.tables import read_table
 
 TARGET_TABLES = ["trips", "riders", "payments"]
 TABLE_KEYS = {"trips": "record_id", "payments": "payment_id"}
@@ -114,10 +114,8 @@ def apply_rule_table(spark: SparkSession, tables: dict[str, DataFrame], rule_tab
         rules = _rules_for(rule_table, t)
         df, key = keyed(spark, tables[t], t, base)
         run = run_rules(df, rules, key)
-        export_parquet(run.cleaned, f"{base}/{t}/cleaned")
-        run.changes.write.mode("append").parquet(f"{base}/{t}/changes")
-        export_parquet(run.undo, f"{base}/{t}/undo")
-        logs.append(run.rule_log().select(F.lit(t).alias("table_name"), "*"))
+        paths = export_run(run, f"{base}/{t}")
+        logs.append(spark.read.parquet(paths["rule_log"]).select(F.lit(t).alias("table_name"), "*"))
     out = logs[0]
     for lg in logs[1:]:
         out = out.unionByName(lg)
