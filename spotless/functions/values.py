@@ -41,9 +41,14 @@ def type_name(dt: T.DataType) -> str:
     return dt.simpleString().lower()
 
 
+# The white space characters stripped from both ends of text: space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_ws(c: Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_ws(c: Column) -> Column:

@@ -168,46 +168,6 @@ class CleaningRun:
         """Rule log rows from observed counts (see ``log_aggregates``)."""
         return [(s.rule.step, s.rule.name, int(counts[f"u{s.index}"]), int(counts[f"d{s.index}"])) for s in self.steps]
 
-    @property
-    def audit(self) -> DataFrame:
-        """Change rows and undo rows in one table (column ``kind``: 'change' or
-        'undo'), so both are produced by a single pass over the data."""
-        before_t = T.StructType([self.traced.schema[c] for c in self.base_columns])
-        def rec(kind, step, seq, rule, column_name, action, old, new, before):
-            return F.struct(
-                F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"), F.lit(seq).cast("int").alias("seq"),
-                F.lit(rule).cast("string").alias("rule"), column_name.cast("string").alias("column_name"),
-                F.lit(action).cast("string").alias("action"), old.cast("string").alias("old_value"),
-                new.cast("string").alias("new_value"), before.cast(before_t).alias("before"),
-            )
-
-        nul = F.lit(None)
-        items = []
-        t = self.traced.schema
-        for s in self.steps:
-            for c in s.touched:
-                dt = t[c].dataType
-                items.append(
-                    F.when(
-                        self._changed(s, c) & ~self._dropped_here(s),
-                        rec("change", s.rule.step, s.index + 1, s.rule.name, F.lit(c), "update",
-                            sql_text(qcol(s.pre[c]), dt), sql_text(self._value_after(s.index, c), dt), nul),
-                    )
-                )
-            items.append(
-                F.when(self._dropped_here(s), rec("change", s.rule.step, s.index + 1, s.rule.name, nul, "delete", nul, nul, nul))
-            )
-            before = F.struct(*[self._value_before(s.index, c).alias(c) for c in self.base_columns])
-            items.append(
-                F.when(
-                    self._dropped_here(s) | self._updated_here(s),
-                    rec("undo", s.rule.step, s.index + 1, None, nul, None, nul, nul, before),
-                )
-            )
-        d = self.traced.select(qcol(self.key), F.explode(F.array_compact(F.array(*items))).alias("_a"))
-        return d.select("_a.kind", "_a.step", "_a.seq", "_a.rule", qcol(self.key), "_a.column_name", "_a.action",
-                        "_a.old_value", "_a.new_value", "_a.before")
-
     def rule_log(self) -> DataFrame:
         """Per rule: step, rule, rows_updated, rows_dropped, zeros included."""
         wide = self.traced.agg(*self.log_aggregates())
@@ -316,19 +276,17 @@ LOG_SCHEMA = "step int, rule string, rows_updated bigint, rows_dropped bigint"
 
 
 def export_run(run: CleaningRun, base: str) -> dict[str, str]:
-    """Write a run in two passes over the data: the cleaned table (fails if it
-    exists; the rule log is counted on the way by an observation), then one audit
-    table holding the change log (kind=change) and the typed undo rows (kind=undo).
-    Returns the paths of cleaned, changes, undo and rule_log."""
+    """Write a run: the cleaned table (fails if it exists; the rule log is counted
+    on the way by an observation, so it costs no pass of its own), the change log
+    (appended) and the typed undo rows. Returns the paths of the four tables."""
     spark = run.traced.sparkSession
-    paths = {k: f"{base}/{k}" for k in ("cleaned", "audit", "rule_log")}
+    paths = {k: f"{base}/{k}" for k in ("cleaned", "changes", "undo", "rule_log")}
     obs = Observation("rule_log")
     observed = run.traced.observe(obs, *run.log_aggregates())
     run.cleaned_of(observed).write.mode("errorifexists").parquet(paths["cleaned"])
     spark.createDataFrame(run.log_rows(obs.get), LOG_SCHEMA).coalesce(1).write.parquet(paths["rule_log"])
-    run.audit.write.partitionBy("kind").parquet(paths["audit"])
-    paths["changes"] = f"{paths['audit']}/kind=change"
-    paths["undo"] = f"{paths['audit']}/kind=undo"
+    run.changes.write.mode("append").parquet(paths["changes"])
+    run.undo.write.mode("errorifexists").parquet(paths["undo"])
     return paths
 
 

@@ -280,17 +280,13 @@ def distinct_counts_approx(df: DataFrame, cols: Sequence[str] | None = None) ->
     )
 
 
-def column_kinds(df: DataFrame, max_categories: int = 50, min_share: float = 0.95) -> DataFrame:
-    """Label each column numerical, categorical, temporal or textual from its
-    effective type (declared, or inferred for text) and exact distinct count.
-
-    column_name, effective_type, kind, n_distinct.
-    """
-    types = column_types(df, min_share).select(
+def kinds_from(types: DataFrame, n_distinct: DataFrame, max_categories: int = 50) -> DataFrame:
+    """Kinds from a ``column_types`` table and exact distinct counts per column
+    (column_name, n_distinct): column_name, effective_type, kind, n_distinct."""
+    t = types.select(
         "column_name", F.when(F.col("declared_type") == "string", F.col("inferred_type")).otherwise(F.col("declared_type")).alias("effective_type")
     )
-    nd = distinct_counts(df).select("column_name", "n_distinct")
-    j = types.join(nd, "column_name")
+    j = t.join(n_distinct, "column_name", "left").withColumn("n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
     et = F.col("effective_type")
     numeric = et.isin("bigint", "int", "smallint", "tinyint", "double", "float") | et.startswith("decimal")
     temporal = et.isin("date", "timestamp", "timestamp_ntz")
@@ -304,6 +300,16 @@ def column_kinds(df: DataFrame, max_categories: int = 50, min_share: float = 0.9
     return j.select("column_name", "effective_type", kind.alias("kind"), "n_distinct")
 
 
+def column_kinds(df: DataFrame, max_categories: int = 50, min_share: float = 0.95) -> DataFrame:
+    """Label each column numerical, categorical, temporal or textual from its
+    effective type (declared, or inferred for text) and exact distinct count.
+
+    column_name, effective_type, kind, n_distinct.
+    """
+    nd = distinct_counts(df).select("column_name", "n_distinct")
+    return kinds_from(column_types(df, min_share), nd, max_categories)
+
+
 TYPE_CLASSES = ("missing", "empty", "integer", "decimal", "date", "text")
 
 

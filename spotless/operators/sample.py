@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotless.functions.ordering import _join_on, lowest_per_group, running_sum, top_k_per_group
-from spotless.functions.values import missing, present, shape, sql_text
-from spotless.operators.profile import _q, column_kinds, outliers
+from spotless.functions.temporal import epoch_seconds
+from spotless.functions.values import is_numeric, is_temporal, missing, present, shape, sql_text
+from spotless.operators.profile import _q, column_types, kinds_from, outliers
 
 HASH = "_spl_h"
 
@@ -143,10 +144,18 @@ def column_context(df: DataFrame, k: int = 5) -> DataFrame:
     the k commonest and k rarest present values (as text, ties by value), and all of
     it as one JSON object. column_name, kind, n_missing, top_values, rare_values,
     context."""
-    kinds = column_kinds(df).select("column_name", "kind")
     miss = df.agg(*[F.count_if(missing(F.col(_q(c)), df.schema[c].dataType)).alias(c) for c in df.columns])
     body = ", ".join(f"'{c}', `{c}`" for c in df.columns)
     miss = miss.selectExpr(f"stack({len(df.columns)}, {body}) as (column_name, n_missing)")
+    def order_key(c: str) -> Column:
+        dt = df.schema[c].dataType
+        x = F.col(_q(c))
+        if is_numeric(dt) or is_temporal(dt):
+            return epoch_seconds(x, dt) if is_temporal(dt) else x.cast("double")
+        return F.lit(None).cast("double")
+
+    # Each present value as text plus a numeric key, so that ties are broken in
+    # the column's own order (numbers and times numerically, text by code point).
     cells = df.select(
         F.explode(
             F.array(
@@ -154,18 +163,21 @@ def column_context(df: DataFrame, k: int = 5) -> DataFrame:
                     F.struct(
                         F.lit(c).alias("column_name"),
                         F.when(present(F.col(_q(c)), df.schema[c].dataType), sql_text(F.col(_q(c)), df.schema[c].dataType)).alias("v"),
+                        order_key(c).alias("k"),
                     )
                     for c in df.columns
                 ]
             )
         ).alias("_c")
     ).select("_c.*").where(F.col("v").isNotNull())
-    counts = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"), F.first("k").alias("k"))
     spread = F.pmod(F.xxhash64("v"), F.lit(64))
-    top = top_k_per_group(counts, ["column_name"], [F.col("n").desc(), F.col("v").asc()], k, "r", spread)
-    low = top_k_per_group(counts, ["column_name"], [F.col("n").asc(), F.col("v").asc()], k, "r", spread)
+    top = top_k_per_group(counts, ["column_name"], [F.col("n").desc(), F.col("k").asc(), F.col("v").asc()], k, "r", spread)
+    low = top_k_per_group(counts, ["column_name"], [F.col("n").asc(), F.col("k").asc(), F.col("v").asc()], k, "r", spread)
     top = top.groupBy("column_name").agg(F.transform(F.sort_array(F.collect_list(F.struct("r", "v"))), lambda s: s["v"]).alias("top_values"))
     low = low.groupBy("column_name").agg(F.transform(F.sort_array(F.collect_list(F.struct("r", "v"))), lambda s: s["v"]).alias("rare_values"))
+    nd = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    kinds = kinds_from(column_types(df), nd).select("column_name", "kind")
     j = kinds.join(miss, "column_name").join(top, "column_name", "left").join(low, "column_name", "left")
     j = j.select(
         "column_name", "kind", F.col("n_missing").cast("bigint").alias("n_missing"),
