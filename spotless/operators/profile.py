@@ -327,23 +327,35 @@ def type_class(c: Column) -> Column:
     )
 
 
+def _by_table(columns: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for t, c in columns:
+        out.setdefault(t, []).append(c)
+    return out
+
+
+def _labelled_cells(tables: dict[str, DataFrame], columns: Sequence[tuple[str, str]], label) -> DataFrame:
+    """One record per (row, listed column) with ``label(column) -> struct fields``;
+    each table is scanned once whatever the number of its columns."""
+    parts = []
+    for t, cols in _by_table(columns).items():
+        d = tables[t]
+        recs = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), *label(F.col(_q(c)))) for c in cols]
+        parts.append(d.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def type_conflicts(tables: dict[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Per text column, values counted by apparent type; classes other than the main
     type (the commonest besides missing and empty) are flagged as conflicts.
 
     table_name, column_name, apparent_type, n, is_conflict.
     """
-    parts = []
-    for tname, c in columns:
-        d = tables[tname]
-        parts.append(
-            d.select(F.lit(tname).alias("table_name"), F.lit(c).alias("column_name"), type_class(F.col(_q(c))).alias("apparent_type"))
-            .groupBy("table_name", "column_name", "apparent_type")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    cells = _labelled_cells(tables, columns, lambda x: [type_class(x).alias("apparent_type")])
+    counts = cells.groupBy("table_name", "column_name", "apparent_type").agg(F.count(F.lit(1)).alias("n"))
     order = F.array_position(F.array(*[F.lit(t) for t in TYPE_CLASSES]), F.col("apparent_type"))
     real = counts.where(~F.col("apparent_type").isin("missing", "empty"))
     main = real.groupBy("table_name", "column_name").agg(
@@ -360,17 +372,8 @@ def pattern_anomalies(tables: dict[str, DataFrame], columns: Sequence[tuple[str,
 
     table_name, column_name, shape, n, share, is_rare.
     """
-    parts = []
-    for tname, c in columns:
-        d = tables[tname].where(F.col(_q(c)).isNotNull())
-        parts.append(
-            d.select(F.lit(tname).alias("table_name"), F.lit(c).alias("column_name"), shape(F.col(_q(c))).alias("shape"))
-            .groupBy("table_name", "column_name", "shape")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    cells = _labelled_cells(tables, columns, lambda x: [shape(x).alias("shape")]).where(F.col("shape").isNotNull())
+    counts = cells.groupBy("table_name", "column_name", "shape").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("table_name", "column_name")
     share = F.col("n") / F.sum("n").over(w)
     return counts.select("table_name", "column_name", "shape", "n", share.alias("share")).withColumn(
@@ -384,25 +387,19 @@ def date_formats(tables: dict[str, DataFrame], columns: Sequence[tuple[str, str]
 
     table_name, column_name, format, n, n_ambiguous.
     """
-    parts = []
-    for tname, c in columns:
-        x = F.col(_q(c))
-        label = date_format_label(x, tuple(formats))
+
+    def label(x: Column) -> list[Column]:
+        lab = date_format_label(x, tuple(formats))
         v = trim_ws(x)
-        us = label == FORMAT_LABELS["MM/dd/yyyy"]
         month = F.substring(v, 1, 2).try_cast("int")
         day = F.substring(v, 4, 2).try_cast("int")
-        amb = us & (day <= 12) & (day != month)
-        parts.append(
-            tables[tname]
-            .select(F.lit(tname).alias("table_name"), F.lit(c).alias("column_name"), label.alias("format"), amb.alias("_amb"))
-            .groupBy("table_name", "column_name", "format")
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_amb")).alias("n_ambiguous"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        amb = (lab == FORMAT_LABELS["MM/dd/yyyy"]) & (day <= 12) & (day != month)
+        return [lab.alias("format"), amb.alias("_amb")]
+
+    cells = _labelled_cells(tables, columns, label)
+    return cells.groupBy("table_name", "column_name", "format").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_amb")).alias("n_ambiguous")
+    )
 
 
 def missing_patterns(df: DataFrame, cols: Sequence[str], by: Column | None = None, by_name: str = "group") -> DataFrame:

@@ -59,7 +59,7 @@ def check_domain_rules(df: DataFrame, domain: str, column_map: dict[str, str], t
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    return read_table(spark, data_dir, "trips", spread=True)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geographic rules on trips and financial rules on payments."""
     geo = check_domain_rules(_trips(spark, data_dir), "geographic", {"lat": "pickup_lat", "lon": "pickup_lon"}, "trips")
-    pay = read_table(spark, data_dir, "payments")
+    pay = read_table(spark, data_dir, "payments", spread=True)
     fin = check_domain_rules(pay, "financial", {"currency": "currency", "amount": "amount"}, "payments")
     return geo.unionByName(fin)
 
@@ -260,8 +260,8 @@ def check_payment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose trip_id matches no trip: a reference check of payments against
     the whole trips table. The trips side is reduced to its distinct ids and joined;
     adaptive execution picks a broadcast only if it measures that side small."""
-    pay = read_table(spark, data_dir, "payments").select("payment_id", "trip_id")
-    trips = read_table(spark, data_dir, "trips")
+    pay = read_table(spark, data_dir, "payments", spread=True).select("payment_id", "trip_id")
+    trips = read_table(spark, data_dir, "trips", spread=True)
     return C.check_allowed(pay, "trip_id", lookup=trips, lookup_col="trip_id").select("payment_id", "trip_id", "violation")
 
 

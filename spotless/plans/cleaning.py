@@ -18,7 +18,7 @@ COMPARED_COLUMNS = ["fare", "distance_km", "pickup_lat", "pickup_lon", "tip_amou
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    return read_table(spark, data_dir, "trips", spread=True)
 
 
 def trips_run(spark: SparkSession, data_dir: str):

@@ -12,7 +12,7 @@ TIME_COLUMNS = ["start_time", "end_time", "ingested_at"]
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    return read_table(spark, data_dir, "trips", spread=True)
 
 
 def suggest_sanity(spark: SparkSession, data_dir: str) -> DataFrame:

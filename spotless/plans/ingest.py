@@ -30,7 +30,7 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     latest ingested_at wins, then the higher record_id) and return the written
     table. The merge is a single partially aggregated shuffle by trip_id; running it
     again, or over the files in several runs in any order, gives the same table."""
-    trips = read_table(spark, data_dir, "trips")
+    trips = read_table(spark, data_dir, "trips", spread=True)
     path = f"{run_dir(spark, 'latest_trip_versions')}/current"
     upsert(None, trips, "trip_id", VERSION_ORDER).write.parquet(path)
     return spark.read.parquet(path)

@@ -30,8 +30,12 @@ DEPENDENCY_PAIRS = [
 STATE_COLUMNS = ["fare", "distance_km", "tip_amount", "start_time"]
 
 
+# Tables large enough to be worth spreading over all cores after the scan.
+LARGE_TABLES = ("trips", "payments", "trip_csv_lines")
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, spread=name in LARGE_TABLES)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

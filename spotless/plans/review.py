@@ -27,7 +27,7 @@ ROW_ID = "row_id"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, data_dir, t) for t in TARGET_TABLES}
+    return {t: read_table(spark, data_dir, t, spread=t != "riders") for t in TARGET_TABLES}
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -147,7 +147,7 @@ FARE_TRIALS = {
 def trial_rules(spark: SparkSession, data_dir: str, max_impact: float = 0.1) -> DataFrame:
     """Each fare fix's weighted share of changed rows on the zone sample and its
     share on the whole table; fixes above ``max_impact`` on the sample are blocked."""
-    t = read_table(spark, data_dir, "trips")
+    t = read_table(spark, data_dir, "trips", spread=True)
     s = zone_sample(t)
     dt = t.schema["fare"].dataType
 
@@ -179,7 +179,7 @@ def refine_rules(spark: SparkSession, data_dir: str, min_support: float = 0.95)
     file and all earlier ones; a rule is retired from the first file after which its
     support falls below ``min_support``. Each file is counted once into a stored
     per-file state; the cumulative view reads only the states."""
-    t = read_table(spark, data_dir, "trips")
+    t = read_table(spark, data_dir, "trips", spread=True)
     d = t
     for i, r in enumerate(REFINED_RULES):
         d = flag(d, r, out=f"_v{i}")

@@ -15,7 +15,7 @@ GAP_COLUMNS = ["rider_id", "start_time", "end_time", "fare"]
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    return read_table(spark, data_dir, "trips", spread=True)
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:

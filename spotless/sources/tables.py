@@ -15,9 +15,21 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan the table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Scan the table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a table that arrives in fewer scan partitions than the cluster
+    has cores (one large file written as a single row group, say) is spread over
+    all cores once after the scan, so that the heavy row-wise work that follows
+    runs in parallel. A table stored in many files already scans in parallel and is
+    left as it is.
+    """
+    df = read_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_csv(
