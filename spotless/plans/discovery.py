@@ -53,3 +53,32 @@ SUGGEST_ORDER_SQL = " UNION ALL ".join(
 FROM trips) WHERE support >= 0.95"""
     for a in TIME_COLUMNS for b in TIME_COLUMNS if a != b
 )
+
+_TRIP_NUMERIC = [
+    "record_id", "trip_id", "rider_id", "driver_id", "pickup_zone_id", "dropoff_zone_id", "pickup_lat", "pickup_lon",
+    "distance_km", "fare", "tip_amount", "rating",
+]
+_TRIP_COLUMNS = [
+    "record_id", "trip_id", "source_file", "ingested_at", "rider_id", "driver_id", "vendor", "trip_status", "start_time",
+    "end_time", "pickup_date_raw", "pickup_zone_id", "dropoff_zone_id", "zone_name", "pickup_lat", "pickup_lon",
+    "distance_km", "fare", "tip_amount", "currency", "passengers_raw", "payment_type", "rating", "driver_note",
+]
+_TRIP_DOUBLES = ["pickup_lat", "pickup_lon", "distance_km", "fare"]
+
+
+def _present(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}))" if c in _TRIP_DOUBLES else f"({c} IS NOT NULL)"
+
+
+SUGGEST_SANITY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    [
+        f"SELECT '{c}' AS column_name, 'not_null' AS check_name, count(*) AS n_applicable, "
+        f"count(*) FILTER (WHERE {_present(c)}) / count(*) AS support FROM trips"
+        for c in _TRIP_COLUMNS
+    ]
+    + [
+        f"SELECT '{c}', 'non_negative', count(*) FILTER (WHERE {_present(c)}), "
+        f"count(*) FILTER (WHERE {_present(c)} AND {c} >= 0) / nullif(count(*) FILTER (WHERE {_present(c)}), 0) FROM trips"
+        for c in _TRIP_NUMERIC
+    ]
+) + ") WHERE n_applicable > 0 AND support >= 0.95"

@@ -25,6 +25,7 @@ CASES = [
     ("chunk_rows", sampling.chunk_rows, sampling.CHUNK_ROWS_SQL),
     ("standardize_rider_contacts", riders.standardize_rider_contacts, riders.STANDARDIZE_RIDER_CONTACTS_SQL),
     ("suggest_order", discovery.suggest_order, discovery.SUGGEST_ORDER_SQL),
+    ("suggest_sanity", discovery.suggest_sanity, discovery.SUGGEST_SANITY_SQL),
 ]
 
 
