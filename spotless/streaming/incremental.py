@@ -30,6 +30,10 @@ def refuse_cross_row(rules: Sequence[Rule]) -> None:
         raise ValueError(f"rules spanning rows cannot run incrementally: {', '.join(bad)}")
 
 
+class StreamStopped(Exception):
+    """Raised inside a micro-batch to stop the stream on purpose."""
+
+
 def clean_landing_stream(
     spark: SparkSession,
     source_dir: str,
@@ -39,34 +43,40 @@ def clean_landing_stream(
     rules: Sequence[Rule],
     key: str,
     max_files_per_trigger: int = 10,
-    max_batches: int | None = None,
+    stop_after_batches: int | None = None,
 ) -> None:
-    """Run the stream over all files available now (or stop after ``max_batches``
-    micro-batches, as a stop would), resuming from ``checkpoint_dir``."""
+    """Run the stream over all files available now, resuming from
+    ``checkpoint_dir``.
+
+    ``stop_after_batches`` stops the run abruptly right after that many micro-batches
+    have written their output but before they are committed, the worst moment for a
+    crash; a later run replays the uncommitted batch, whose overwrite replaces its
+    first output, so no row is lost or written twice.
+    """
     refuse_cross_row(rules)
     rules = list(rules)
     columns = [f.name for f in schema.fields]
+    written = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = apply_rules(batch.select(*columns), rules, key).cleaned
         cleaned.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
+        written.append(batch_id)
+        if stop_after_batches is not None and len(written) >= stop_after_batches:
+            raise StreamStopped(f"stopped after batch {batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    if max_batches is None:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return
-    q = writer.trigger(processingTime="0 seconds").start()
+    q = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
-        while True:
-            progress = q.recentProgress
-            done = {p["batchId"] for p in progress if p.get("numInputRows", 0) > 0}
-            if len(done) >= max_batches or (not q.isActive):
-                break
-            q.awaitTermination(0.2)
-    finally:
-        q.stop()
+        q.awaitTermination()
+    except Exception:
+        if stop_after_batches is None or len(written) < stop_after_batches:
+            raise
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
