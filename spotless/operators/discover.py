@@ -92,11 +92,11 @@ def value_parts(df: DataFrame, c: str) -> list[Column]:
 def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) -> DataFrame:
     """For each column set: n_distinct tuples and n_once (rows whose tuple occurs once).
 
-    Each row contributes one compact record per set, (set, 96-bit tuple hash), and
+    Each row contributes one compact record per set, (set, 128-bit tuple hash), and
     one shuffle keyed by it counts them with map-side aggregation. Sets are handled
-    in batches so generated code stays small. Two independent hashes (64 and 32
-    bits) make a false merge of two different tuples practically impossible (about
-    n^2 / 2^97 for n rows).
+    in batches so generated code stays small. Two independent 64-bit hashes make a
+    false merge of two different tuples practically impossible (about n^2 / 2^129
+    for n rows).
     """
     parts = {c: value_parts(df, c) for s in sets for c in s}
     out = None
@@ -106,7 +106,7 @@ def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) ->
             F.struct(
                 F.lit(i).alias("set_id"),
                 F.xxhash64(*[p for c in s for p in parts[c]]).alias("h1"),
-                F.hash(*[p for c in s for p in parts[c]]).alias("h2"),
+                F.xxhash64(F.lit("spotless"), *[p for c in s for p in parts[c]]).alias("h2"),
             )
             for i, s in chunk
         ]

@@ -235,20 +235,30 @@ def value_counts(df: DataFrame, cols: Sequence[str], k: int = 20) -> DataFrame:
     )
 
 
-def _distinct_text(df: DataFrame, c: str) -> Column:
-    """Present value as text in which equal values (and only they) look the same."""
+def value_hash(df: DataFrame, c: str) -> tuple[Column, Column]:
+    """A 128-bit fingerprint of the present value (two independent 64-bit hashes of
+    the normalized value, -0.0 folded into 0.0); NULLs for missing values. Distinct
+    values collide with probability about n^2 / 2^129 for n values."""
     dt = df.schema[c].dataType
     x = F.col(_q(c))
-    return F.when(present(x, dt), normalized(x, dt).cast("string"))
+    v = normalized(x, dt)
+    ok = present(x, dt)
+    return F.when(ok, F.xxhash64(v)), F.when(ok, F.xxhash64(F.lit("spotless"), v))
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct present values per column: column_name, n_present, n_distinct,
-    ratio. One shuffle keyed by (column, value) with map-side de-duplication."""
+    ratio. Values travel as 128-bit fingerprints, so a column of long texts shuffles
+    16 bytes per value; one shuffle keyed by (column, fingerprint) with map-side
+    de-duplication."""
     cols = list(cols or df.columns)
     pres = df.agg(*[F.count_if(present(F.col(_q(c)), df.schema[c].dataType)).alias(f"p{i}") for i, c in enumerate(cols)])
     pres = _stack(pres, [], [[_lit(c), f"p{i}"] for i, c in enumerate(cols)], ["column_name", "n_present"])
-    cells = _cells(df, cols, lambda c: _distinct_text(df, c)).where(F.col("v").isNotNull())
+    recs = []
+    for c in cols:
+        h1, h2 = value_hash(df, c)
+        recs.append(F.struct(F.lit(c).alias("column_name"), h1.alias("h1"), h2.alias("h2")))
+    cells = df.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*").where(F.col("h1").isNotNull())
     nd = cells.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     out = pres.join(nd, "column_name", "left").select(
         "column_name", "n_present", F.coalesce(F.col("n_distinct"), F.lit(0)).alias("n_distinct")
