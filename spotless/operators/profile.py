@@ -463,11 +463,35 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def dependency_strength(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
     """How strongly ``lhs`` determines ``rhs``: the share of rows (both present)
     carrying their lhs group's commonest rhs. One row: n_rows, n_groups, strength."""
-    modes = commonest(df, lhs, rhs)
-    return modes.agg(
-        F.coalesce(F.sum("_spl_group_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_groups"),
-        F.try_divide(F.sum("_spl_mode_n").cast("double"), F.sum("_spl_group_n")).alias("strength"),
+    return dependency_strengths(df, [(lhs, rhs)]).select("n_rows", "n_groups", "strength")
+
+
+def dependency_strengths(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``dependency_strength`` for several (lhs, rhs) pairs of one table in one scan:
+    lhs, rhs, n_rows, n_groups, strength. Values are compared through 128-bit
+    fingerprints, so wide text values are not shuffled."""
+    recs = []
+    for i, (l, r) in enumerate(pairs):
+        l1, l2 = value_hash(df, l)
+        r1, r2 = value_hash(df, r)
+        recs.append(
+            F.struct(
+                F.lit(i).alias("pair"), l1.alias("l1"), l2.alias("l2"), F.when(l1.isNotNull(), r1).alias("r1"),
+                F.when(l1.isNotNull(), r2).alias("r2"),
+            )
+        )
+    cells = df.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*").where(F.col("l1").isNotNull() & F.col("r1").isNotNull())
+    pair_counts = cells.groupBy("pair", "l1", "l2", "r1", "r2").agg(F.count(F.lit(1)).alias("n"))
+    groups = pair_counts.groupBy("pair", "l1", "l2").agg(F.sum("n").alias("gn"), F.max("n").alias("mn"))
+    per_pair = groups.groupBy("pair").agg(
+        F.sum("gn").alias("n_rows"), F.count(F.lit(1)).alias("n_groups"), F.sum("mn").alias("_mode_rows")
+    )
+    names = df.sparkSession.createDataFrame([(i, l, r) for i, (l, r) in enumerate(pairs)], "pair int, lhs string, rhs string")
+    j = names.join(per_pair, "pair", "left")
+    return j.select(
+        "lhs", "rhs", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.col("n_groups"), F.lit(0)).cast("bigint").alias("n_groups"),
+        F.try_divide(F.col("_mode_rows").cast("double"), F.col("n_rows")).alias("strength"),
     )
 
 

@@ -119,13 +119,14 @@ def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strength of column-to-column determination for zone, trip and city pairs."""
-    tables = _tables(spark, data_dir, ["trips", "riders"])
+    """Strength of column-to-column determination for zone, trip and city pairs;
+    one scan per table."""
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for t, l, r in DEPENDENCY_PAIRS:
+        by_table.setdefault(t, []).append((l, r))
     parts = [
-        P.dependency_strength(tables[t], l, r).select(
-            F.lit(t).alias("table_name"), F.lit(l).alias("lhs"), F.lit(r).alias("rhs"), "n_rows", "n_groups", "strength"
-        )
-        for t, l, r in DEPENDENCY_PAIRS
+        P.dependency_strengths(_t(spark, data_dir, t), pairs).select(F.lit(t).alias("table_name"), "*")
+        for t, pairs in by_table.items()
     ]
     out = parts[0]
     for p in parts[1:]:
