@@ -179,6 +179,13 @@ def exact_quantiles(
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_spl_c"))
+    # The value counts are read three times (range bounds, ranks, totals):
+    # materialize them once in the shared checkpoint folder, which also cuts the
+    # lineage so a lost executor does not recompute the input scan.
+    from spotless.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    vc = vc.checkpoint()
     ranked = running_sum(vc, value, F.col("_spl_c"), "_spl_before", by=by, n_buckets=n_buckets)
     tot = vc.groupBy(*by).agg(F.sum("_spl_c").alias("n"))
     ranked = _join_on(ranked, tot, by)
