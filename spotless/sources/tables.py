@@ -53,10 +53,10 @@ def read_csv(
         return reader.option("inferSchema", False).csv(path)
     if CORRUPT_COLUMN not in schema.fieldNames():
         schema = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
-    df = reader.schema(schema).option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path)
-    # Spark refuses queries that reference only the corrupt column of a raw scan,
-    # and column pruning would hide malformed rows; keep the full parse.
-    return df.cache()
+    # Query the corrupt column together with the data columns: Spark refuses a
+    # query of the corrupt column alone on a raw scan, and with column pruning a
+    # line is only judged on the columns a query reads.
+    return reader.schema(schema).option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
