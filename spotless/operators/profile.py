@@ -166,20 +166,23 @@ def _as_number(df: DataFrame, c: str) -> Column:
     return F.when(present(x, dt), v)
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, bounds: DataFrame | None = None) -> DataFrame:
     """Equal-width bins over each column's present range, empty bins included.
 
     Times count as seconds since 1970. Bin b covers [lo + (b-1)w, lo + bw); the
     maximum goes in the last bin; a constant column has all values in bin 1.
-    column_name, bin, bin_lo, bin_hi, n. The bounds are one tiny aggregate; the
+    ``bounds`` (column_name, lo, hi as numbers) may come from a stored profile,
+    which saves the pass that finds them. column_name, bin, bin_lo, bin_hi, n. The bounds are one tiny aggregate; the
     counts one partially aggregated shuffle of at most columns x bins keys.
     """
     cols = list(cols)
     vals = df.select(*[_as_number(df, c).alias(f"x{i}") for i, c in enumerate(cols)])
-    bounds = vals.agg(*[F.min(f"x{i}").alias(f"lo{i}") for i in range(len(cols))], *[F.max(f"x{i}").alias(f"hi{i}") for i in range(len(cols))])
-    stats = _stack(bounds, [], [[_lit(c), f"lo{i}", f"hi{i}"] for i, c in enumerate(cols)], ["column_name", "lo", "hi"]).where(
-        F.col("lo").isNotNull()
-    )
+    if bounds is None:
+        wide = vals.agg(*[F.min(f"x{i}").alias(f"lo{i}") for i in range(len(cols))], *[F.max(f"x{i}").alias(f"hi{i}") for i in range(len(cols))])
+        stats = _stack(wide, [], [[_lit(c), f"lo{i}", f"hi{i}"] for i, c in enumerate(cols)], ["column_name", "lo", "hi"])
+    else:
+        stats = bounds.where(F.col("column_name").isin(*cols)).select("column_name", "lo", "hi")
+    stats = stats.where(F.col("lo").isNotNull())
     cells = vals.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"x{i}").alias("x")) for i, c in enumerate(cols)])

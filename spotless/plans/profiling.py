@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spotless.functions.temporal import epoch_seconds
 from spotless.functions.values import trim_ws
 from spotless.operators import profile as P
 from spotless.operators.profile_state import merge_states, profile_states
@@ -153,7 +155,17 @@ def profile_documents(trips: DataFrame, prof: DataFrame) -> DataFrame:
     cats = [c for c, k in kinds.items() if k == "categorical"]
     d = prof
     if binned:
-        bins = P.histogram(trips, binned, 10).groupBy("column_name").agg(
+        # The bounds are the profile's own minimum and maximum, read back as numbers.
+        temporal = [c for c in binned if kinds[c] == "temporal"]
+        ts_lo = epoch_seconds(F.col("min_value").cast("timestamp_ntz"), T.TimestampNTZType())
+        ts_hi = epoch_seconds(F.col("max_value").cast("timestamp_ntz"), T.TimestampNTZType())
+        is_ts = F.col("column_name").isin(*temporal) if temporal else F.lit(False)
+        bounds = prof.select(
+            "column_name",
+            F.when(is_ts, ts_lo).otherwise(F.col("min_value").cast("double")).alias("lo"),
+            F.when(is_ts, ts_hi).otherwise(F.col("max_value").cast("double")).alias("hi"),
+        )
+        bins = P.histogram(trips, binned, 10, bounds=bounds).groupBy("column_name").agg(
             F.sort_array(F.collect_list(F.struct("bin", "bin_lo", "bin_hi", "n"))).alias("histogram")
         )
         d = d.join(bins, "column_name", "left")

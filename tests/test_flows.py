@@ -54,6 +54,10 @@ def test_profile_documents_hold_the_profile(spark, sf_dir):
             assert 0 < len(d["histogram"]) <= 20
         else:
             assert d["histogram"] == []
+    hist = profiling.histogram(spark, sf_dir).collect()
+    for c in ("fare", "start_time", "tip_amount"):
+        exp = sorted((r["bin"], r["n"]) for r in hist if r["column_name"] == c)
+        assert sorted((b["bin"], b["n"]) for b in docs[c]["histogram"]) == exp
 
 
 def test_tail_ranges_match_nearest_rank(spark, sf_dir):
