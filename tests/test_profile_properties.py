@@ -15,13 +15,17 @@ from spotless.plans import profiling, sampling
 
 
 def test_sketch_distinct_counts_within_five_percent(spark, sf_dir):
-    exact = {r["column_name"]: r["n_distinct"] for r in profiling.distinct_counts(spark, sf_dir).collect()}
-    est = {r["column_name"]: r["n_distinct_est"] for r in profiling.distinct_counts_approx(spark, sf_dir).where("table_name = 'trips'").collect()}
-    for c, n in exact.items():
-        if n < 100:
-            assert est[c] == n, c
-        else:
-            assert abs(est[c] - n) <= 0.05 * n, c
+    approx = profiling.distinct_counts_approx(spark, sf_dir).collect()
+    for table in ("trips", "riders"):
+        df = spark.read.parquet(f"{sf_dir}/{table}.parquet")
+        exact = {r["column_name"]: r["n_distinct"] for r in P.distinct_counts(df).collect()}
+        est = {r["column_name"]: r["n_distinct_est"] for r in approx if r["table_name"] == table}
+        assert set(est) == set(exact)
+        for c, n in exact.items():
+            if n < 100:
+                assert est[c] == n, (table, c)
+            else:
+                assert abs(est[c] - n) <= 0.05 * n, (table, c)
 
 
 def test_profile_within_bounds_of_exact_profile(spark, sf_dir):
