@@ -15,7 +15,7 @@ from spotless.operators import review as R
 from spotless.operators.checks import flag
 from spotless.operators.engine import apply_rules as run_rules
 from spotless.operators.engine import export_run
-from spotless.operators.rules import Rule, rules_from_table
+from spotless.operators.rules import CROSS_ROW_CHECKS, Rule, rules_from_table
 from spotless.plans.sampling import zone_sample
 from spotless.session import run_dir
 from spotless.sources.rule_files import load_rules, save_rules
@@ -228,8 +228,9 @@ def heuristic_proposals(trips: DataFrame) -> DataFrame:
 
 def discover_trip_rules(spark: SparkSession, data_dir: str, max_impact: float = 0.1) -> DataFrame:
     """Suggest trips rules from the profile, add the model proposals for trips, score
-    every valid rule on the whole table and trial it on the zone sample: rules that
-    would flag more than ``max_impact`` of the weighted sample are marked blocked."""
+    every valid rule on the whole table and trial the row-local ones on the zone
+    sample: rules that would flag more than ``max_impact`` of the weighted sample
+    are marked blocked."""
     tables, proposals, catalog = _inputs(spark, data_dir)
     trips = tables["trips"]
     model = proposals.where(F.col("target_table") == "trips").select(
@@ -239,20 +240,29 @@ def discover_trip_rules(spark: SparkSession, data_dir: str, max_impact: float =
     path = f"{run_dir(spark, 'discover_trip_rules')}/candidates"
     cands.write.parquet(path)
     cands = spark.read.parquet(path)
-    scored = R.score_rules(cands, catalog, {"trips": trips}).join(
-        R.merge_proposals(cands, catalog).select(*R.RULE_KEY, "sources"), R.RULE_KEY
+    merged = R.merge_proposals(cands, catalog).where(F.col("status") == "proposed").checkpoint()
+    scored = R.score_merged(merged, R.all_sources(cands), {"trips": trips}).join(
+        merged.select(*R.RULE_KEY, "sources"), R.RULE_KEY
     )
     rows = scored.select(*R.RULE_KEY).collect()
     rules = R.to_rules(rows)
-    sample = zone_sample(trips)
+    # The sample is drawn once and stored; only row-local rules are tried on it,
+    # since uniqueness, order along rows and dependencies of a sample say little
+    # about the table.
+    sample = zone_sample(trips).checkpoint()
+    local = [i for i, r in enumerate(rules) if r.check not in CROSS_ROW_CHECKS]
     d = sample
-    for i, r in enumerate(rules):
-        d = flag(d, r, out=f"_v{i}")
+    for i in local:
+        d = flag(d, rules[i], out=f"_v{i}")
     wide = d.agg(
-        *[(F.sum(F.when(F.col(f"_v{i}"), F.col("sample_weight")).otherwise(0.0)) / F.sum("sample_weight")).alias(f"s{i}") for i in range(len(rules))]
+        F.lit(0).alias("_none"),
+        *[(F.sum(F.when(F.col(f"_v{i}"), F.col("sample_weight")).otherwise(0.0)) / F.sum("sample_weight")).alias(f"s{i}") for i in local],
     ).first()
     trial = spark.createDataFrame(
-        [(r["target_table"], r["check_name"], list(r["rule_columns"]), r["params"], float(wide[f"s{i}"] or 0.0)) for i, r in enumerate(rows)],
+        [
+            (r["target_table"], r["check_name"], list(r["rule_columns"]), r["params"], float(wide[f"s{i}"] or 0.0) if i in local else None)
+            for i, r in enumerate(rows)
+        ],
         "target_table string, check_name string, rule_columns array<string>, params string, sample_violation_rate double",
     )
     out = scored.join(trial, R.RULE_KEY, "left")
