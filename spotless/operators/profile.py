@@ -30,7 +30,6 @@ from spotless.functions.values import (
     trim_ws,
     type_name,
 )
-from spotless.operators.checks import commonest
 
 # Text shapes that decide which type a string column would fit.
 INTEGER_TEXT = r"^[+-]?\d+$"
