@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,7 +75,7 @@ def clean_landing_stream(
     )
     try:
         q.awaitTermination()
-    except Exception:
+    except StreamingQueryException:
         if stop_after_batches is None or len(written) < stop_after_batches:
             raise
 
