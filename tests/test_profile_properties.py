@@ -134,3 +134,12 @@ def test_column_context_lists_values(spark, sf_dir):
     top = trips.groupBy("vendor").count().orderBy(F.desc("count"), "vendor").first()[0]
     assert v["top_values"][0] == top and len(v["top_values"]) == 5
     assert rows["record_id"]["n_missing"] == 0 and len(rows["record_id"]["rare_values"]) == 5
+
+
+def test_rider_profile_covers_every_column(spark, sf_dir):
+    prof = {r["column_name"]: r for r in profiling.profile_riders(spark, sf_dir).collect()}
+    riders = spark.read.parquet(f"{sf_dir}/riders.parquet")
+    assert set(prof) == set(riders.columns)
+    assert prof["email"]["n_missing"] == riders.where("email IS NULL").count()
+    assert prof["balance"]["kind"] == "numerical" and prof["signup_at"]["kind"] == "temporal"
+    assert prof["marketing_opt_in"]["kind"] == "categorical"
