@@ -20,6 +20,11 @@ def qcol(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal for ``text`` (quotes and backslashes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_float(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotless.functions.values import qcol, missing
+from spotless.functions.values import missing, qcol, sql_string
 from spotless.operators.checks import flag
 from spotless.operators.rules import Rule
 
@@ -51,7 +51,7 @@ def violation_counts(df: DataFrame, checks: Sequence[Rule]) -> DataFrame:
     for i, r in enumerate(checks):
         d = flag(d, r, out=f"_v{i}")
     wide = d.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f"_v{i}")).alias(f"v{i}") for i in range(len(checks))])
-    stack = ", ".join(f"'{r.name}', v{i}" for i, r in enumerate(checks))
+    stack = ", ".join(f"{sql_string(r.name)}, v{i}" for i, r in enumerate(checks))
     return wide.selectExpr("rows", f"stack({len(checks)}, {stack}) as (check_name, violations)")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotless.functions.ordering import _join_on, previous_present
-from spotless.functions.values import qcol, missing, present
+from spotless.functions.values import missing, present, qcol, sql_string
 from spotless.operators.rules import Rule
 
 
@@ -253,7 +253,7 @@ def validate(df: DataFrame, rules: Sequence[Rule], lookups: dict[str, DataFrame]
         aggs.append(F.count_if(qcol(nm)).alias(f"{nm}_v"))
     wide = d.agg(*aggs)
     stack = ", ".join(
-        f"'{r.name.replace(chr(39), '')}', `{nm}_a`, `{nm}_v`" for r, nm in zip(rules, names)
+        f"{sql_string(r.name)}, `{nm}_a`, `{nm}_v`" for r, nm in zip(rules, names)
     )
     return wide.selectExpr(
         "n_rows", f"stack({len(rules)}, {stack}) as (rule_id, n_applicable, n_violations)"

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from spotless.functions.dates import DEFAULT_DATE_FORMATS, parse_mixed_date
 from spotless.functions.ordering import _join_on
-from spotless.functions.values import missing, qcol, same_value, sql_text
+from spotless.functions.values import missing, qcol, same_value, sql_string, sql_text
 from spotless.operators import checks
 from spotless.operators.fixes import abs_expr, clip_expr, group_stat, int_text_expr, text_expr
 from spotless.operators.rules import Rule
@@ -172,7 +172,7 @@ class CleaningRun:
         """Per rule: step, rule, rows_updated, rows_dropped, zeros included."""
         wide = self.traced.agg(*self.log_aggregates())
         stack = ", ".join(
-            f"{s.rule.step}, '{s.rule.name}', u{s.index}, d{s.index}" for s in self.steps
+            f"{s.rule.step}, {sql_string(s.rule.name)}, u{s.index}, d{s.index}" for s in self.steps
         )
         return wide.selectExpr(f"stack({len(self.steps)}, {stack}) as (step, rule, rows_updated, rows_dropped)").select(
             F.col("step").cast("int"), "rule", "rows_updated", "rows_dropped"

@@ -219,3 +219,11 @@ def test_suggest_monotonic_matches_definition(spark):
     assert ("up", "increasing") in got and ("down", "decreasing") in got
     assert ("noise", "increasing") not in got
     assert got[("up", "increasing")]["n_steps"] == sum(1 for i in range(300) if i % 5) - 1
+
+
+def test_rule_names_with_quotes(edge):
+    rules = [Rule("it's \\ odd", "non_negative", ("x",), {}, "abs", {}, 1)]
+    rep = C.validate(edge, rules).first()
+    assert rep["rule_id"] == "it's \\ odd" and rep["n_violations"] == 2
+    log = apply_rules(edge, rules, "id").rule_log().first()
+    assert log["rule"] == "it's \\ odd" and log["rows_updated"] == 2
