@@ -8,9 +8,7 @@ equi-join on (block, key) yields a superset of the true pairs whose size follows
 the real near-duplicates, not the square of the block. Each candidate is then
 confirmed with ``levenshtein``.
 
-Clusters are the connected components of the pair graph, found by minimum-label
-propagation; every round is checkpointed to the shared folder so the lineage
-stays short and a lost executor recomputes one round only.
+Clusters are the connected components of the pair graph.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from spotless.functions.values import collapse_ws
+from spotless.operators.components import connected_components
 
 
 def nfc(c: Column) -> Column:
@@ -77,40 +76,15 @@ def near_duplicates(df: DataFrame, key: str, name_col: str, block_by: Sequence[s
     return pairs.groupBy(f"{key}_a", f"{key}_b").agg(F.min("distance").cast("int").alias("distance"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    ``nodes`` holds distinct node ids; ``edges`` pairs of them. Minimum labels are
-    propagated over the (undirected) edges until no label changes; each round is
-    checkpointed. Raises if ``max_rounds`` is reached. node, component.
-    """
-    from spotless.session import shared_dir
-
-    shared_dir(nodes.sparkSession)
-    und = edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v")).unionByName(
-        edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("_u"), F.col(node).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = und.join(labels, "_u").select(F.col("_v").alias("_u"), F.col("component").alias("_offer"))
-        best = offers.groupBy("_u").agg(F.min("_offer").alias("_offer"))
-        new = labels.join(best, "_u", "left").select(
-            "_u", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        if new.where(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count() == 0:
-            return new.select(F.col("_u").alias(node), "component")
-        labels = new.select("_u", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def resolve_duplicates(df: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
     """Map every distinct key to its cluster (the lowest key of its connected group
-    of near-duplicate pairs) and the cluster size. key, cluster_id, cluster_size."""
+    of near-duplicate pairs) and the cluster size. Keys without a pair stay out of
+    the clustering rounds. key, cluster_id, cluster_size."""
+    linked = connected_components(pairs, f"{key}_a", f"{key}_b").withColumnRenamed("node", key)
     nodes = df.select(key).where(F.col(key).isNotNull()).distinct()
-    comp = connected_components(nodes, pairs, key, f"{key}_a", f"{key}_b")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(key, F.col("component").alias("cluster_id"), "cluster_size")
+    comp = nodes.join(linked, key, "left").select(key, F.coalesce("component", key).alias("cluster_id"))
+    sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "cluster_id").select(key, "cluster_id", "cluster_size")
 
 
 def dedupe_records(df: DataFrame, key: str, clusters: DataFrame) -> DataFrame:
