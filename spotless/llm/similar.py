@@ -28,7 +28,7 @@ from spotless.operators.components import connected_components
 from spotless.session import stored
 
 BITS = 21
-MOST_MATCHES = 5
+MOST_MATCHES = 8
 #: Comparing two sets costs about as much as joining this many list entries.
 COMPARISON = 20.0
 
@@ -79,23 +79,18 @@ def _prefixes(texts: pa.Array, n: int, percent: int, load: np.ndarray) -> pa.Arr
     return pa.StructArray.from_arrays(columns, ["n", "a", "b", "k", "prefix"])
 
 
-def _packed_sets(texts: pa.Array, n: int) -> pa.Array:
-    """The distinct hashes of each row in order, as bytes."""
-    rows = []
-    for hashes, before in _sets(texts, n):
-        rows += [np.unique(hashes[a:b]).tobytes() for a, b in zip(before, before[1:])]
-    return pa.array(rows, pa.binary())
-
-
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Size of the intersection of two packed sets."""
-    out = np.zeros(len(left), np.int64)
-    for i, (a, b) in enumerate(zip(left, right)):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        both = np.concatenate([a, b])
-        both.sort(kind="stable")
-        out[i] = np.count_nonzero(both[1:] == both[:-1])
-    return pa.array(out)
+def _similar(left: pa.Array, right: pa.Array, n: int, percent: int) -> pa.Array:
+    """Whether two texts' sets have enough in common, pair by pair."""
+    out = []
+    for at in range(0, len(left), 200):
+        sides = []
+        for texts in (left.slice(at, 200), right.slice(at, 200)):
+            sides.append([np.unique(h[a:b]) for h, before in _sets(texts, n) for a, b in zip(before, before[1:])])
+        for a, b in zip(*sides):
+            both = np.sort(np.concatenate([a, b]))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            out.append(100 * common >= percent * (len(both) - common))
+    return pa.array(out, pa.bool_())
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -111,39 +106,42 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("t"))
     load = hashed_counts(rows.select("t"), lambda batch: (h for h, _ in _sets(batch.column(0), n)), BITS)
-    load = np.maximum(load - np.median(load), 0).astype(np.float32)
+    # What a bucket holds beyond the usual comes from frequent shingles; one is the document's own.
+    load = np.maximum(load - np.median(load), 1).astype(np.float32)
     sent = docs.sparkSession.sparkContext.broadcast(load)
 
     def prefixes(texts: pa.Array) -> pa.Array:
         return _prefixes(texts, n, percent, sent.value)
 
-    def packed(texts: pa.Array) -> pa.Array:
-        return _packed_sets(texts, n)
+    def enough(left: pa.Array, right: pa.Array) -> pa.Array:
+        return _similar(left, right, n, percent)
 
     kind = "struct<n:bigint,a:bigint,b:bigint,k:bigint,prefix:array<bigint>>"
-    read = stored(rows.select("id", arrow_udf(prefixes, kind)("t").alias("p")).select("id", "p.*"), "similar_groups")
-    classes = read.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("doc"))
-    one = read.join(classes.withColumnRenamed("doc", "id"), ["id", "n", "a", "b"])
-    lists = one.select(F.explode("prefix").alias("w"), F.col("id").alias("doc"), "n", "k").withColumn(
-        "hub", F.min("doc").over(Window.partitionBy("w"))
-    ).withColumn("last", F.max("doc").over(Window.partitionBy("w")))
-    lists = stored(lists.where("hub < last").drop("last"), "similar_groups")
-
-    wanted = lists.select(F.col("doc").alias("id")).distinct()
-    sets = stored(rows.join(wanted, "id", "left_semi").select("id", arrow_udf(packed, "binary")("t").alias("s")), "similar_groups")
+    described = rows.select("id", arrow_udf(prefixes, kind)("t").alias("p"))
+    read = stored(described.select("id", "p.n", "p.a", "p.b", "p.k"), "similar_groups")
+    classes = read.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("doc"), F.max("k").alias("k"))
+
+    same = Window.partitionBy("w")
+    lists = described.where("id IS NOT NULL").select(F.explode("p.prefix").alias("w"), F.col("id").alias("doc"))
+    lists = lists.withColumns({"hub": F.min("doc").over(same), "last": F.max("doc").over(same)}).where("hub < last").select("w", "doc")
+    lists = stored(lists.join(classes.select("doc", "n", "k"), "doc"), "similar_groups")
+    lists = lists.withColumns({"hub": F.min("doc").over(same), "last": F.max("doc").over(same), "least": F.min("k").over(same)}).where("hub < last")
+    # No pair can share more than all that a document shares with any other.
+    shares = lists.groupBy("doc").agg(F.count("*").alias("c"), F.least(F.min("k"), F.min("least")).alias("k")).where("c >= k")
+    lists = stored(lists.join(shares.select("doc"), "doc").select("w", "doc", "n", "k", "hub"), "similar_groups")
+    texts = stored(rows.join(lists.select(F.col("doc").alias("id")).distinct(), "id", "left_semi"), "similar_groups")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """Of candidate pairs (x, y) with set sizes, those similar enough."""
-        both = pairs.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)").select("x", "y").distinct()
-        both = both.join(sets.select(F.col("id").alias("x"), F.col("s").alias("sx")), "x")
-        both = both.join(sets.select(F.col("id").alias("y"), F.col("s").alias("sy")), "y")
-        both = both.withColumn("common", arrow_udf(_shared, "bigint")("sx", "sy"))
-        union = (F.octet_length("sx") + F.octet_length("sy")) / 8 - F.col("common")
-        return both.where(F.col("common") * 100 >= union * percent).select("x", "y")
-
-    sizes = one.select(F.col("id").alias("hub"), F.col("n").alias("nx"))
-    stars = lists.where("doc != hub").select("hub", F.col("doc").alias("y"), F.col("n").alias("ny")).distinct()
-    links = stored(compared(stars.join(sizes, "hub").withColumnRenamed("hub", "x")), "similar_groups")
+        """Of rows (x, y) for each shingle that candidates share, the similar pairs."""
+        pairs = pairs.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
+        both = pairs.groupBy("x", "y").agg(F.count("*").alias("c"), F.min(F.least("kx", "ky")).alias("k")).where("c >= k")
+        both = both.select("x", "y").join(texts.select(F.col("id").alias("x"), F.col("t").alias("tx")), "x")
+        both = both.join(texts.select(F.col("id").alias("y"), F.col("t").alias("ty")), "y")
+        return both.where(arrow_udf(enough, "boolean")("tx", "ty")).select("x", "y")
+
+    first = classes.select(F.col("doc").alias("x"), F.col("n").alias("nx"), F.col("k").alias("kx"))
+    stars = lists.where("doc != hub").select(F.col("hub").alias("x"), F.col("doc").alias("y"), F.col("n").alias("ny"), F.col("k").alias("ky"))
+    links = stored(compared(stars.join(first, "x")), "similar_groups")
 
     groups = connected_components(links, "x", "y").withColumnRenamed("node", "doc")
     grouped = lists.drop("hub").join(groups, "doc", "left").withColumn("g", F.coalesce("component", "doc")).drop("component")
@@ -153,9 +151,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     across = per_group.withColumnRenamed("g", "gx").join(per_group.withColumnRenamed("g", "gy"), "w").where("gx < gy")
     side = lambda c: grouped.select("w", F.col("g").alias(f"g{c}"), F.col("doc").alias(c), F.col("n").alias(f"n{c}"), F.col("k").alias(f"k{c}"))
     pairs = across.join(side("x"), ["w", "gx"]).join(side("y"), ["w", "gy"])
-    pairs = pairs.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
-    enough = pairs.groupBy("x", "y", "nx", "ny").agg(F.count("*").alias("c"), F.min(F.least("kx", "ky")).alias("k")).where("c >= k")
-    links = links.unionByName(compared(enough))
+    links = links.unionByName(compared(pairs))
 
     final = classes.join(connected_components(links, "x", "y").withColumnRenamed("node", "doc"), "doc", "left")
     final = final.select("n", "a", "b", F.coalesce("component", "doc").alias("c"))
