@@ -56,17 +56,19 @@ def bucket_expr(x: Column, bounds: Sequence[float]) -> Column:
     """Bucket index of the double ``x``: 0 below bounds[0], i for
     bounds[i-1] <= x < bounds[i].
 
-    Built as a balanced tree of comparisons, so it is a plain codegen expression.
-    NULL order keys go to bucket 0.
+    A binary search over one literal array: the index grows by each power of two, from
+    the largest, for which the bound there isn't above ``x``. NULL order keys go to
+    bucket 0.
     """
+    if not bounds:
+        return F.lit(0)
+    steps = [2**i for i in reversed(range(len(bounds).bit_length()))]
+    table = F.lit([float(b) for b in bounds])
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+    def move(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step - 1) <= x, at + step).otherwise(at)
 
-    return F.coalesce(build(0, len(bounds)), F.lit(0))
+    return F.aggregate(F.lit(steps), F.lit(0), move)
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

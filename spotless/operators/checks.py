@@ -64,7 +64,7 @@ def order_expr(df: DataFrame, left: str, right: str, strict: bool = True) -> Col
 
 def format_expr(df: DataFrame, col: str, regex: str) -> Column:
     c = qcol(col)
-    return F.when(present(c, _dtype(df, col)), ~c.rlike(f"^(?:{regex})$"))
+    return F.when(present(c, _dtype(df, col)), ~c.rlike(rf"^(?:{regex})\z"))
 
 
 def allowed_expr(df: DataFrame, col: str, values: Sequence[Any]) -> Column:

@@ -193,13 +193,13 @@ def suggest_order(df: DataFrame, cols: Sequence[str], min_support: float = 0.95)
 
 def _shape_regex(s: Column) -> Column:
     """A regular expression matching the values of a shape ('A' letters, '9' digits)."""
-    esc = F.regexp_replace(s, r"([\\.^$|?*+()\[\]{}])", r"\\\\$1")
+    esc = F.regexp_replace(s, r"([\\.^$|?*+()\[\]{}])", r"\\$1")
     return F.concat(F.lit("^"), F.regexp_replace(F.regexp_replace(esc, "A", "[A-Za-z]"), "9", "[0-9]"), F.lit("$"))
 
 
-def suggest_by_kind(df: DataFrame, min_support: float = 0.95, max_values: int = 20) -> DataFrame:
+def suggest_by_kind(df: DataFrame, min_support: float = 0.95) -> DataFrame:
     """Rule families per column kind: range for numerical columns, order for pairs of
-    temporal columns, allowed values for categorical ones (the top values, if they
+    temporal columns, allowed values for categorical ones (every value, if they
     cover enough rows) and a format for textual ones (the commonest shape, if it
     covers enough values). column_name, kind, check_name, rule_columns, params, support."""
     kinds = column_kinds(df).select("column_name", "kind")
@@ -227,7 +227,7 @@ def suggest_by_kind(df: DataFrame, min_support: float = 0.95, max_values: int =
         )
     cats = [c for c, k in kind_of.items() if k == "categorical"]
     if cats:
-        vc = value_counts(df, cats, max_values).where(F.col("value_text").isNotNull())
+        vc = value_counts(df, cats, 2**31 - 1).where(F.col("value_text").isNotNull())
         allowed = vc.groupBy("column_name").agg(
             F.sort_array(F.collect_list("value_text")).alias("vals"), F.sum("share").alias("support")
         ).where(F.col("support") >= min_support)

@@ -186,6 +186,8 @@ def _touched(rule: Rule) -> list[str]:
         return list(rule.columns[:2])
     if rule.fix in ("standardize_dates", "coerce"):
         return []
+    if rule.check == "dependency" and rule.fix.startswith("fill_m"):
+        return [rule.columns[1]]
     return [rule.columns[0]]
 
 
@@ -213,8 +215,13 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
     if fix == "coerce":
         out = fp.get("out", f"{c0}_{fp.get('dtype', 'int')}")
         return d.withColumn(out, int_text_expr(qcol(c0), fp.get("dtype", "int")))
-    # Verdict of the rule's own check on the current (live) values.
+    # Verdict of the rule's own check on the current values. Checks across rows take a
+    # missing value out of the comparison, so rows dropped before are hidden that way.
+    across = cols if rule.check in ("unique", "dependency", "monotonic") else []
+    d = d.withColumns({f"_spl_own_{i}": qcol(c) for i, c in enumerate(across)})
+    d = d.withColumns({c: F.when(alive, qcol(c)) for c in across})
     d = checks.flag(d, rule, out="_spl_viol", lookups=lookups)
+    d = d.withColumns({c: F.col(f"_spl_own_{i}") for i, c in enumerate(across)}).drop(*[f"_spl_own_{i}" for i in range(len(across))])
     viol = F.coalesce(F.col("_spl_viol"), F.lit(False)) & alive
     if fix == "drop":
         d = d.withColumn(DROPPED, F.when(viol, F.lit(seq)).otherwise(qcol(DROPPED)))
@@ -230,6 +237,9 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
         d = d.withColumn(c0, F.when(gap, F.lit(fp.get("value")).cast(dt)).otherwise(qcol(c0)))
     elif fix in ("fill_mean", "fill_median", "fill_mode"):
         by = fp.get("by", [])
+        if rule.check == "dependency":  # the second column follows from the first
+            by, c0 = cols[:1], cols[1]
+            dt = d.schema[c0].dataType
         stats = group_stat(d.where(alive), c0, fix.split("_", 1)[1], by)
         d = _join_on(d, stats, by)
         gap = alive & missing(qcol(c0), dt)

@@ -184,5 +184,5 @@ def column_context(df: DataFrame, k: int = 5) -> DataFrame:
         F.coalesce(F.col("top_values"), F.array().cast("array<string>")).alias("top_values"),
         F.coalesce(F.col("rare_values"), F.array().cast("array<string>")).alias("rare_values"),
     )
-    ctx = F.to_json(F.struct("kind", "n_missing", "top_values", "rare_values"))
+    ctx = F.to_json(F.struct("column_name", "kind", "n_missing", "top_values", "rare_values"))
     return j.withColumn("context", ctx)

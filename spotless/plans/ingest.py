@@ -25,14 +25,15 @@ def ingest_partner_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/good")
 
 
-def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_trip_versions(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
     """Upsert the landed trip records into the current-trips table by trip_id (the
     latest ingested_at wins, then the higher record_id) and return the written
-    table. The merge is a single partially aggregated shuffle by trip_id; running it
+    table. ``current`` is the path of the table so far; it stays as it is, and the next
+    version is written to a new folder. The merge is a single partially aggregated shuffle by trip_id; running it
     again, or over the files in several runs in any order, gives the same table."""
-    trips = read_table(spark, data_dir, "trips", spread=True)
+    trips = read_table(spark, data_dir, "trips")
     path = f"{run_dir(spark, 'latest_trip_versions')}/current"
-    upsert(None, trips, "trip_id", VERSION_ORDER).write.parquet(path)
+    upsert(spark.read.parquet(current) if current else None, trips, "trip_id", VERSION_ORDER).write.parquet(path)
     return spark.read.parquet(path)
 
 

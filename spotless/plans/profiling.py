@@ -32,12 +32,10 @@ DEPENDENCY_PAIRS = [
 STATE_COLUMNS = ["fare", "distance_km", "tip_amount", "start_time"]
 
 
-# Tables large enough to be worth spreading over all cores after the scan.
-LARGE_TABLES = ("trips", "payments", "trip_csv_lines")
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name, spread=name in LARGE_TABLES)
+    return read_table(spark, data_dir, name)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,12 +176,13 @@ def profile_documents(trips: DataFrame, prof: DataFrame) -> DataFrame:
         d = d.join(tops, "column_name", "left")
     else:
         d = d.withColumn("top", F.lit(None))
+    nulls = {"ignoreNullFields": "false"}
     hist = (
-        F.when(F.col("kind").isin("numerical", "temporal"), F.to_json(F.coalesce(F.col("histogram"), F.array())))
-        .when(F.col("kind") == "categorical", F.to_json(F.coalesce(F.col("top"), F.array())))
+        F.when(F.col("kind").isin("numerical", "temporal"), F.to_json(F.coalesce(F.col("histogram"), F.array()), nulls))
+        .when(F.col("kind") == "categorical", F.to_json(F.coalesce(F.col("top"), F.array()), nulls))
         .otherwise(F.lit("[]"))
     )
-    body = F.to_json(F.struct(*[F.col(c) for c in prof.columns]), {"ignoreNullFields": "false"})
+    body = F.to_json(F.struct(*[F.col(c) for c in prof.columns]), nulls)
     doc = F.concat(F.expr("substring(_body, 1, length(_body) - 1)"), F.lit(',"histogram":'), F.col("_hist"), F.lit("}"))
     return d.select("column_name", body.alias("_body"), hist.alias("_hist")).select("column_name", doc.alias("profile"))
 

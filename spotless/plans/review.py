@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotless.functions.values import same_value
 from spotless.operators import discover as D
@@ -27,7 +28,7 @@ ROW_ID = "row_id"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, data_dir, t, spread=t != "riders") for t in TARGET_TABLES}
+    return {t: read_table(spark, data_dir, t) for t in TARGET_TABLES}
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -147,7 +148,7 @@ FARE_TRIALS = {
 def trial_rules(spark: SparkSession, data_dir: str, max_impact: float = 0.1) -> DataFrame:
     """Each fare fix's weighted share of changed rows on the zone sample and its
     share on the whole table; fixes above ``max_impact`` on the sample are blocked."""
-    t = read_table(spark, data_dir, "trips", spread=True)
+    t = read_table(spark, data_dir, "trips")
     s = zone_sample(t)
     dt = t.schema["fare"].dataType
 
@@ -179,7 +180,7 @@ def refine_rules(spark: SparkSession, data_dir: str, min_support: float = 0.95)
     file and all earlier ones; a rule is retired from the first file after which its
     support falls below ``min_support``. Each file is counted once into a stored
     per-file state; the cumulative view reads only the states."""
-    t = read_table(spark, data_dir, "trips", spread=True)
+    t = read_table(spark, data_dir, "trips")
     d = t
     for i, r in enumerate(REFINED_RULES):
         d = flag(d, r, out=f"_v{i}")
@@ -212,9 +213,11 @@ def heuristic_proposals(trips: DataFrame) -> DataFrame:
     sanity = D.suggest_sanity(trips).select(
         F.col("check_name"), F.array("column_name").alias("rule_columns"), F.lit("{}").alias("params")
     )
-    ranges = D.suggest_ranges(trips, 0.01).select(
+    numbers = [f.name for f in trips.schema.fields if isinstance(f.dataType, T.NumericType)]
+    bounds = F.to_json(F.struct(F.col("hi").cast("double").alias("hi"), F.col("lo").cast("double").alias("lo")))
+    ranges = D.suggest_ranges(trips.select(*numbers), 0.01).select(
         F.lit("range").alias("check_name"), F.array("column_name").alias("rule_columns"),
-        F.to_json(F.struct(F.col("hi").alias("hi"), F.col("lo").alias("lo"))).alias("params"),
+        F.regexp_replace(bounds, r"\.0(?=[,}])", "").alias("params"),
     )
     order = D.suggest_order(trips, ["start_time", "end_time", "ingested_at"]).select(
         F.lit("order").alias("check_name"), F.array("left_column", "right_column").alias("rule_columns"), F.lit('{"strict":true}').alias("params")

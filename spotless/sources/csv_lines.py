@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One CSV field: a quoted field (commas allowed, "" for a quote) or plain text
-# without commas or quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# without commas or quotes. Possessive, so that long fields need no backtracking.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 # Whole-value shapes that typed fields must have before they are cast.
 INTEGER = r"^[+-]?\d+$"
@@ -38,7 +38,7 @@ def split_fields(line: F.Column, names: Sequence[str]) -> F.Column:
 
 def well_formed(line: F.Column, n_fields: int) -> F.Column:
     """True when the line is exactly ``n_fields`` CSV fields with balanced quotes."""
-    pattern = "^" + _FIELD + ("," + _FIELD) * (n_fields - 1) + "$"
+    pattern = "^" + _FIELD + ("," + _FIELD) * (n_fields - 1) + r"\z"
     return line.rlike(pattern)
 
 
