@@ -122,20 +122,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     classes = read.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("doc"), F.max("k").alias("k"))
 
     same = Window.partitionBy("w")
-    lists = described.where("id IS NOT NULL").select(F.explode("p.prefix").alias("w"), F.col("id").alias("doc"))
-    lists = lists.withColumns({"hub": F.min("doc").over(same), "last": F.max("doc").over(same)}).where("hub < last").select("w", "doc")
+    lists = described.where("id IS NOT NULL").select(F.posexplode("p.prefix").alias("i", "w"), F.col("id").alias("doc"))
+    lists = lists.withColumns({"hub": F.min("doc").over(same), "last": F.max("doc").over(same)}).where("hub < last").select("w", "i", "doc")
     lists = stored(lists.join(classes.select("doc", "n", "k"), "doc"), "similar_groups")
     lists = lists.withColumns({"hub": F.min("doc").over(same), "last": F.max("doc").over(same), "least": F.min("k").over(same)}).where("hub < last")
     # No pair can share more than all that a document shares with any other.
     shares = lists.groupBy("doc").agg(F.count("*").alias("c"), F.least(F.min("k"), F.min("least")).alias("k")).where("c >= k")
-    lists = stored(lists.join(shares.select("doc"), "doc").select("w", "doc", "n", "k", "hub"), "similar_groups")
+    lists = stored(lists.join(shares.select("doc"), "doc").select("w", "i", "doc", "n", "k", "hub"), "similar_groups")
     texts = stored(rows.join(lists.select(F.col("doc").alias("id")).distinct(), "id", "left_semi"), "similar_groups")
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, more: tuple = (), possible: str = "true") -> DataFrame:
         """Of rows (x, y) for each shingle that candidates share, the similar pairs."""
         pairs = pairs.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
-        both = pairs.groupBy("x", "y").agg(F.count("*").alias("c"), F.min(F.least("kx", "ky")).alias("k")).where("c >= k")
-        both = both.select("x", "y").join(texts.select(F.col("id").alias("x"), F.col("t").alias("tx")), "x")
+        both = pairs.groupBy("x", "y").agg(F.count("*").alias("c"), F.min(F.least("kx", "ky")).alias("k"), *more).where("c >= k")
+        both = both.where(possible).select("x", "y").join(texts.select(F.col("id").alias("x"), F.col("t").alias("tx")), "x")
         both = both.join(texts.select(F.col("id").alias("y"), F.col("t").alias("ty")), "y")
         return both.where(arrow_udf(enough, "boolean")("tx", "ty")).select("x", "y")
 
@@ -149,9 +149,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     grouped = stored(grouped.join(mixed, "w"), "similar_groups")
     per_group = grouped.select("w", "g").distinct()
     across = per_group.withColumnRenamed("g", "gx").join(per_group.withColumnRenamed("g", "gy"), "w").where("gx < gy")
-    side = lambda c: grouped.select("w", F.col("g").alias(f"g{c}"), F.col("doc").alias(c), F.col("n").alias(f"n{c}"), F.col("k").alias(f"k{c}"))
+    side = lambda c: grouped.select("w", F.col("g").alias(f"g{c}"), F.col("doc").alias(c), F.col("n").alias(f"n{c}"), F.col("k").alias(f"k{c}"), F.col("i").alias(f"i{c}"))
     pairs = across.join(side("x"), ["w", "gx"]).join(side("y"), ["w", "gy"])
-    links = links.unionByName(compared(pairs))
+    # All that two sets share up to their last match is counted; behind it, they can share
+    # no more than the shorter rest.
+    behind = F.least(F.col("nx") - F.col("ix"), F.col("ny") - F.col("iy")) - 1
+    rest = (F.min(behind).alias("rest"), F.min(F.col("nx") + F.col("ny")).alias("both"))
+    links = links.unionByName(compared(pairs, rest, f"(c + rest) * {100 + percent} >= both * {percent}"))
 
     final = classes.join(connected_components(links, "x", "y").withColumnRenamed("node", "doc"), "doc", "left")
     final = final.select("n", "a", "b", F.coalesce("component", "doc").alias("c"))
