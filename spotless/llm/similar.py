@@ -10,6 +10,9 @@ Documents with equal sets are one class from the start. Candidates are first
 compared with the first document of each shared shingle's list only. Members of one
 group need no further comparison with each other, so a group of near copies costs
 about one comparison a member; only pairs across groups are compared after that.
+Each set also has a bit string: which of its buckets hold an odd number of shingles.
+Two sets differ in at least as many shingles as their strings do in bits, so pairs that
+differ in too many bits are left out of that join without losing a link.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ BITS = 21
 MOST_MATCHES = 8
 #: Comparing two sets costs about as much as joining this many list entries.
 COMPARISON = 20.0
+#: 64-bit words of a set's string of odd buckets.
+ODD_WORDS = 16
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,8 +56,20 @@ def _ordered(hashes: np.ndarray, before: np.ndarray, load: np.ndarray) -> tuple[
     return hashes[new], np.searchsorted(row[new], np.arange(len(before))), own[new]
 
 
+def _odd_buckets(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each row ``ODD_WORDS`` words with a bit for each bucket of an odd number of hashes."""
+    bits, out = 64 * ODD_WORDS, []
+    bucket = (W.mix(hashes) % np.uint64(bits)).astype(np.int64)
+    for at in range(0, len(before) - 1, 1000):
+        ends = before[at : at + 1001]
+        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        count = np.bincount(row * bits + bucket[ends[0] : ends[-1]], minlength=(len(ends) - 1) * bits)
+        out.append(np.packbits((count & 1).astype(np.uint8)).view(np.int64))
+    return np.concatenate([np.zeros(0, np.int64), *out])
+
+
 def _prefixes(texts: pa.Array, n: int, percent: int, load: np.ndarray) -> pa.Array:
-    size, first, second, matches, prefix = [], [], [], [], []
+    size, first, second, matches, prefix, odd = [], [], [], [], [], []
     for hashes, before in _sets(texts, n):
         hashes, before, own = _ordered(hashes, before, load)
         count = np.diff(before)
@@ -70,13 +87,15 @@ def _prefixes(texts: pa.Array, n: int, percent: int, load: np.ndarray) -> pa.Arr
         for out, seed in ((first, 1), (second, 2)):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(hashes + np.uint64(seed)), dtype=np.uint64)])
             out.append((total[before[1:]] - total[before[:-1]]).view(np.int64))
+        odd.append(_odd_buckets(hashes, before))
         size.append(count)
         matches.append(k)
     flat = lambda x: np.concatenate([np.zeros(0, np.int64), *x])
     lengths = flat([p[1] for p in prefix])
     columns = [pa.array(flat(x), pa.int64()) for x in (size, first, second, matches)]
     columns.append(W.lists(flat([p[0] for p in prefix]), np.concatenate([[0], np.cumsum(lengths)]), pa.int64()))
-    return pa.StructArray.from_arrays(columns, ["n", "a", "b", "k", "prefix"])
+    columns.append(W.lists(flat(odd), np.arange(len(lengths) + 1) * ODD_WORDS, pa.int64()))
+    return pa.StructArray.from_arrays(columns, ["n", "a", "b", "k", "prefix", "odd"])
 
 
 def _similar(left: pa.Array, right: pa.Array, n: int, percent: int) -> pa.Array:
@@ -116,9 +135,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     def enough(left: pa.Array, right: pa.Array) -> pa.Array:
         return _similar(left, right, n, percent)
 
-    kind = "struct<n:bigint,a:bigint,b:bigint,k:bigint,prefix:array<bigint>>"
+    kind = "struct<n:bigint,a:bigint,b:bigint,k:bigint,prefix:array<bigint>,odd:array<bigint>>"
     described = rows.select("id", arrow_udf(prefixes, kind)("t").alias("p"))
-    read = stored(described.select("id", "p.n", "p.a", "p.b", "p.k"), "similar_groups")
+    read = stored(described.select("id", "p.n", "p.a", "p.b", "p.k", "p.odd"), "similar_groups")
     classes = read.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("doc"), F.max("k").alias("k"))
 
     same = Window.partitionBy("w")
@@ -147,8 +166,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     grouped = lists.drop("hub").join(groups, "doc", "left").withColumn("g", F.coalesce("component", "doc")).drop("component")
     mixed = grouped.groupBy("w").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("w")
     grouped = stored(grouped.join(mixed, "w"), "similar_groups")
-    per_group = grouped.select("w", "g").distinct()
-    across = per_group.withColumnRenamed("g", "gx").join(per_group.withColumnRenamed("g", "gy"), "w").where("gx < gy")
+    # A group with one document in a list can be told from another by their odd buckets.
+    odd = read.join(grouped.select(F.col("doc").alias("id")).distinct(), "id", "left_semi")
+    odd = odd.groupBy(F.col("id").alias("doc")).agg(F.when(F.count("*") == 1, F.first("odd")).alias("odd"))
+    per_group = grouped.groupBy("w", "g").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.max("n").alias("n")).join(odd, "doc")
+    per_group = stored(per_group.select("w", "g", "n", F.when(F.col("doc") == F.col("last"), F.col("odd")).alias("odd")), "similar_groups")
+    one = lambda c: per_group.select("w", *[F.col(x).alias(f"{x}{c}") for x in ("g", "n", "odd")])
+    apart = sum(F.bit_count(F.get("oddx", F.lit(i)).bitwiseXOR(F.get("oddy", F.lit(i)))) for i in range(ODD_WORDS))
+    near = F.coalesce((100 + percent) * apart <= (100 - percent) * (F.col("nx") + F.col("ny")), F.lit(True))
+    across = one("x").join(one("y"), "w").where((F.col("gx") < F.col("gy")) & near).select("w", "gx", "gy")
     side = lambda c: grouped.select("w", F.col("g").alias(f"g{c}"), F.col("doc").alias(c), F.col("n").alias(f"n{c}"), F.col("k").alias(f"k{c}"), F.col("i").alias(f"i{c}"))
     pairs = across.join(side("x"), ["w", "gx"]).join(side("y"), ["w", "gy"])
     # All that two sets share up to their last match is counted; behind it, they can share

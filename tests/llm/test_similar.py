@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from spotless.llm.similar import one_of_each_group, similar_groups
+from spotless.llm.similar import _odd_buckets, one_of_each_group, similar_groups
 
 
 def _expected(docs, n, percent):
@@ -50,3 +51,15 @@ def test_repeated_and_missing_keys(spark):
     kept = one_of_each_group(docs, "k", "body")
     assert kept.columns == ["k", "body"] and sorted({str(r["k"]) for r in kept.collect()}) == ["1", "None"]
     assert similar_groups(docs.limit(0), "k", "body").count() == 0
+
+
+def test_sets_differ_at_least_in_the_odd_buckets_that_differ():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 2**63, 300).astype(np.uint64)
+    left = np.concatenate([shared, rng.integers(0, 2**63, 20).astype(np.uint64)])
+    right = np.concatenate([shared[:280], rng.integers(0, 2**63, 5).astype(np.uint64)])
+    before = np.array([0, len(left), len(left), len(left) + len(right)])
+    a, none, b = _odd_buckets(np.concatenate([left, right]), before).reshape(3, -1)
+    differ = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+    assert not none.any()
+    assert 30 <= differ <= 45 and differ % 2 == 45 % 2
