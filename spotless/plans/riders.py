@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from spotless.functions.dates import parse_mixed_date
 from spotless.functions.values import trim_ws
 from spotless.operators import dedupe as DD
+from spotless.operators.engine import apply_rules, export_run
+from spotless.operators.rules import Rule
+from spotless.plans.review import keyed
+from spotless.session import run_dir
 from spotless.sources.tables import read_table
 
 # Country spellings that stand for the ISO code US.
 COUNTRY_VARIANTS = {"USA": "US", "U.S.": "US"}
 LATEST_BIRTH_DATE = "2024-12-31"
 
+RIDER_RULES = [
+    Rule("parse_birth_date", "not_null", ("birth_date_raw",), {}, "standardize_dates", {"out": "birth_date"}, 1, "riders"),
+    Rule("lower_email", "not_null", ("email",), {}, "standardize_text", {"case": "lower"}, 2, "riders"),
+    Rule("iso_country", "not_null", ("country_code",), {}, "standardize_text", {"case": "upper", "mapping": COUNTRY_VARIANTS}, 3, "riders"),
+    Rule("lower_account_type", "not_null", ("account_type",), {}, "standardize_text", {"case": "lower"}, 4, "riders"),
+]
+
 
 def _riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "riders")
@@ -45,6 +56,16 @@ def standardize_rider_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the rider rules, export the cleaned table with its change log, undo rows
+    and rule log, and return the cleaned riders as read back, repeated rows included."""
+    r = _riders(spark, data_dir)
+    base = run_dir(spark, "clean_riders")
+    rows, key = keyed(spark, r, "riders", base)
+    paths = export_run(apply_rules(rows, RIDER_RULES, key), f"{base}/riders")
+    return spark.read.parquet(paths["cleaned"]).drop(key)
+
+
 def rider_pairs(riders: DataFrame) -> DataFrame:
     return DD.near_duplicates(riders, "rider_id", "full_name", ["home_zone_id"], 1)
 
