@@ -7,7 +7,8 @@ earlier run's repeats all of its strings. Where runs of a group differ, a suffix
 brings the equal strings together; the earliest of each stays. Its symbols are eight
 bytes each, counted from the group's substring, as equal strings have that at the same
 place; the few bytes before the first and behind the last whole symbol are compared
-besides.
+besides. A group too large for one array, as around a short line that many documents
+have, is dealt out again by the hash of each whole string.
 """
 
 from __future__ import annotations
@@ -77,6 +78,23 @@ def _cut(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
+def _strings(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
+    """Group, hash and start of each string in some runs of each text."""
+    many = runs.value_lengths().to_numpy(zero_copy_only=False)
+    group, at, n = (runs.flatten().field(f).to_numpy() for f in ("g", "at", "n"))
+    run = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(run)) - (np.cumsum(n) - n)[run] + at[run]
+    row = np.repeat(np.arange(len(many)), many)[run]
+    before = np.searchsorted(row, np.arange(len(many) + 1))
+    hashes = [np.zeros(0, np.uint64)]
+    for first, data, offsets in W.blocks(texts):
+        mine = slice(before[first], before[first + len(offsets) - 1])
+        begin = start[mine] + offsets[row[mine] - first]
+        hashes.append(W.span_hashes(data, begin, begin + length))
+    columns = [pa.array(group[run]), pa.array(np.concatenate(hashes).view(np.int64)), pa.array(start, pa.int32())]
+    return pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.StructArray.from_arrays(columns, ["g", "h", "at"]))
+
+
 def _repeated(groups: np.ndarray, pieces: list[bytes], length: int) -> np.ndarray:
     """For runs in order of document and start: which strings occurred before, as a mask
     over the bytes of all runs."""
@@ -182,15 +200,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     group, equal = Window.partitionBy("g"), Window.partitionBy("g", "h").orderBy("id", "at")
     runs = runs.select("id", "r.*").withColumns({"c": F.count("*").over(group), "l": F.min("h").over(group), "u": F.max("h").over(group)})
     runs = runs.where(f"c > 1 OR n > {length - SHORT + 1}").withColumn("i", F.row_number().over(equal))
-    runs = stored(runs.select("id", "g", "at", "n", "i", (F.col("l") < F.col("u")).alias("differ")), "without_repeats")
+    runs = runs.withColumn("size", F.sum(F.when(F.col("i") == 1, F.col("n") + length - 1)).over(group))
+    runs = stored(runs.select("id", "g", "at", "n", "i", "size", (F.col("l") < F.col("u")).alias("differ")), "without_repeats")
     whole = runs.where("i > 1").select("id", F.col("at").alias("start"), (F.col("at") + F.col("n")).alias("end"))
     unsure = runs.where(f"i = 1 AND (differ OR n > {length - SHORT + 1})")
-    unsure = unsure.groupBy("id").agg(F.collect_list(F.struct("at", "n", "g")).alias("own"))
-    pieces = rows.join(unsure, "id").select("id", "own", arrow_udf(lambda t, r: _cut(t, r, length), "array<binary>")("t", "own").alias("p"))
+    own = lambda some: rows.join(unsure.where(some).groupBy("id").agg(F.collect_list(F.struct("at", "n", "g")).alias("own")), "id")
+    pieces = own(f"size <= {SORTED_AT_ONCE}").select("id", "own", arrow_udf(lambda t, r: _cut(t, r, length), "array<binary>")("t", "own").alias("p"))
     pieces = pieces.select("id", F.explode(F.arrays_zip("own", "p")).alias("x")).select(F.col("x.own.g").alias("g"), "id", F.col("x.own.at").alias("at"), F.col("x.p").alias("p"))
     kind = f"id {dict(docs.dtypes)[key]}, start int, end int"
     found = pieces.repartition("g").sortWithinPartitions("g", "id", "at").mapInArrow(lambda b: _found(b, length), kind)
-    spans = whole.unionByName(found).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    strings = arrow_udf(lambda t, r: _strings(t, r, length), "array<struct<g:bigint,h:bigint,at:int>>")
+    single = own(f"size > {SORTED_AT_ONCE}").select("id", F.explode(strings("t", "own")).alias("s")).select("id", "s.*")
+    single = single.withColumn("i", F.row_number().over(equal)).where("i > 1").select("id", F.col("at").alias("start"), (F.col("at") + 1).alias("end"))
+    spans = whole.unionByName(found).unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     out = docs.join(spans.withColumnRenamed("id", "_id"), F.col(key) == F.col("_id"), "left")
     kind = "struct<n_bytes:bigint,cuts:array<struct<start:bigint,end:bigint>>,left:binary>"
     return out.withColumn(into, arrow_udf(lambda t, s: _removed(t, s, length), kind)(F.col(text), "_spans")).drop("_id", "_spans")

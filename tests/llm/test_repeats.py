@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
+from spotless.llm import repeats
 from spotless.llm.repeats import without_repeats
 
 
@@ -47,3 +49,27 @@ def test_equals_brute_force(spark, length):
     got = {r["doc_id"]: (r["rest"]["n_bytes"], [list(c) for c in r["rest"]["cuts"]], bytes(r["rest"]["left"])) for r in out.collect()}
     assert got == _expected(docs, length)
     assert without_repeats(df.limit(0)).count() == 0
+
+
+def test_common_line_in_many_documents(spark, monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    line, docs = " all rights reserved by the authors of this page, who ask to be told of any copy ", []
+    for i in range(8000):
+        behind = docs[-1][1][-90:] if i % 10 == 9 else text(90)
+        docs.append((i, text(90) + line + behind))
+    found, most = repeats._found, repeats.SORTED_AT_ONCE
+
+    def bounded(batches, length):
+        batches, sizes = list(batches), Counter()
+        for b in batches:
+            for g, piece in zip(b.column("g").to_pylist(), b.column("p").to_pylist()):
+                sizes[g] += len(piece)
+        assert max(sizes.values(), default=0) <= most
+        return found(iter(batches), length)
+
+    monkeypatch.setattr(repeats, "_found", bounded)
+    out = without_repeats(spark.createDataFrame(docs, "doc_id int, text string"))
+    got = {r["doc_id"]: (r["rest"]["n_bytes"], [list(c) for c in r["rest"]["cuts"]], bytes(r["rest"]["left"])) for r in out.collect()}
+    assert got == _expected(docs, 100)
+    assert sum(len(cuts) for _, cuts, _ in got.values()) == 800
