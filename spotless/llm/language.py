@@ -45,9 +45,10 @@ def learn_languages(
     text then costs little.
 
     The sample is bounded: from at most ``documents`` texts per language, chosen by
-    hash, their first ``excerpt`` characters, ``dictionary_bytes`` in all. So the
+    hash, ``excerpt`` characters each, ``dictionary_bytes`` in all. The hash also decides
+    where an excerpt begins, so a header that many texts share doesn't fill the sample. The
     driver and every task hold at most languages x ``dictionary_bytes``. Texts without
-    a letter are left out and copies count once. Raises ValueError if no text is left.
+    a letter are left out and equal excerpts count once. Raises ValueError if no text is left.
     """
     known = labelled.select(F.col(lang).alias("l"), F.col(text).alias("t")).where(F.col("l").isNotNull() & F.col("t").rlike(r"\p{L}"))
     counts = {r["l"]: r["count"] for r in known.groupBy("l").count().collect()}
@@ -56,7 +57,9 @@ def learn_languages(
     names = sorted(counts, key=lambda x: (-counts[x], x))
     share = F.element_at(F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, 8 * documents / counts[n]))]), F.col("l"))
     draw = F.pmod(F.xxhash64("t"), F.lit(1_000_000))
-    few = known.where(draw < share * 1_000_000).select("l", F.substring("t", 1, excerpt).alias("t"), draw.alias("d")).distinct()
+    place = F.pmod(F.xxhash64("t", F.lit("place")), F.greatest(F.length("t") - excerpt, F.lit(0)) + 1) + 1
+    few = known.where(draw < share * 1_000_000).select("l", F.substr("t", place.cast("int"), F.lit(excerpt)).alias("t"), draw.alias("d"))
+    few = few.where(F.col("t").rlike(r"\p{L}")).groupBy("l", "t").agg(F.min("d").alias("d"))
     few = few.withColumn("k", F.row_number().over(Window.partitionBy("l").orderBy("d", "t"))).where(F.col("k") <= documents)
     texts: dict[str, list[str]] = {n: [] for n in names}
     for r in few.orderBy("l", "k").collect():

@@ -29,3 +29,10 @@ def test_odd_texts_and_rejection(spark):
     assert in_known_language(docs.limit(0), learned).count() == 0
     with pytest.raises(ValueError):
         learn_languages(docs.selectExpr("text", "cast(null as string) lang"))
+
+
+def test_shared_header_does_not_fill_the_sample(spark):
+    header = "licensed to whom it may concern under the terms of this licence "
+    rows = [("de", header + " ".join(f"wort{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j)}" for j in range(26)) * 4) for i in range(300)]
+    known = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert known.samples[0].count(b"licensed") < 30 < known.samples[0].count(b"wort")
