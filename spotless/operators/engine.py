@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -191,7 +192,39 @@ def _touched(rule: Rule) -> list[str]:
     return [rule.columns[0]]
 
 
-def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame] | None, seq: int) -> DataFrame:
+@dataclass
+class FrozenFill:
+    """Fill values fitted before: one row per group in ``values`` (the group's columns
+    and ``fill``), and the value for groups that have none."""
+
+    values: DataFrame
+    otherwise: Any = None
+
+
+def fill_target(rule: Rule) -> tuple[list[str], str]:
+    """The grouping columns and the filled column of a fill from group statistics."""
+    if rule.check == "dependency":  # the second column follows from the first
+        return [rule.columns[0]], rule.columns[1]
+    return list(rule.fix_params.get("by", [])), rule.columns[0]
+
+
+def _with_fill(d: DataFrame, rule: Rule, frozen: FrozenFill | None) -> DataFrame:
+    """Append ``_spl_fill``, the frozen value of the row's group or else its statistic."""
+    by, col = fill_target(rule)
+    if frozen is not None:
+        d = _join_on(d, frozen.values.withColumnRenamed("fill", "_spl_fill"), by)
+        return d.withColumn("_spl_fill", F.coalesce("_spl_fill", F.lit(frozen.otherwise)))
+    live, strategy = d.where(qcol(DROPPED).isNull()), rule.fix.split("_", 1)[1]
+    d = _join_on(d, group_stat(live, col, strategy, by), by)
+    if rule.fix_params.get("otherwise") == "all":
+        d = _join_on(d, group_stat(live, col, strategy).withColumnRenamed("_spl_fill", "_spl_all"), [])
+        d = d.withColumn("_spl_fill", F.coalesce("_spl_fill", "_spl_all")).drop("_spl_all")
+    return d
+
+
+def _apply_step(
+    d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame] | None, seq: int, frozen: FrozenFill | None = None
+) -> DataFrame:
     alive = qcol(DROPPED).isNull()
     fix = rule.fix
     fp = rule.fix_params or {}
@@ -236,12 +269,9 @@ def _apply_step(d: DataFrame, rule: Rule, key: str, lookups: dict[str, DataFrame
         gap = alive & missing(qcol(c0), dt)
         d = d.withColumn(c0, F.when(gap, F.lit(fp.get("value")).cast(dt)).otherwise(qcol(c0)))
     elif fix in ("fill_mean", "fill_median", "fill_mode"):
-        by = fp.get("by", [])
-        if rule.check == "dependency":  # the second column follows from the first
-            by, c0 = cols[:1], cols[1]
-            dt = d.schema[c0].dataType
-        stats = group_stat(d.where(alive), c0, fix.split("_", 1)[1], by)
-        d = _join_on(d, stats, by)
+        c0 = fill_target(rule)[1]
+        dt = d.schema[c0].dataType
+        d = _with_fill(d, rule, frozen)
         gap = alive & missing(qcol(c0), dt)
         d = d.withColumn(c0, F.when(gap, F.col("_spl_fill").cast(dt)).otherwise(qcol(c0))).drop("_spl_fill")
     elif fix == "swap":
@@ -260,9 +290,13 @@ def apply_rules(
     rules: Sequence[Rule],
     key: str,
     lookups: dict[str, DataFrame] | None = None,
+    fills: dict[str, FrozenFill] | None = None,
 ) -> CleaningRun:
     """Apply ``rules`` in step order to the whole table.
 
+    Fills from group statistics take them from this table, or, for the rules named in
+    ``fills``, from values fitted before (see ``operators.fitted``).
+
     ``key`` must be a unique row key that no rule changes. Rules with no fix only
     report. Rules sharing a step number run in name order. Returns a ``CleaningRun`` whose members are lazy DataFrames.
     """
@@ -275,7 +309,7 @@ def apply_rules(
         pre = {c: f"_spl_pre{i}_{c}" for c in touched}
         if pre:
             d = d.withColumns({name: qcol(c) for c, name in pre.items()})
-        d = _apply_step(d, rule, key, lookups, i + 1)
+        d = _apply_step(d, rule, key, lookups, i + 1, (fills or {}).get(rule.name))
         new_cols = [c for c in d.columns if c not in columns and not c.startswith("_spl_")]
         columns.extend(new_cols)
         steps.append(_Step(i, rule, touched, pre))
