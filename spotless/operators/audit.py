@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotless.functions.values import missing, qcol, sql_string
@@ -72,3 +73,30 @@ def violations_removed(before: DataFrame, after: DataFrame, checks: Sequence[Rul
     return j.select(
         "check_name", "violations_before", "violations_after", pct.alias("pct_removed"), "rows_before", "rows_after"
     )
+
+
+def removal_report(tables: dict[str, tuple[DataFrame, DataFrame, Sequence[Rule]]]) -> DataFrame:
+    """How many anomalies cleaning removed from each table, and from ``all`` together.
+
+    ``tables`` maps a name to the table before and after cleaning and the checks that
+    count as anomalies. Columns: table_name, rows_before, rows_dropped,
+    violations_before, violations_after and pct_removed, NULL where there were none. A row
+    that fails several checks counts once for each. Each table is read once.
+    """
+    parts = []
+    for name, (before, after, checks) in tables.items():
+        for df, is_before in ((before, True), (after, False)):
+            d = df
+            for i, r in enumerate(checks):
+                d = flag(d, r, out=f"_v{i}")
+            found = reduce(Column.__add__, [F.count_if(F.col(f"_v{i}")) for i in range(len(checks))])
+            counted = d.agg(F.count(F.lit(1)).alias("rows"), found.alias("violations"))
+            parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(is_before).alias("before"), "rows", "violations"))
+    counts = reduce(DataFrame.unionByName, parts)
+    counts = counts.withColumn("table_name", F.explode(F.array("table_name", F.lit("all"))))
+    of = lambda column, before: F.sum(F.when(F.col("before") == before, F.col(column)))
+    before, after = F.col("violations_before"), F.col("violations_after")
+    return counts.groupBy("table_name").agg(
+        of("rows", True).alias("rows_before"), (of("rows", True) - of("rows", False)).alias("rows_dropped"),
+        of("violations", True).alias("violations_before"), of("violations", False).alias("violations_after"),
+    ).withColumn("pct_removed", F.when(before > 0, F.lit(100.0) * (before - after) / before))

@@ -4,6 +4,7 @@ apply reviewer decisions, save and replay the accepted rules."""
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from spotless.operators import review as R
 from spotless.operators.checks import flag
 from spotless.operators.engine import apply_rules as run_rules
 from spotless.operators.engine import export_run
+from spotless.operators.fitted import fit_and_save, replay_rules
 from spotless.operators.rules import CROSS_ROW_CHECKS, Rule, rules_from_table
+from spotless.plans.deliveries import split_deliveries
 from spotless.plans.sampling import zone_sample
 from spotless.session import run_dir
 from spotless.sources.rule_files import load_rules, save_rules
@@ -130,11 +133,25 @@ def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_saved_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the accepted rules, load the saved file and apply it to the tables it
-    names; returns the rule log of the replay."""
-    path = f"{run_dir(spark, 'replay_saved_rules')}/rules"
-    save_rules(accepted_rules(spark, data_dir), path)
-    return apply_rule_table(spark, _tables(spark, data_dir), load_rules(spark, path), "replay_saved_rules")
+    """Save the accepted rules of each table with the fill values they learn from its first
+    delivery, then clean the later ones from the saved file; returns the replay's rule log.
+
+    Trips arrive month by month. Riders and payments are single exports, which the saved
+    file cleans as a whole."""
+    base = run_dir(spark, "replay_saved_rules")
+    save_rules(accepted_rules(spark, data_dir), f"{base}/accepted")
+    accepted = load_rules(spark, f"{base}/accepted")
+    logs = []
+    for t, table in _tables(spark, data_dir).items():
+        rules = _rules_for(accepted, t)
+        if not rules:
+            continue
+        df, key = keyed(spark, table, t, base)
+        first, later = split_deliveries(df) if t == "trips" else (df, df)
+        fit_and_save(first, rules, key, f"{base}/{t}_rules")
+        paths = export_run(replay_rules(spark, f"{base}/{t}_rules", later, key), f"{base}/{t}")
+        logs.append(spark.read.parquet(paths["rule_log"]).select(F.lit(t).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, logs)
 
 
 # Candidate fare fixes tried on the sample before the whole table: name -> fix.

@@ -10,6 +10,7 @@ from spotless.functions.values import trim_ws
 from spotless.operators import dedupe as DD
 from spotless.operators.engine import apply_rules, export_run
 from spotless.operators.rules import Rule
+from spotless.plans.checking import EMAIL_FORMAT
 from spotless.plans.review import keyed
 from spotless.session import run_dir
 from spotless.sources.tables import read_table
@@ -66,6 +67,14 @@ def clean_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["cleaned"]).drop(key)
 
 
+# What counts as an anomaly in riders, before and after cleaning.
+RIDER_CHECKS = [
+    Rule("email_format", "format", ("email",), {"regex": EMAIL_FORMAT}),
+    Rule("country_format", "format", ("country_code",), {"regex": "[A-Z]{2}"}),
+    Rule("account_type_known", "allowed", ("account_type",), {"values": ["personal", "corporate", "student"]}),
+]
+
+
 def rider_pairs(riders: DataFrame) -> DataFrame:
     return DD.near_duplicates(riders, "rider_id", "full_name", ["home_zone_id"], 1)
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BYTE_ORDER_MARK = "\uFEFF"
+
 # One CSV field: a quoted field (commas allowed, "" for a quote) or plain text
 # without commas or quotes. Possessive, so that long fields need no backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'

@@ -9,18 +9,31 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from spotless.operators.engine import apply_rules as run_rules
+from spotless.operators.fitted import fit_and_save, replay_rules
 from spotless.plans import discovery, profiling, review
+from spotless.plans.deliveries import split_deliveries
 
 
-def test_replayed_rule_file_gives_the_same_log_as_direct_apply(spark, sf_dir):
+def test_replayed_rule_file_gives_the_same_log_as_direct_apply(spark, sf_dir, tmp_path):
+    """On the table it was fitted on, a saved file does what its rules do directly."""
     direct = review.apply_rules(spark, sf_dir)
-    replay = review.replay_saved_rules(spark, sf_dir)
-    assert direct.exceptAll(replay).count() == 0 and replay.exceptAll(direct).count() == 0
     tables = {r[0] for r in direct.select("table_name").distinct().collect()}
     assert tables == {"trips", "riders", "payments"}
     trips = spark.read.parquet(f"{sf_dir}/trips.parquet")
     dropped = direct.where("table_name = 'trips'").agg(F.sum("rows_dropped")).first()[0]
     assert dropped >= trips.where("start_time IS NULL").count()
+    direct = {tuple(r) for r in direct.collect()}
+    rules = review._rules_for(review.accepted_rules(spark, sf_dir), "trips")
+    fit_and_save(trips, rules, "record_id", f"{tmp_path}/rules")
+    again = {("trips", *r) for r in replay_rules(spark, f"{tmp_path}/rules", trips, "record_id").rule_log().collect()}
+    assert again == {r for r in direct if r[0] == "trips"}
+    replay = {tuple(r) for r in review.replay_saved_rules(spark, sf_dir).collect()}
+    assert {r for r in replay if r[0] != "trips"} == {r for r in direct if r[0] != "trips"}
+    later = run_rules(split_deliveries(trips)[1], [r for r in rules if r.row_local], "record_id").rule_log()
+    assert len(again) == len([r for r in replay if r[0] == "trips"])
+    before_fits = min((r.step for r in rules if not r.row_local), default=10**9)
+    assert {("trips", *r) for r in later.collect() if r[0] < before_fits} <= replay
 
 
 def test_discovery_scores_and_trials_every_candidate(spark, sf_dir):
