@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from spotless.functions.values import same_value
 from spotless.operators import discover as D
-from spotless.operators import fixes
+from spotless.operators import fixes, refine
 from spotless.operators import review as R
 from spotless.operators.checks import flag
 from spotless.operators.engine import apply_rules as run_rules
@@ -192,37 +192,35 @@ REFINED_RULES = [
 ]
 
 
+# Trips columns whose value ranges are learned as files arrive.
+RANGE_COLUMNS = ["fare", "distance_km", "tip_amount", "pickup_lat", "pickup_lon"]
+
+
+def _landed(trips: DataFrame) -> list[DataFrame]:
+    """The trips as two calls see them: the files there halfway through, then all files."""
+    epoch = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    middle = trips.agg(((F.min(epoch) + F.max(epoch)) / 2).alias("t")).first()["t"]
+    half = trips.where(epoch <= F.lit(middle)).agg(F.max("source_file")).first()[0]
+    return [trips.where(F.col("source_file") <= F.lit(half)), trips]
+
+
 def refine_rules(spark: SparkSession, data_dir: str, min_support: float = 0.95) -> DataFrame:
     """Per landing file (in name order), cumulative support of each rule over that
     file and all earlier ones; a rule is retired from the first file after which its
-    support falls below ``min_support``. Each file is counted once into a stored
-    per-file state; the cumulative view reads only the states."""
-    t = read_table(spark, data_dir, "trips")
-    d = t
-    for i, r in enumerate(REFINED_RULES):
-        d = flag(d, r, out=f"_v{i}")
-    aggs = []
-    for i in range(len(REFINED_RULES)):
-        aggs += [F.count(F.col(f"_v{i}")).alias(f"a{i}"), F.count_if(~F.col(f"_v{i}")).alias(f"p{i}")]
-    per_file = d.groupBy("source_file").agg(*aggs)
-    body = ", ".join(f"'{r.name}', a{i}, p{i}" for i, r in enumerate(REFINED_RULES))
-    states = per_file.selectExpr("source_file", f"stack({len(REFINED_RULES)}, {body}) as (rule, n_app, n_pass)")
-    path = f"{run_dir(spark, 'refine_rules')}/states"
-    states.write.parquet(path)
-    st = spark.read.parquet(path)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("rule").orderBy("source_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = st.select(
-        "source_file", "rule", F.sum("n_app").over(w).alias("n_applicable"), F.sum("n_pass").over(w).alias("n_passing")
-    )
-    cum = cum.withColumn("support", F.try_divide(F.col("n_passing").cast("double"), F.col("n_applicable")))
-    low = F.coalesce(F.col("support") < min_support, F.lit(False)).cast("int")
-    cum = cum.withColumn("_low", F.max(low).over(w))
-    return cum.select(
-        "source_file", "rule", "n_applicable", "n_passing", "support",
-        F.when(F.col("_low") == 1, "retired").otherwise("active").alias("status"),
-    )
+    support falls below ``min_support``. The second call reads the files that are new."""
+    state = f"{run_dir(spark, 'refine_rules')}/state"
+    for trips in _landed(read_table(spark, data_dir, "trips")):
+        found = refine.refine_rules(trips, state, REFINED_RULES, min_support=min_support)
+    return found.withColumnRenamed("file", "source_file")
+
+
+def refine_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file (in name order), the bounds that 98 % of the values so far keep,
+    and the file's own values outside the bounds before it, learned in two calls."""
+    state = f"{run_dir(spark, 'refine_ranges')}/state"
+    for trips in _landed(read_table(spark, data_dir, "trips")):
+        found = refine.refine_ranges(trips, state, RANGE_COLUMNS)
+    return found.withColumnRenamed("file", "source_file").drop("sketch")
 
 
 def heuristic_proposals(trips: DataFrame) -> DataFrame:
