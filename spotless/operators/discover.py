@@ -7,6 +7,7 @@ rules in as few scans as possible and keeps those at or above ``min_support``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,18 @@ def value_parts(df: DataFrame, c: str) -> list[Column]:
     return [x.isNull(), x]
 
 
-def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) -> DataFrame:
-    """For each column set: n_distinct tuples and n_once (rows whose tuple occurs once).
+def _fingerprints(df: DataFrame) -> DataFrame:
+    """Two 64-bit hashes of every value, ``a<i>`` and ``b<i>`` for column i. Each value is
+    read once, however many column sets it belongs to."""
+    parts = [value_parts(df, c) for c in df.columns]
+    return df.select(
+        *[F.xxhash64(*p).alias(f"a{i}") for i, p in enumerate(parts)],
+        *[F.xxhash64(F.lit("spotless"), *p).alias(f"b{i}") for i, p in enumerate(parts)],
+    )
+
+
+def _set_stats(prints: DataFrame, sets: Sequence[Sequence[int]], batch: int = 64) -> DataFrame:
+    """For each set of column numbers: n_distinct tuples and n_once (rows whose tuple occurs once).
 
     Each row contributes one compact record per set, (set, 128-bit tuple hash), and
     one shuffle keyed by it counts them with map-side aggregation. Sets are handled
@@ -98,19 +109,14 @@ def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) ->
     false merge of two different tuples practically impossible (about n^2 / 2^129
     for n rows).
     """
-    parts = {c: value_parts(df, c) for s in sets for c in s}
     out = None
     for start in range(0, len(sets), batch):
         chunk = list(enumerate(sets))[start:start + batch]
         recs = [
-            F.struct(
-                F.lit(i).alias("set_id"),
-                F.xxhash64(*[p for c in s for p in parts[c]]).alias("h1"),
-                F.xxhash64(F.lit("spotless"), *[p for c in s for p in parts[c]]).alias("h2"),
-            )
+            F.struct(F.lit(i).alias("set_id"), F.xxhash64(*[f"a{c}" for c in s]).alias("h1"), F.xxhash64(*[f"b{c}" for c in s]).alias("h2"))
             for i, s in chunk
         ]
-        cells = df.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*")
+        cells = prints.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*")
         counts = cells.groupBy("set_id", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
         stats = counts.groupBy("set_id").agg(
             F.count(F.lit(1)).alias("n_distinct"), F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).alias("n_once")
@@ -119,38 +125,42 @@ def _set_stats(df: DataFrame, sets: Sequence[Sequence[str]], batch: int = 64) ->
     return out
 
 
+# Distinct-count sketches of 2^12 registers have a standard error of 1.3 %; a set is
+# discarded only when its estimate lies over six of them below what it needs.
+SKETCH_BITS, SKETCH_SLACK = 12, 0.08
+
+
+def _likely(prints: DataFrame, sets: Sequence[Sequence[int]], need: float, batch: int = 100) -> list[Sequence[int]]:
+    """The sets that may have ``need`` distinct tuples, by sketches; nothing is shuffled but these."""
+    found = []
+    for start in range(0, len(sets), batch):
+        chunk = sets[start:start + batch]
+        sketch = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*[f"a{c}" for c in s]), SKETCH_BITS)).alias(f"n{i}") for i, s in enumerate(chunk)]
+        row = prints.agg(*sketch).first()
+        found += [s for i, s in enumerate(chunk) if row[f"n{i}"] >= need * (1 - SKETCH_SLACK)]
+    return found
+
+
 def suggest_unique(df: DataFrame, min_support: float = 0.95, max_width: int = 2) -> DataFrame:
     """Minimal column sets of width one or two whose tuples nearly identify rows.
 
-    support = rows whose tuple occurs once / all rows. Singles are measured first;
-    pairs are measured only when neither column qualifies alone (so the pair would
-    be minimal) and the distinct counts allow enough unique rows. No candidate is
-    dropped by a cap. rule_columns, n_distinct, support.
+    support = rows whose tuple occurs once / all rows. A set with fewer distinct tuples
+    than it needs unique rows can't qualify, so sketches of the distinct counts of all
+    sets, kept during a scan, leave few to be counted exactly. Pairs are tried only when
+    neither column qualifies alone. No candidate is dropped by a cap. Columns:
+    rule_columns, n_distinct, support.
     """
-    spark = df.sparkSession
     n_rows = df.count()
-    cols = list(df.columns)
-    singles = _set_stats(df, [[c] for c in cols]).collect()
-    stat = {cols[r["set_id"]]: (r["n_distinct"], r["n_once"]) for r in singles}
     need = min_support * n_rows
-    rows = []
-    qualified = set()
-    for c in cols:
-        nd, once = stat.get(c, (0, 0))
-        if n_rows and once >= need:
-            qualified.add(c)
-            rows.append(([c], nd, once / n_rows))
-    if max_width >= 2:
-        pairs = [
-            sorted([a, b]) for i, a in enumerate(cols) for b in cols[i + 1:]
-            if a not in qualified and b not in qualified and stat.get(a, (0, 0))[0] * stat.get(b, (0, 0))[0] >= need
-        ]
-        if pairs:
-            for r in _set_stats(df, pairs).collect():
-                if n_rows and r["n_once"] >= need:
-                    rows.append((pairs[r["set_id"]], r["n_distinct"], r["n_once"] / n_rows))
-    schema = "rule_columns array<string>, n_distinct bigint, support double"
-    return spark.createDataFrame(rows, schema)
+    prints, numbers = _fingerprints(df), range(len(df.columns))
+    rows, alone = [], set()
+    for width in range(1, max_width + 1) if n_rows else ():
+        sets = [list(s) for s in combinations([i for i in numbers if i not in alone], width)]
+        likely = _likely(prints, sets, need)
+        for r in _set_stats(prints, likely).where(F.col("n_once") >= need).collect() if likely else ():
+            alone |= set(likely[r["set_id"]]) if width == 1 else set()
+            rows.append((sorted(df.columns[i] for i in likely[r["set_id"]]), r["n_distinct"], r["n_once"] / n_rows))
+    return df.sparkSession.createDataFrame(rows, "rule_columns array<string>, n_distinct bigint, support double")
 
 
 def suggest_monotonic(df: DataFrame, order_by: str, by: Sequence[str] = (), min_support: float = 0.95, cols: Sequence[str] | None = None) -> DataFrame:
