@@ -1,12 +1,10 @@
 """Near-duplicate records: candidate pairs, transitive clusters, one survivor each.
 
-Pairs at edit distance at most one are found without comparing all pairs of a
-block: every name emits itself and each one-character deletion as join keys.
-Two names within one edit share a key (a substitution deletes the same position
-from both, an insertion is undone by deleting it from the longer name), so an
-equi-join on (block, key) yields a superset of the true pairs whose size follows
-the real near-duplicates, not the square of the block. Each candidate is then
-confirmed with ``levenshtein``.
+Names a few edits apart are found without comparing all pairs of a block. A name is cut
+into one piece more than the edits allowed, so at least one piece is untouched in any
+name that near, and stands at most a few places from where it was. An equi-join on
+(block, name length, piece) therefore yields all true pairs and few others, which are
+confirmed with ``levenshtein``. Equal names are matched once for all their records.
 
 Clusters are the connected components of the pair graph.
 """
@@ -41,39 +39,72 @@ def normalized_name(c: Column) -> Column:
     return F.lower(collapse_ws(nfc(c)))
 
 
+def _pieces(length: Column, edits: int, i: int) -> tuple[Column, Column]:
+    """Start (from 0) and size of piece ``i`` of a name of ``length`` letters."""
+    size, larger = F.floor(length / (edits + 1)), length % (edits + 1)
+    extra = F.greatest(F.lit(0), i - (edits + 1 - larger))
+    return size * i + extra, size + F.when(larger > edits - i, 1).otherwise(0)
+
+
+def near_names(names: DataFrame, name: str, block_by: Sequence[str], max_distance: int) -> DataFrame:
+    """Pairs of different names of a block at most ``max_distance`` edits apart.
+
+    ``names`` holds each (block, name) once. Columns: the block's, ``name_a``, ``name_b`` and
+    ``distance``; each pair once. An edit inserts, deletes or replaces one character.
+    """
+    text, own = F.col(name), F.length(name)
+
+    def piece(length: Column, i: int, shift: int) -> Column:
+        start, size = _pieces(length, max_distance, i)
+        found = F.struct(length.alias("n"), F.lit(i).alias("i"), text.substr((start + shift + 1).cast("int"), size.cast("int")).alias("t"))
+        return F.when((length >= 0) & (start + shift >= 0) & (start + shift + size <= own), found)
+
+    # The i pieces before an untouched one, and those behind it, hold an edit each: a piece
+    # can't have moved further than their number, seen from either end.
+    sought = [
+        piece(own - less, i, shift)
+        for less in range(max_distance + 1) for i in range(max_distance + 1)
+        for shift in range(max(-i, less - (max_distance - i)), min(i, less + max_distance - i) + 1)
+    ]
+    held = [piece(own, i, 0) for i in range(max_distance + 1)]
+    keys = lambda pieces, out: names.select(*block_by, text.alias(out), F.explode(F.array_distinct(F.array_compact(F.array(*pieces)))).alias("piece"))
+    pairs = keys(held, "short").join(keys(sought, "long"), [*block_by, "piece"])
+    pairs = pairs.where((F.length("short") < F.length("long")) | (F.col("short") < F.col("long"))).select(*block_by, "short", "long").distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("short", "long", max_distance)).where("distance >= 0")
+    return pairs.select(*block_by, F.col("short").alias("name_a"), F.col("long").alias("name_b"), "distance")
+
+
+def _named(df: DataFrame, key: str, name_col: str, block_by: Sequence[str]) -> DataFrame:
+    """Each present (key, block, normalized name) once."""
+    named = df.select(F.col(key).alias("_key"), *block_by, normalized_name(F.col(name_col)).alias("_name"))
+    return named.dropna().distinct()
+
+
 def near_duplicates(df: DataFrame, key: str, name_col: str, block_by: Sequence[str], max_distance: int = 1) -> DataFrame:
     """Pairs of distinct keys a < b in the same block whose normalized names are at
-    most ``max_distance`` (0 or 1) edits apart. key_a, key_b, distance."""
-    if max_distance > 1:
-        raise ValueError("deletion keys find pairs up to one edit apart")
+    most ``max_distance`` edits apart. key_a, key_b, distance."""
     block_by = list(block_by)
-    r = df.select(key, *block_by, normalized_name(F.col(name_col)).alias("_spl_name"))
-    cond = F.col("_spl_name").isNotNull()
-    for b in block_by:
-        cond = cond & F.col(b).isNotNull()
-    r = r.where(cond).distinct()
-    keys = r.select(
-        key, *block_by, "_spl_name",
-        F.explode(
-            F.expr(
-                "array_distinct(concat(array(_spl_name), "
-                "transform(sequence(1, greatest(length(_spl_name), 1)), _spl_i -> "
-                "concat(substring(_spl_name, 1, _spl_i - 1), substring(_spl_name, _spl_i + 1)))))"
-            )
-        ).alias("_spl_k"),
-    )
-    a = keys.select(*[F.col(c).alias(f"a_{c}") for c in [key, *block_by, "_spl_name", "_spl_k"]])
-    b = keys.select(*[F.col(c).alias(f"b_{c}") for c in [key, *block_by, "_spl_name", "_spl_k"]])
-    cond = (F.col("a__spl_k") == F.col("b__spl_k")) & (F.col(f"a_{key}") < F.col(f"b_{key}"))
-    for blk in block_by:
-        cond = cond & (F.col(f"a_{blk}") == F.col(f"b_{blk}"))
-    cand = a.join(b, cond).select(
-        F.col(f"a_{key}").alias(f"{key}_a"), F.col(f"b_{key}").alias(f"{key}_b"),
-        F.col("a__spl_name").alias("_na"), F.col("b__spl_name").alias("_nb"),
-    ).distinct()
-    dist = F.levenshtein(F.col("_na"), F.col("_nb"), max_distance)
-    pairs = cand.withColumn("distance", dist).where(F.col("distance") >= 0)
-    return pairs.groupBy(f"{key}_a", f"{key}_b").agg(F.min("distance").cast("int").alias("distance"))
+    named = _named(df, key, name_col, block_by)
+    names = named.select(*block_by, F.col("_name").alias("name_a")).distinct()
+    near = near_names(names, "name_a", block_by, max_distance)
+    near = near.unionByName(names.select(*block_by, "name_a", F.col("name_a").alias("name_b"), F.lit(0).alias("distance")))
+    side = lambda x: named.select(*block_by, F.col("_key").alias(x), F.col("_name").alias(f"name_{x}"))
+    pairs = near.join(side("a"), [*block_by, "name_a"]).join(side("b"), [*block_by, "name_b"])
+    pairs = pairs.where((F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("distance") > 0)))
+    return pairs.groupBy(F.least("a", "b").alias(f"{key}_a"), F.greatest("a", "b").alias(f"{key}_b")).agg(F.min("distance").cast("int").alias("distance"))
+
+
+def near_links(df: DataFrame, key: str, name_col: str, block_by: Sequence[str], max_distance: int = 1) -> DataFrame:
+    """Links that connect the same keys as all pairs of ``near_duplicates``, but far fewer:
+    records of one name are linked to the lowest key with it only. key_a, key_b."""
+    block_by = list(block_by)
+    named = _named(df, key, name_col, block_by)
+    first = named.groupBy(*block_by, "_name").agg(F.min("_key").alias("_first"))
+    same = named.join(first, [*block_by, "_name"]).where("_key != _first").select(F.col("_first").alias("a"), F.col("_key").alias("b"))
+    near = near_names(first, "_name", block_by, max_distance)
+    side = lambda x: first.select(*block_by, F.col("_name").alias(f"name_{x}"), F.col("_first").alias(x))
+    near = near.join(side("a"), [*block_by, "name_a"]).join(side("b"), [*block_by, "name_b"]).select("a", "b")
+    return same.unionByName(near).select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"))
 
 
 def resolve_duplicates(df: DataFrame, key: str, pairs: DataFrame) -> DataFrame:

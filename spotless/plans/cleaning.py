@@ -10,9 +10,11 @@ from spotless.operators import fixes
 from spotless.operators.audit import compare_profiles as compare_numeric_profiles
 from spotless.operators.audit import violations_removed
 from spotless.operators.engine import apply_rules, export_run, preview, read_undo, rollback
+from spotless.operators.history import read_history, record_run, restore
+from spotless.operators.rules import Rule
 from spotless.plans.trip_rules import TRIP_KEY, TRIP_RULES, VERIFY_CHECKS
 from spotless.session import run_dir
-from spotless.sources.tables import read_table
+from spotless.sources.tables import export_parquet, read_parquet, read_table
 
 COMPARED_COLUMNS = ["fare", "distance_km", "pickup_lat", "pickup_lon", "tip_amount"]
 
@@ -40,13 +42,35 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["cleaned"])
 
 
-def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every changed cell and dropped row of the trips cleaning, appended to a
-    Parquet change table and read back."""
-    run = trips_run(spark, data_dir)
-    path = f"{run_dir(spark, 'change_log')}/changes"
-    run.changes.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def change_log(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Every changed cell and dropped row of the trips cleaning, added to the change
+    history at the path ``history`` (by default a new one) and read back."""
+    history = history or run_dir(spark, "change_log")
+    run = record_run(trips_run(spark, data_dir), history)
+    return read_history(spark, history).where(F.col("run") == run).drop("run")
+
+
+# The first of two cleaning runs: negatives lose their sign, swapped times are put right.
+FIRST_RUN_RULES = [
+    Rule("abs_fare", "non_negative", ("fare",), {}, "abs", {}, 1),
+    Rule("abs_distance", "non_negative", ("distance_km",), {}, "abs", {}, 2),
+    Rule("abs_tip", "non_negative", ("tip_amount",), {}, "abs", {}, 3),
+    Rule("swap_times", "order", ("start_time", "end_time"), {}, "swap", {}, 4),
+]
+
+
+def restore_earlier_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips in two runs that log to one history, then restore the table as it stood
+    before each run, from the last cleaned table and the undo rows alone."""
+    base = run_dir(spark, "restore_earlier_runs")
+    table, runs = _trips(spark, data_dir), []
+    for i, rules in enumerate((FIRST_RUN_RULES, TRIP_RULES)):
+        run = apply_rules(table, rules, TRIP_KEY)
+        export_parquet(run.cleaned, f"{base}/cleaned_{i}")
+        runs.append(record_run(run, f"{base}/history"))
+        table = read_parquet(spark, f"{base}/cleaned_{i}")
+    restored = [restore(table, f"{base}/history", TRIP_KEY, n).select(F.lit(n).alias("before_run"), "*") for n in runs]
+    return restored[0].unionByName(restored[1])
 
 
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

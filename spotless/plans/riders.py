@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotless.functions.dates import parse_mixed_date
@@ -12,11 +12,15 @@ from spotless.operators.engine import apply_rules, export_run
 from spotless.operators.rules import Rule
 from spotless.plans.checking import EMAIL_FORMAT
 from spotless.plans.review import keyed
-from spotless.session import run_dir
+from spotless.session import run_dir, stored
 from spotless.sources.tables import read_table
 
 # Country spellings that stand for the ISO code US.
 COUNTRY_VARIANTS = {"USA": "US", "U.S.": "US"}
+# Columns of a merged record that take the latest value present.
+MERGED_COLUMNS = [
+    "full_name", "email", "phone_digits", "birth_date", "country_code", "city", "home_zone_id", "account_type", "balance", "marketing_opt_in",
+]
 LATEST_BIRTH_DATE = "2024-12-31"
 
 RIDER_RULES = [
@@ -39,22 +43,25 @@ def phone_digits(c) -> F.Column:
     return F.when(F.length(ten) == 10, ten)
 
 
-def standardize_rider_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trimmed lower-case e-mails, digit-only phones, ISO country codes and parsed
-    birth dates (future dates dropped), one row per rider record."""
-    r = _riders(spark, data_dir)
+def standard_contacts() -> dict[str, Column]:
+    """The contact columns of a rider record in their standard form."""
     cc = F.upper(trim_ws(F.col("country_code")))
     mapped = F.when(cc.isNull(), cc)
     for k, v in COUNTRY_VARIANTS.items():
         mapped = mapped.when(cc == k, F.lit(v))
     birth = parse_mixed_date(F.col("birth_date_raw"))
-    return r.select(
-        "rider_id",
-        F.lower(trim_ws(F.col("email"))).alias("email"),
-        phone_digits(F.col("phone")).alias("phone_digits"),
-        mapped.otherwise(cc).alias("country_code"),
-        F.when(birth <= F.lit(LATEST_BIRTH_DATE).cast("date"), birth).alias("birth_date"),
-    )
+    return {
+        "email": F.lower(trim_ws(F.col("email"))),
+        "phone_digits": phone_digits(F.col("phone")),
+        "country_code": mapped.otherwise(cc),
+        "birth_date": F.when(birth <= F.lit(LATEST_BIRTH_DATE).cast("date"), birth),
+    }
+
+
+def standardize_rider_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed lower-case e-mails, digit-only phones, ISO country codes and parsed
+    birth dates (future dates dropped), one row per rider record."""
+    return _riders(spark, data_dir).select("rider_id", *[c.alias(n) for n, c in standard_contacts().items()])
 
 
 def clean_riders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,27 +82,47 @@ RIDER_CHECKS = [
 ]
 
 
-def rider_pairs(riders: DataFrame) -> DataFrame:
-    return DD.near_duplicates(riders, "rider_id", "full_name", ["home_zone_id"], 1)
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of rider records in the same home zone whose names are one edit apart."""
-    return rider_pairs(_riders(spark, data_dir))
+    return DD.near_duplicates(_riders(spark, data_dir), "rider_id", "full_name", ["home_zone_id"], 1)
+
+
+def _clusters(riders: DataFrame) -> DataFrame:
+    return DD.resolve_duplicates(riders, "rider_id", DD.near_links(riders, "rider_id", "full_name", ["home_zone_id"], 1))
 
 
 def resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider mapped to the lowest id of its transitive near-duplicate cluster."""
-    r = _riders(spark, data_dir)
-    return DD.resolve_duplicates(r, "rider_id", rider_pairs(r))
+    return _clusters(_riders(spark, data_dir))
 
 
 def dedupe_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per person: exact repeats and near-duplicate typo variants
     collapsed to the record with the lowest rider id, with all member ids."""
     r = _riders(spark, data_dir)
-    clusters = DD.resolve_duplicates(r, "rider_id", rider_pairs(r))
-    return DD.dedupe_records(r, "rider_id", clusters)
+    return DD.dedupe_records(r, "rider_id", _clusters(r))
+
+
+def merge_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete record per person, merged from all records of the person.
+
+    Records belong together if they share an id, or a birth date or phone number under
+    names at most three edits apart. Each column takes the latest value there is."""
+    r = _riders(spark, data_dir).withColumns(standard_contacts()).drop("phone", "birth_date_raw")
+    r = stored(r, "merge_riders")
+    shared = F.array_compact(F.array(
+        F.concat(F.lit("born "), F.col("birth_date").cast("string")), F.concat(F.lit("phone "), F.nullif("phone_digits", F.lit("")))
+    ))
+    named = r.select("rider_id", F.nullif(F.trim("full_name"), F.lit("")).alias("full_name"), F.explode(shared).alias("shared"))
+    people = DD.resolve_duplicates(r, "rider_id", DD.near_links(named, "rider_id", "full_name", ["shared"], 3))
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("signup_at", "rider_id", c)))[c].alias(c)
+    merged = r.join(people.select("rider_id", "cluster_id"), "rider_id").groupBy("cluster_id").agg(
+        *[latest(c) for c in MERGED_COLUMNS], F.min("signup_at").alias("signup_at"), F.array_sort(F.collect_set("rider_id")).alias("member_ids")
+    )
+    return merged.select(
+        F.col("cluster_id").alias("rider_id"), "full_name", "email", "phone_digits", "birth_date", "signup_at", "country_code",
+        "city", "home_zone_id", "account_type", "balance", "marketing_opt_in", "member_ids",
+    )
 
 
 # Reference SQL (DuckDB dialect, tables as views by name).
