@@ -94,27 +94,43 @@ def with_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None) ->
     return df.withColumn(_BUCKET, bucket_expr(order_number(df, order_col), bounds))
 
 
+#: Groups with more rows than this are cut into ranges; one task can order the others.
+HEAVY_ROWS = 500_000
+
+
 def previous_present(
     df: DataFrame,
     order_col: str,
     values: dict[str, Column],
     by: Sequence[str] = (),
     n_buckets: int | None = None,
+    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """Add ``prev_<name>``: the value of the nearest earlier row (by ``order_col``,
     within ``by``) where the expression is not NULL.
 
     ``values`` maps an output name to an expression that is NULL where the row has
-    no usable value. Rows are spread over (group, bucket) so neither a global order
-    nor a hot group lands in one task.
+    no usable value. Neither a global order nor a group of more than ``heavy_rows`` rows
+    lands in one task: these are cut into ranges, whose last values are carried over.
+    Smaller groups stay whole and need no ranges and no summary.
     """
     by = list(by)
-    d = with_buckets(df, order_col, n_buckets)
     vcols = {n: f"_spl_v_{n}" for n in values}
+    heavy = None
+    if by:
+        heavy = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_spl_heavy")).where(F.col("_spl_heavy") > heavy_rows)
+        if heavy.isEmpty():
+            w = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+            d = df.withColumns({vcols[n]: e for n, e in values.items()})
+            return d.withColumns({f"prev_{n}": F.last(c, ignorenulls=True).over(w) for n, c in vcols.items()}).drop(*vcols.values())
+    d = with_buckets(df, order_col, n_buckets)
+    if heavy is not None:
+        d = _join_on(d, heavy, by).withColumn(_BUCKET, F.when(F.col("_spl_heavy").isNotNull(), F.col(_BUCKET)).otherwise(0))
     d = d.withColumns({vcols[n]: e for n, e in values.items()})
     w = Window.partitionBy(*by, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    cut = d if heavy is None else d.where(F.col("_spl_heavy").isNotNull())
     d = d.withColumns({f"_spl_in_{n}": F.last(vcols[n], ignorenulls=True).over(w) for n in values})
-    last_in_bucket = d.groupBy(*by, _BUCKET).agg(
+    last_in_bucket = cut.groupBy(*by, _BUCKET).agg(
         *[
             F.max_by(F.col(vcols[n]), F.when(F.col(vcols[n]).isNotNull(), F.col(order_col))).alias(f"_spl_last_{n}")
             for n in values
@@ -130,7 +146,7 @@ def previous_present(
     out = out.withColumns(
         {f"prev_{n}": F.coalesce(F.col(f"_spl_in_{n}"), F.col(f"_spl_carry_{n}")) for n in values}
     )
-    drop = [_BUCKET, *vcols.values()] + [f"_spl_in_{n}" for n in values] + [f"_spl_carry_{n}" for n in values]
+    drop = [_BUCKET, "_spl_heavy", *vcols.values()] + [f"_spl_in_{n}" for n in values] + [f"_spl_carry_{n}" for n in values]
     return out.drop(*drop)
 
 

@@ -9,6 +9,7 @@ aggregate and one join, or a bucketed window, and never gather a group in one ta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -163,6 +164,29 @@ def check_dependency(df: DataFrame, lhs: str, rhs: str, out: str = "violation")
     return j.withColumn(out, F.when(applies, qcol(rhs) != F.col("_spl_mode"))).drop("_spl_mode")
 
 
+def check_conflict(df: DataFrame, lhs: str, rhs: str, ignore: Sequence[Any] = (), out: str = "violation") -> DataFrame:
+    """Flag all rows of an ``lhs`` value that comes with several ``rhs`` values, those
+    without one included. ``lhs`` values in ``ignore`` stand for no one thing and aren't judged."""
+    judged = present(qcol(lhs), _dtype(df, lhs)) & ~qcol(lhs).isin(list(ignore))
+    # Only the values in conflict come back to the rows, so an ignored hot one costs nothing.
+    found = df.where(judged).groupBy(lhs).agg(F.min(rhs).alias("_spl_low"), F.max(rhs).alias("_spl_high")).where("_spl_low < _spl_high")
+    j = _join_on(df, found.select(lhs, F.lit(True).alias("_spl_conflict")), [lhs])
+    return j.withColumn(out, F.when(judged, F.col("_spl_conflict").isNotNull())).drop("_spl_conflict")
+
+
+def check_order_with(
+    df: DataFrame, key: str, right: str, lookup: DataFrame, lookup_key: str, left: str, strict: bool = True, out: str = "violation"
+) -> DataFrame:
+    """Flag rows whose ``right`` isn't after ``left`` of the row's ``key`` in another table.
+
+    A key that repeats there counts with its least value. NULL where either value, or the
+    key itself, is missing. One join on the key.
+    """
+    known = lookup.where(present(qcol(left), _dtype(lookup, left))).groupBy(qcol(lookup_key).alias("_spl_key")).agg(F.min(left).alias("_spl_left"))
+    j = df.join(known, qcol(key) == F.col("_spl_key"), "left")
+    return j.withColumn(out, order_expr(j, "_spl_left", right, strict)).drop("_spl_key", "_spl_left")
+
+
 def check_monotonic(
     df: DataFrame,
     col: str,
@@ -212,6 +236,9 @@ def flag(df: DataFrame, rule: Rule, out: str = "violation", lookups: dict[str, D
         return df.withColumn(out, non_negative_expr(df, cols[0]))
     if ch == "range":
         return df.withColumn(out, range_expr(df, cols[0], p.get("lo"), p.get("hi")))
+    if ch == "order" and "lookup" in p:
+        other = (lookups or {})[p["lookup"]]
+        return check_order_with(df, cols[0], cols[1], other, p["lookup_key"], p["lookup_column"], bool(p.get("strict", True)), out)
     if ch == "order":
         return df.withColumn(out, order_expr(df, cols[0], cols[1], bool(p.get("strict", True))))
     if ch == "format":
@@ -222,6 +249,8 @@ def flag(df: DataFrame, rule: Rule, out: str = "violation", lookups: dict[str, D
         return df.withColumn(out, allowed_expr(df, cols[0], p.get("values", [])))
     if ch == "unique":
         return check_unique(df, cols, out=out)
+    if ch == "dependency" and p.get("conflict"):
+        return check_conflict(df, cols[0], cols[1], p.get("ignore", ()), out)
     if ch == "dependency":
         return check_dependency(df, cols[0], cols[1], out=out)
     if ch == "monotonic":
@@ -239,22 +268,26 @@ def validate(df: DataFrame, rules: Sequence[Rule], lookups: dict[str, DataFrame]
     """Evaluate a rule set and report per rule: n_rows, n_applicable, n_violations.
 
     All verdicts are appended to the same rows and counted in one aggregate, so
-    row-local rules cost a single scan; each cross-row rule adds its own shuffle.
+    row-local rules cost a single scan; each cross-row rule adds its own shuffle. Rules
+    of uniqueness are read off the counts of their keys, which never return to the rows.
     """
-    d = df
-    names = []
-    for i, r in enumerate(rules):
-        nm = f"_spl_v{i}"
-        d = flag(d, r, out=nm, lookups=lookups)
-        names.append(nm)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for nm in names:
-        aggs.append(F.count(qcol(nm)).alias(f"{nm}_a"))
-        aggs.append(F.count_if(qcol(nm)).alias(f"{nm}_v"))
-    wide = d.agg(*aggs)
-    stack = ", ".join(
-        f"{sql_string(r.name)}, `{nm}_a`, `{nm}_v`" for r, nm in zip(rules, names)
-    )
-    return wide.selectExpr(
-        "n_rows", f"stack({len(rules)}, {stack}) as (rule_id, n_applicable, n_violations)"
-    ).select("rule_id", "n_rows", "n_applicable", "n_violations")
+    reports = []
+    own = [r for r in rules if r.check != "unique"]
+    if own:
+        d = df
+        for i, r in enumerate(own):
+            d = flag(d, r, out=f"_spl_v{i}", lookups=lookups)
+        counts = [c for i in range(len(own)) for c in (F.count(f"_spl_v{i}").alias(f"a{i}"), F.count_if(F.col(f"_spl_v{i}")).alias(f"v{i}"))]
+        stack = ", ".join(f"{sql_string(r.name)}, a{i}, v{i}" for i, r in enumerate(own))
+        wide = d.agg(F.count(F.lit(1)).alias("n_rows"), *counts)
+        reports.append(wide.selectExpr("n_rows", f"stack({len(own)}, {stack}) as (rule_id, n_applicable, n_violations)"))
+    for r in rules:
+        if r.check == "unique":
+            keys = df.groupBy(*[qcol(c) for c in r.columns]).agg(F.count(F.lit(1)).alias("_spl_n"))
+            applies = reduce(Column.__and__, [present(qcol(c), _dtype(df, c)) for c in r.columns])
+            total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_spl_n"))), F.lit(0))
+            reports.append(keys.agg(
+                total(F.lit(True)).alias("n_rows"), F.lit(r.name).alias("rule_id"), total(applies).alias("n_applicable"),
+                total(applies & (F.col("_spl_n") > 1)).alias("n_violations"),
+            ))
+    return reduce(DataFrame.unionByName, reports).select("rule_id", "n_rows", "n_applicable", "n_violations")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ TRIP_VALIDATION_RULES = [
 
 # Ready-made rule sets for common kinds of data. Geographic: coordinates within
 # the globe. Financial: a three-letter upper-case currency code and an amount.
+# Healthcare: plausible ages, stays that don't end before they start, diagnosis codes, and one
+# birth date a patient. E-commerce: at least one piece, no negative price, and no shipping
+# before the order, whose date stands in another table.
 DOMAIN_RULES = {
     "geographic": [
         Rule("geo_lat", "range", ("{lat}",), {"lo": -90, "hi": 90}),
@@ -40,21 +45,32 @@ DOMAIN_RULES = {
         Rule("fin_currency", "format", ("{currency}",), {"regex": "[A-Z]{3}"}),
         Rule("fin_amount_present", "not_null", ("{amount}",)),
     ],
+    "healthcare": [
+        Rule("hc_age", "range", ("{age}",), {"lo": 0, "hi": 120}),
+        Rule("hc_stay_order", "order", ("{admitted}", "{discharged}"), {"strict": False}),
+        Rule("hc_diagnosis", "format", ("{diagnosis}",), {"regex": r"[A-Z][0-9]{2}(?:\.[0-9]+)?"}),
+        Rule("hc_birth_date", "dependency", ("{patient}", "{birth_date}"), {"conflict": True, "ignore": "{unidentified}"}),
+    ],
+    "e-commerce": [
+        Rule("ec_quantity", "range", ("{quantity}",), {"lo": 1}),
+        Rule("ec_price", "non_negative", ("{price}",)),
+        Rule("ec_shipped", "order", ("{order}", "{shipped}"), {"lookup": "orders", "lookup_key": "{orders_key}", "lookup_column": "{ordered}", "strict": False}),
+    ],
 }
 
 
-def domain_rules(domain: str, column_map: dict[str, str]) -> list[Rule]:
-    """The ready-made rules of ``domain`` bound to the caller's column names."""
-    out = []
-    for r in DOMAIN_RULES[domain]:
-        cols = tuple(column_map[c.strip("{}")] for c in r.columns)
-        out.append(Rule(r.name, r.check, cols, dict(r.params)))
-    return out
+def domain_rules(domain: str, column_map: dict[str, Any]) -> list[Rule]:
+    """The ready-made rules of ``domain`` bound to the caller's column names, and to other
+    values that its parameters name."""
+    bound = lambda v: column_map[v[1:-1]] if isinstance(v, str) and v.startswith("{") else v
+    return [Rule(r.name, r.check, tuple(bound(c) for c in r.columns), {k: bound(v) for k, v in r.params.items()}) for r in DOMAIN_RULES[domain]]
 
 
-def check_domain_rules(df: DataFrame, domain: str, column_map: dict[str, str], table_name: str) -> DataFrame:
+def check_domain_rules(
+    df: DataFrame, domain: str, column_map: dict[str, Any], table_name: str, lookups: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Run a ready-made rule set: table_name, rule, n_rows, n_applicable, n_violations."""
-    rep = C.validate(df, domain_rules(domain, column_map))
+    rep = C.validate(df, domain_rules(domain, column_map), lookups)
     return rep.select(F.lit(table_name).alias("table_name"), F.col("rule_id").alias("rule"), "n_rows", "n_applicable", "n_violations")
 
 
