@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,40 +28,78 @@ from spotless.session import stored
 
 MOST_RUNS = 400_000
 GROUP_CHARACTERS = 1_000_000
-_KNOWN: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
-_SPACES = str.maketrans("\t\n\r", "   ")
+STOPS = ".,;:!?"
+_STUCK = re.compile(r"(?:[^\w\s]|_)[.,] ")
 
 
-def token_bytes(tokenizer: str, texts: Iterator[str]) -> Iterator[bytes]:
-    """The token ids of each text as little-endian unsigned 32-bit integers.
+class RunEncoder:
+    """Token ids of texts, for tokenizers that cut texts at white space and drop it.
 
-    ``tokenizer`` is the content of a tokenizer file that cuts texts at white space and
-    drops it. So the ids of a text are those of its runs between spaces, and a run
-    seen before in this process isn't encoded again. Control strings in texts are text.
+    The ids of a text are then those of its runs between spaces, and a run seen before
+    isn't encoded again. Most new runs are plain words, perhaps with a stop: where the
+    tokenizer cuts before stops and lowers case, such words go straight to its model.
+    Control strings in texts are text.
     """
-    name = hash(tokenizer)
-    if name not in _KNOWN:
-        _KNOWN[name] = Tokenizer.from_str(tokenizer), {}
-        _KNOWN[name][0].encode_special_tokens = True
-    encoder, ids = _KNOWN[name]
-
-    def encoded(group: list[list[str]]) -> Iterator[bytes]:
-        if len(ids) > MOST_RUNS:
-            ids.clear()
-        new = list({run for runs in group for run in runs if run not in ids})
-        for run, found in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-            ids[run] = np.array(found.ids, "<u4").tobytes()
+
+    def __init__(self, tokenizer: str) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain_words = before and cut and [x for x, _ in cut.pre_tokenize_str(before.normalize_str("Ab5é."))] == ["ab", "5", "Ã©", "."]
+
+    def _learn(self, runs: set[str]) -> None:
+        if len(self.known) > MOST_RUNS:
+            self.known.clear()
+        known, model, words, whole = self.known, self.tokenizer.model, [], {*STOPS}
+        for run in runs.difference(known):
+            word = run.rstrip(STOPS)
+            if self.plain_words and word.isascii() and word.isalpha():
+                words.append((run, word.lower(), run[len(word) :]))
+                whole.add(run[len(word) :])
+            else:
+                whole.add(run)
+        whole = [run for run in whole if run not in known]
+        for run, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            known[run] = np.array(found.ids, "<u4").tobytes()
+        for run, word, stops in words:
+            if word not in known:
+                known[word] = np.array([x.id for x in model.tokenize(word)], "<u4").tobytes()
+            known[run] = known[word] + known[stops]
+
+    def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        group, size = [], 0
+        for text in texts:
+            group.append(self._runs(text))
+            size += len(text)
+            if size > GROUP_CHARACTERS:
+                yield from self._encoded(group)
+                group, size = [], 0
+        yield from self._encoded(group)
+
+    def _runs(self, text: str) -> list[str]:
+        text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        # A stop right behind a word is a token of its own; apart, the word is known sooner.
+        if self.plain_words and not _STUCK.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
+    def _encoded(self, group: list[list[str]]) -> Iterator[bytes]:
+        self._learn({run for runs in group for run in runs})
         for runs in group:
-            yield b"".join([ids[run] for run in runs])
+            yield b"".join(map(self.known.__getitem__, runs))
+
 
-    group, size = [], 0
-    for text in texts:
-        group.append(text.translate(_SPACES).split(" "))
-        size += len(text)
-        if size > GROUP_CHARACTERS:
-            yield from encoded(group)
-            group, size = [], 0
-    yield from encoded(group)
+_ENCODERS: dict[int, RunEncoder] = {}
+
+
+def _encoder(tokenizer: str) -> RunEncoder:
+    """One encoder for each tokenizer in a process, so later tasks know its runs."""
+    name = hash(tokenizer)
+    if name not in _ENCODERS:
+        _ENCODERS[name] = RunEncoder(tokenizer)
+    return _ENCODERS[name]
 
 
 def plan_packs(counts: dict[int, int], size: int, padding: float) -> tuple[np.ndarray, int]:
@@ -129,7 +168,7 @@ def pack_documents(
     last = np.array([end], "<u4").tobytes()
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([x + last for x in token_bytes(sent.value, (t.as_py() or "" for t in texts))], pa.binary())
+        return pa.array([x + last for x in _encoder(sent.value).encode(t.as_py() or "" for t in texts)], pa.binary())
 
     tokens = docs.select(F.col(key).alias("doc"), arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
     tokens = stored(tokens.withColumn("n", (F.octet_length("ids") / 4).cast("bigint")), "tokens")

@@ -1,6 +1,6 @@
 """Words of a text column as numpy arrays: positions and 64-bit hashes.
 
-The functions work on the bytes of Arrow text columns, a few megabytes at a time,
+The functions work on the bytes of Arrow text columns, a quarter megabyte at a time,
 so tasks hold little more than one block of texts (a single longer text makes a
 block of its own). A word is a run of bytes of one class; all classes used here
 treat every byte of a non-ASCII letter alike, so words never split a character.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 250_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)

@@ -50,7 +50,7 @@ def test_plan_covers_every_piece_once(padding):
 
 
 def test_pieces_give_back_every_document(spark, tokenizer):
-    texts = [None, "", " \t\n", "One word", "one  word's end.\x1c!  x", "<|endoftext|> is text here", "Zażółć É é 　ok", "word " * 700] + ["same text"] * 40
+    texts = [None, "", " \t\n", "One word", "one  word's end.\x1c!  x", "<|endoftext|> is text here", "It's MINE, said Bob... (no!) x.y. a.b,c ?! d't. Ünit. don't", "Zażółć É é 　ok", "word " * 700] + ["same text"] * 40
     rows = [(i % 45, t, "clash", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids string, rest int")
     pieces = pack_documents(docs, tokenizer, size=256)
@@ -59,7 +59,7 @@ def test_pieces_give_back_every_document(spark, tokenizer):
     plain.encode_special_tokens = True
     expected = sorted((i % 45, (*plain.encode(t or "", add_special_tokens=False).ids, 2)) for i, t in enumerate(texts))
     assert sum(r["length"] for r in got) == sum(len(ids) for _, ids in expected)
-    once = [i for i in range(3, 45)]
+    once = range(4, 45)
     for doc in once:
         own = sorted((r for r in got if r["doc_id"] == doc), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()
