@@ -36,6 +36,10 @@ def letters(text: str) -> bytes:
     return text.replace("\n", " ").encode("utf-8", "replace").translate(_LOWER, _NO_LETTERS)
 
 
+class NoLanguages(ValueError):
+    """There is no labelled text to learn from."""
+
+
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1500, excerpt: int = 60, dictionary_bytes: int = 100_000
 ) -> Languages:
@@ -53,7 +57,7 @@ def learn_languages(
     known = labelled.select(F.col(lang).alias("l"), F.col(text).alias("t")).where(F.col("l").isNotNull() & F.col("t").rlike(r"\p{L}"))
     counts = {r["l"]: r["count"] for r in known.groupBy("l").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        raise NoLanguages("no labelled text to learn languages from")
     names = sorted(counts, key=lambda x: (-counts[x], x))
     share = F.element_at(F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, 8 * documents / counts[n]))]), F.col("l"))
     draw = F.pmod(F.xxhash64("t"), F.lit(1_000_000))
@@ -73,7 +77,7 @@ def language(text: Column | str, known: Languages) -> Column:
     ``margin`` is how many bytes the second smallest result is larger than the
     smallest; ``score`` weighs all results by their excess. Equal sizes go to the
     language with more training texts. NULL and texts without a letter are ``und``
-    with score and margin 0.
+    with score and margin 0; so is every text if no language is known.
     """
 
     def tell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,6 +104,8 @@ def language(text: Column | str, known: Languages) -> Column:
 
     text = F.col(text) if isinstance(text, str) else text
     none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("margin"))
+    if not known.names:
+        return F.when(F.lit(True), none)
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), arrow_udf(tell, RESULT)(text)).otherwise(none)
 
 
@@ -116,6 +122,9 @@ def document_languages(spark, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    known = learn_languages(docs.where(~held_out))
+    try:
+        known = learn_languages(docs.where(~held_out))
+    except NoLanguages:
+        known = Languages((), ())
     found = docs.select("doc_id", held_out.alias("held_out"), language("text", known).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.margin")

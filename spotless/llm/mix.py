@@ -66,7 +66,7 @@ def mix_sources(
     columns named ``mix_...`` are replaced.
     """
     mark = F.shiftrightunsigned(F.xxhash64(F.lit(17), key, text), 64 - sum(bits))
-    docs = docs.withColumns({"mix_size": word_count(text), "_mark": mark})
+    docs = docs.drop("mix_source_size", "mix_target", "mix_copies").withColumns({"mix_size": word_count(text), "_mark": mark})
     sizes = stored(docs.select(F.col(source).alias("s"), F.col("mix_size").alias("n"), F.col("_mark").alias("m")), "mix_sources")
     cut = source_targets(sizes.groupBy("s").agg(F.sum("n").alias("size")), weights, share, most)
     times = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(F.lit(0))
@@ -90,10 +90,10 @@ def mix_sources(
         left = F.col("left") - F.coalesce("hit.before", F.lit(0))
         cut = stored(cut.select("s", "size", "target", "times", next_at.alias("at"), left.alias("left"), F.coalesce("hit.n", F.lit(0)).alias("n")), "mix_sources")
     below = F.col("at") + F.when(F.col("left") * 2 >= F.col("n"), 1).otherwise(0)
-    cut = cut.select(F.col("s").alias("_s"), F.col("size").alias("mix_source_size"), F.col("target").alias("mix_target"), "times", below.alias("_below"))
+    cut = cut.select(F.col("s").alias("_s"), F.col("size").alias("mix_source_size"), F.col("target").alias("mix_target"), F.col("times").alias("_times"), below.alias("_below"))
     kept = docs.join(cut, F.col(source).eqNullSafe(F.col("_s")))
-    more = F.when((F.col("times") < most) & (F.col("_mark") < F.col("_below")), 1).otherwise(0)
-    return kept.withColumn("mix_copies", (F.col("times") + more).cast("int")).drop("_s", "_mark", "times", "_below")
+    more = F.when((F.col("_times") < most) & (F.col("_mark") < F.col("_below")), 1).otherwise(0)
+    return kept.withColumn("mix_copies", (F.col("_times") + more).cast("int")).drop("_s", "_mark", "_times", "_below")
 
 
 def document_mix(spark, data_dir: str) -> DataFrame:

@@ -73,6 +73,10 @@ def _paths(node, names: list[str], above: tuple = ()) -> set[tuple]:
     return found
 
 
+class NoLabels(ValueError):
+    """There is no labelled document to learn from."""
+
+
 def learn_quality(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
     most_labels: int = 20_000, trees: int = 12, depth: int = 3, penalty: float = 0.002,
@@ -92,7 +96,7 @@ def learn_quality(
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows.select("label", "stats", "stats.*")).cache()
     good, total = rows.agg(F.sum("label"), F.count("*")).first()
     if not total:
-        raise ValueError("no labelled documents to learn from")
+        raise NoLabels("no labelled documents to learn from")
     if good in (0, total):
         rows.unpersist()
         return QualityRules(math.log((good + 1) / (total - good + 1)), ())
@@ -117,10 +121,14 @@ def with_quality(docs: DataFrame, known: QualityRules, text: str = "text", into:
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
-    """Every document's quality, learned from four fifths of the labelled ones."""
+    """Every document's quality, learned from four fifths of the labelled ones. Without any
+    label every text scores one half."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    known = learn_quality(docs.where("NOT held_out"), labels)
+    try:
+        known = learn_quality(docs.where("NOT held_out"), labels)
+    except NoLabels:
+        known = QualityRules(0.0, ())
     scored = with_quality(docs, known, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
