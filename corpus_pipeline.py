@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotless.llm.decontaminate import without_benchmark
-from spotless.llm.language import in_known_language, learn_languages
+from spotless.llm.language import NoLanguages, in_known_language, learn_languages
 from spotless.llm.mix import mix_sources
 from spotless.llm.shard import into_shards
 from spotless.llm.similar import one_of_each_group
@@ -18,8 +18,12 @@ from spotless.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that no language's sample compresses better than the others'."""
-    return in_known_language(docs, learn_languages(docs))
+    """Drop texts that no language's sample compresses better than the others'. Where no
+    document has a language, none can be told and all stay."""
+    try:
+        return in_known_language(docs, learn_languages(docs))
+    except NoLanguages:
+        return docs
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
