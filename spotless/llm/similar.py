@@ -9,7 +9,8 @@ estimated cost is least, and a pair must share as many as the smaller k of the t
 Documents with equal sets are one class from the start. Candidates are first
 compared with the first document of each shared shingle's list only. Members of one
 group need no further comparison with each other, so a group of near copies costs
-about one comparison a member; only pairs across groups are compared after that.
+about one comparison a member; only pairs across groups are compared after that. In long
+lists they are found by what sets documents apart from one of them (``differences``).
 Each set also has a bit string: which of its buckets hold an odd number of shingles.
 Two sets differ in at least as many shingles as their strings do in bits, so pairs that
 differ in too many bits are left out of that join without losing a link.
@@ -17,8 +18,6 @@ differ in too many bits are left out of that join without losing a link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from spotless.llm import words as W
+from spotless.llm.differences import links_in_long_lists, pairs_of_sets, shingle_hashes
 from spotless.llm.hashed_counts import hashed_counts
 from spotless.operators.components import connected_components
 from spotless.session import stored
@@ -38,13 +38,6 @@ COMPARISON = 20.0
 ODD_WORDS = 16
 
 
-def _sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Shingle hashes of blocks of rows, and the number before each row."""
-    for _, data, offsets in W.blocks(texts):
-        starts, ends, bounds = W.words(data, offsets, W.NOT_SPACE)
-        yield W.shingles(W.word_hashes(data, starts, ends), bounds, n)
-
-
 def _ordered(hashes: np.ndarray, before: np.ndarray, load: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes of each row by load, then hash; the number before each row; loads."""
     row = np.repeat(np.arange(len(before) - 1), np.diff(before))
@@ -70,7 +63,7 @@ def _odd_buckets(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 def _prefixes(texts: pa.Array, n: int, percent: int, load: np.ndarray) -> pa.Array:
     size, first, second, matches, prefix, odd = [], [], [], [], [], []
-    for hashes, before in _sets(texts, n):
+    for hashes, before in shingle_hashes(texts, n):
         hashes, before, own = _ordered(hashes, before, load)
         count = np.diff(before)
         spare = count - (percent * count + 99) // 100
@@ -101,14 +94,10 @@ def _prefixes(texts: pa.Array, n: int, percent: int, load: np.ndarray) -> pa.Arr
 def _similar(left: pa.Array, right: pa.Array, n: int, percent: int) -> pa.Array:
     """Whether two texts' sets have enough in common, pair by pair."""
     out = []
-    for at in range(0, len(left), 200):
-        sides = []
-        for texts in (left.slice(at, 200), right.slice(at, 200)):
-            sides.append([np.unique(h[a:b]) for h, before in _sets(texts, n) for a, b in zip(before, before[1:])])
-        for a, b in zip(*sides):
-            both = np.sort(np.concatenate([a, b]))
-            common = np.count_nonzero(both[1:] == both[:-1])
-            out.append(100 * common >= percent * (len(both) - common))
+    for a, b in pairs_of_sets(left, right, n):
+        both = np.sort(np.concatenate([a, b]))
+        common = np.count_nonzero(both[1:] == both[:-1])
+        out.append(100 * common >= percent * (len(both) - common))
     return pa.array(out, pa.bool_())
 
 
@@ -124,7 +113,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     have no component.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("t"))
-    load = hashed_counts(rows.select("t"), lambda batch: (h for h, _ in _sets(batch.column(0), n)), BITS)
+    load = hashed_counts(rows.select("t"), lambda batch: (h for h, _ in shingle_hashes(batch.column(0), n)), BITS)
     # What a bucket holds beyond the usual comes from frequent shingles; one is the document's own.
     load = np.maximum(load - np.median(load), 1).astype(np.float32)
     sent = docs.sparkSession.sparkContext.broadcast(load)
@@ -165,7 +154,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     groups = connected_components(links, "x", "y").withColumnRenamed("node", "doc")
     grouped = lists.drop("hub").join(groups, "doc", "left").withColumn("g", F.coalesce("component", "doc")).drop("component")
     mixed = grouped.groupBy("w").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("w")
-    grouped = stored(grouped.join(mixed, "w"), "similar_groups")
+    single = read.groupBy(F.col("id").alias("doc")).agg((F.count("*") == 1).alias("single"))
+    grouped = stored(grouped.join(mixed, "w").join(single, "doc"), "similar_groups")
+    apart, grouped = links_in_long_lists(grouped, texts, n, percent)
+    if apart is not None:
+        links = links.unionByName(apart)
     # A group with one document in a list can be told from another by their odd buckets.
     odd = read.join(grouped.select(F.col("doc").alias("id")).distinct(), "id", "left_semi")
     odd = odd.groupBy(F.col("id").alias("doc")).agg(F.when(F.count("*") == 1, F.first("odd")).alias("odd"))

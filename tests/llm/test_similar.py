@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from spotless.llm.differences import links_in_long_lists
 from spotless.llm.similar import _odd_buckets, one_of_each_group, similar_groups
 
 
@@ -43,6 +44,50 @@ def test_equals_all_pairs(spark, n, percent):
     assert got == _expected(docs, n, percent)
 
 
+@pytest.mark.parametrize("n,percent,edits", [(4, 85, 4), (5, 80, 4), (1, 50, 40)])
+def test_many_near_copies_equal_all_pairs(spark, n, percent, edits):
+    """Copies of which only some are similar to each other, in lists too long to pair up."""
+    rng = random.Random(percent)
+    words = [f"w{i}" for i in range(120)]
+    docs = []
+    for key in range(150):
+        copy = list(words)
+        for _ in range(rng.randint(edits - 2, edits)):
+            copy[rng.randrange(120)] = f"x{rng.randrange(400)}"
+        docs.append((key * 7 % 150, " ".join(copy)))
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(df, n=n, percent=percent).collect()}
+    expected = _expected(docs, n, percent)
+    assert 1 < len({c for _, c in expected.values()}) < 150
+    assert got == expected
+
+
+def test_links_through_differences_equal_all_pairs(spark):
+    rng = random.Random(8)
+    docs = [(i, " ".join(w if rng.random() > 0.05 else f"x{rng.randrange(90)}" for w in (f"w{j}" for j in range(80)))) for i in range(70)]
+    texts = spark.createDataFrame(docs, "id bigint, t string")
+    sets = {k: {tuple(t.split()[i : i + 3]) for i in range(78)} for k, t in docs}
+    lists = spark.createDataFrame([(1, k, len(s), k, True) for k, s in sets.items()], "w bigint, doc bigint, n bigint, g bigint, single boolean")
+    links, rest = links_in_long_lists(lists, texts, 3, 60, long=1, turns=4)
+    similar = {(x, y) for x in sets for y in sets if x < y and 100 * len(sets[x] & sets[y]) >= 60 * len(sets[x] | sets[y])}
+    found = {(min(r), max(r)) for r in links.collect()}
+    assert found <= similar and 0 < len(similar) < 70 * 69 / 2
+    left = {r["doc"] for r in rest.collect()}
+    assert len(left) <= 66
+    groups = lambda pairs: {k: min(c) for c in _joined(sets, pairs) for k in c}
+    assert groups(found | {(x, y) for x, y in similar if x in left and y in left}) == groups(similar)
+
+
+def _joined(keys, pairs):
+    groups = {k: {k} for k in keys}
+    for x, y in pairs:
+        if groups[x] is not groups[y]:
+            groups[x] |= groups[y]
+            for k in groups[y]:
+                groups[k] = groups[x]
+    return groups.values()
+
+
 def test_repeated_and_missing_keys(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "q r s t u v"), (2, "a b c d e f"), (None, "a b c d e f"), (3, "q r s t u v")]
     docs = spark.createDataFrame(rows, "k int, body string")
