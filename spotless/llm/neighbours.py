@@ -58,7 +58,7 @@ def nearest(
     # k rows and the query itself: of equal vectors, no more can be found.
     first = rows.withColumn("i", F.row_number().over(Window.partitionBy("c", "v").orderBy("id"))).where(F.col("i") <= k + 1)
     first = stored(first, "nearest")
-    classes = first.where("i = 1").select("c", "v")
+    classes = first.where("i = 1").select("c", "v", F.col("id").alias("low"))
     if pivots > 255:
         raise ValueError("at most 255 pivots")
     chosen = classes.orderBy(F.xxhash64("c"), "c").limit(pivots).toPandas()
@@ -74,20 +74,23 @@ def nearest(
     rows_in = lambda df, size: max(1, -(-df.count() // size))
     described = stored(classes.withColumn("p", arrow_udf(describe, "binary")("v")), "nearest")
     asked = stored(rows.join(queries.select(F.col(key).alias("id")).distinct(), "id").select("id", "c", "v"), "nearest")
-    seeking = stored(described.join(asked.select("c", "v").distinct(), ["c", "v"]), "nearest")
+    seeking = stored(described.drop("low").join(asked.select("c", "v").distinct(), ["c", "v"]), "nearest")
     n_rows, n_queries = rows_in(described, block_rows), rows_in(seeking, block_queries)
     block = lambda n: F.pmod(F.xxhash64("c", F.lit(3)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     held = described.select("*", block(n_rows).alias("row_block"), every(n_queries).alias("query_block"))
     seeking = seeking.select("*", block(n_queries).alias("query_block"), every(n_rows).alias("row_block"))
 
+    kind = dict(vectors.dtypes)[key]
+
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"q": np.zeros(0, np.int64), "c": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        found = [pd.DataFrame({"q": np.zeros(0, np.int64), "c": np.zeros(0, np.int64), "low": held["low"][:0], "score": np.zeros(0)})]
         if asking.empty or held.empty:
             return found[0]
         unpack = lambda p: np.frombuffer(b"".join(p), np.int16).reshape(len(p), -1)
+        held = held.sort_values("low")  # the order among equal scores
         files = np.ascontiguousarray(unpack(held["p"]).T)
-        inside, ids = np.stack(held["v"].to_numpy()).astype(np.float64), held["c"].to_numpy()
+        inside, ids, low = np.stack(held["v"].to_numpy()).astype(np.float64), held["c"].to_numpy(), held["low"].to_numpy()
         most = min(len(ids), max(10 * k, int(rerank * len(ids))))
         apart = np.empty(len(ids), np.int16)
         for q, v, own in zip(asking["c"], asking["v"], unpack(asking["p"])):
@@ -96,15 +99,15 @@ def nearest(
                 np.subtract(file, place, out=apart)
                 np.abs(apart, out=apart)
                 footrule += apart
-            best = np.argpartition(footrule, most - 1)[:most]
+            best = np.sort(np.argpartition(footrule, most - 1)[:most])
             score = inside[best] @ v.astype(np.float64)
             top = np.argsort(-score, kind="stable")[: k + 1]
-            found.append(pd.DataFrame({"q": q, "c": ids[best[top]], "score": score[top]}))
+            found.append(pd.DataFrame({"q": q, "c": ids[best[top]], "low": low[best[top]], "score": score[top]}))
         return pd.concat(found)
 
     near = seeking.groupBy("query_block", "row_block").cogroup(held.groupBy("query_block", "row_block"))
-    near = near.applyInPandas(search, "q bigint, c bigint, score double")
-    near = near.withColumn("i", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "c"))).where(F.col("i") <= k + 1)
+    near = near.applyInPandas(search, f"q bigint, c bigint, low {kind}, score double")
+    near = near.withColumn("i", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "low"))).where(F.col("i") <= k + 1)
     pairs = near.select("q", "c", "score").join(first.select("c", F.col("id").alias("found")), "c")
     best = Window.partitionBy("q").orderBy(F.desc("score"), "found")
     pairs = pairs.withColumn("i", F.row_number().over(best)).where(F.col("i") <= k + 1)

@@ -37,3 +37,10 @@ def test_few_and_no_vectors(spark):
     got = nearest(df, df.where("vec_id = 1")).collect()
     assert [tuple(r) for r in got] == [(1, 1, 2, 0.5), (1, 2, 3, 0.0)]
     assert nearest(df.limit(0), df).count() == 0 and nearest(df, df.limit(0)).count() == 0
+
+
+def test_ties_among_different_vectors_go_to_the_smallest_keys(spark):
+    rows = [(i * 7 % 400, [1.0, float(i)]) for i in range(1, 400)] + [(0, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = nearest(df, df.where("vec_id = 0"), rerank=1.0, block_rows=150).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, 1.0) for i in range(1, 21)]
