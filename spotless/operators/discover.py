@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotless.functions.ordering import exact_quantiles, previous_present
 from spotless.functions.temporal import epoch_seconds
-from spotless.functions.values import is_numeric, is_temporal, present, shape, sql_text
+from spotless.functions.values import is_numeric, is_temporal, present, qcol, shape, sql_text
+from spotless.operators.dedupe import nfc
 from spotless.operators.profile import _lit, _q, _stack, column_kinds, value_counts
 
 
@@ -267,3 +268,22 @@ def suggest_by_kind(df: DataFrame, min_support: float = 0.95) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def suggest_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that are spellings of a commoner value of their column, as a mapping.
+
+    Two values belong together if they agree in NFC and lower case once everything but
+    letters and digits is gone. Returns ``column_name``, ``observed_value`` with its rows
+    ``n``, and ``suggested``, the commonest value of the group (ties: the first by code
+    point) with its rows ``n_suggested``. NULL and values without a letter or digit are
+    left out. Rows are counted per value before anything else, so only distinct values are
+    normalized and compared.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).alias("observed_value")) for c in columns]))
+    values = df.select(each.alias("v")).select("v.*").where("observed_value IS NOT NULL").groupBy("column_name", "observed_value").agg(F.count("*").alias("n"))
+    plain = F.regexp_replace(F.lower(nfc(F.col("observed_value"))), r"[^\p{L}\p{Nd}]", "")
+    values = values.withColumn("plain", plain).where("plain != ''")
+    group = Window.partitionBy("column_name", "plain").orderBy(F.desc("n"), "observed_value")
+    values = values.withColumns({"suggested": F.first("observed_value").over(group), "n_suggested": F.first("n").over(group)})
+    return values.where("observed_value != suggested").drop("plain").select("column_name", "observed_value", "n", "suggested", "n_suggested")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotless.operators import discover as D
 from spotless.plans.trip_rules import TRIP_KEY
 from spotless.sources.tables import read_table
 
 TIME_COLUMNS = ["start_time", "end_time", "ingested_at"]
+CATEGORIES = {
+    "trips": ["vendor", "trip_status", "zone_name", "currency", "payment_type"],
+    "riders": ["country_code", "city", "account_type"],
+    "payments": ["currency", "method", "payment_status"],
+}
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +53,16 @@ def suggest_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.suggest_by_kind(_trips(spark, data_dir))
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling for all values of trips, riders and payments categories that differ
+    only in case, white space or punctuation, as a mapping for review."""
+    found = [
+        D.suggest_spellings(read_table(spark, data_dir, t), columns).select(F.lit(t).alias("table_name"), "*")
+        for t, columns in CATEGORIES.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 # Reference SQL (DuckDB dialect, tables as views by name).
 SUGGEST_ORDER_SQL = " UNION ALL ".join(
     f"""SELECT * FROM (SELECT '{a}' AS left_column, '{b}' AS right_column,
@@ -82,3 +100,14 @@ SUGGEST_SANITY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
         for c in _TRIP_NUMERIC
     ]
 ) + ") WHERE n_applicable > 0 AND support >= 0.95"
+
+# Reference SQL (DuckDB dialect): rarer spellings with the commonest of their group.
+SUGGEST_SPELLINGS_SQL = r"""
+WITH v AS ({values}),
+p AS (SELECT *, regexp_replace(lower(nfc_normalize(v)), '[^\p{{L}}\p{{Nd}}]', '', 'g') AS plain FROM v WHERE v IS NOT NULL),
+b AS (SELECT *, first(v) OVER w AS suggested, first(n) OVER w AS n_suggested FROM p WHERE plain <> ''
+      WINDOW w AS (PARTITION BY t, c, plain ORDER BY n DESC, v))
+SELECT t, c, v, n, suggested, n_suggested FROM b WHERE v <> suggested
+""".format(values=" UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, {c} AS v, count(*) AS n FROM {t} GROUP BY {c}" for t, columns in CATEGORIES.items() for c in columns
+))

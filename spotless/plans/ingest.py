@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotless.operators.versions import upsert
+from spotless.operators.versions import changed_columns, upsert
 from spotless.session import run_dir
 from spotless.sources.csv_lines import parse_lines, partner_trip_layout
 from spotless.sources.tables import export_parquet, read_table
 
 VERSION_ORDER = ["ingested_at", "record_id"]
+# Columns that describe the delivery of a trip record, not the trip.
+DELIVERY_COLUMNS = ["record_id", "trip_id", "source_file", "ingested_at"]
 
 
 def ingest_partner_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,31 @@ def latest_trip_versions(spark: SparkSession, data_dir: str, current: str | None
     return spark.read.parquet(path)
 
 
+def list_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each re-delivered trip record corrects against the trip's record
+    before it; none if it repeats that record."""
+    trips = read_table(spark, data_dir, "trips")
+    return changed_columns(trips, "trip_id", VERSION_ORDER, "record_id", DELIVERY_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect): the current table after all merges.
 LATEST_TRIP_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC, record_id DESC) AS rn FROM trips)
 WHERE rn = 1
 """
+
+# Reference SQL: every re-delivered record with the columns it corrects.
+TRIP_CORRECTIONS_SQL = """
+WITH t AS (
+  SELECT record_id, trip_id, lag(record_id) OVER w AS previous_record_id, [{changed}] AS changed
+  FROM trips WINDOW w AS (PARTITION BY trip_id ORDER BY ingested_at, record_id))
+SELECT record_id, trip_id, previous_record_id, list_filter(changed, lambda x: x IS NOT NULL)
+FROM t WHERE previous_record_id IS NOT NULL
+""".format(changed=", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in (
+        "currency", "distance_km", "driver_id", "driver_note", "dropoff_zone_id", "end_time", "fare", "passengers_raw", "payment_type",
+        "pickup_date_raw", "pickup_lat", "pickup_lon", "pickup_zone_id", "rating", "rider_id", "start_time", "tip_amount", "trip_status",
+        "vendor", "zone_name",
+    )
+))
