@@ -41,16 +41,19 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(texts: pa.Array, length: int) -> pa.Array:
     """Runs of neighbouring string starts of one group: group, hash of all their
-    bytes, first start, number of starts."""
-    columns: list[list[np.ndarray]] = [[], [], [], []]
-    counts = []
+    bytes, first start, number of starts, and whether the group's substring occurs more
+    than once in them, without which no string can repeat within the run."""
+    columns: list[list[np.ndarray]] = [[], [], [], [], []]
+    counts, wide = [], length - SHORT + 1
     for _, data, offsets in W.blocks(texts):
         n = np.maximum(np.diff(offsets) - length + 1, 0)
         if len(data) < length:
             counts.append(np.zeros(len(n), np.int64))
             continue
         at = np.arange(len(data) - SHORT + 1)
-        group = _least(W.span_hashes(data, at, at + SHORT), length - SHORT + 1)
+        short = W.span_hashes(data, at, at + SHORT)
+        group = _least(short, wide)
+        marks = np.flatnonzero(~_least(~np.pad(group, wide - 1), wide) == short)
         row = np.repeat(np.arange(len(n)), n)
         start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(offsets[:-1], n)
         group = group[start]
@@ -60,12 +63,18 @@ def _runs(texts: pa.Array, length: int) -> pa.Array:
         many = np.diff(np.append(first, len(start)))
         begin = start[first]
         same = W.mix(W.span_hashes(data, begin, begin + many + length - 1) + many.astype(np.uint64))
-        for c, x in zip(columns, (group[first], same, begin - offsets[row[first]], many)):
+        before = np.searchsorted(marks, begin)
+        inside = np.searchsorted(marks, begin + many + wide - 1) - before
+        run = np.repeat(np.arange(len(begin)), inside)
+        mark = marks[np.arange(len(run)) + (before - np.cumsum(inside) + inside)[run]]
+        twice = np.bincount(run[short[mark] == group[first][run]], minlength=len(begin)) > 1
+        for c, x in zip(columns, (group[first], same, begin - offsets[row[first]], many, twice)):
             c.append(x.astype(np.uint64).view(np.int64))
         counts.append(np.bincount(row[first], minlength=len(n)))
     before = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))])
     flat = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in columns]
-    runs = pa.StructArray.from_arrays([*flat[:2], flat[2].cast(pa.int32()), flat[3].cast(pa.int32())], ["g", "h", "at", "n"])
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
+    runs = pa.StructArray.from_arrays([c.cast(k) for c, k in zip(flat, kinds)], ["g", "h", "at", "n", "twice"])
     return pa.ListArray.from_arrays(pa.array(before, pa.int32()), runs)
 
 
@@ -196,14 +205,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     rows without key stay whole, and rows repeating a key are cut alike.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("t")).where("id IS NOT NULL")
-    runs = rows.select("id", F.explode(arrow_udf(lambda t: _runs(t, length), "array<struct<g:bigint,h:bigint,at:int,n:int>>")("t")).alias("r"))
+    runs = rows.select("id", F.explode(arrow_udf(lambda t: _runs(t, length), "array<struct<g:bigint,h:bigint,at:int,n:int,twice:boolean>>")("t")).alias("r"))
     group, equal = Window.partitionBy("g"), Window.partitionBy("g", "h").orderBy("id", "at")
     runs = runs.select("id", "r.*").withColumns({"c": F.count("*").over(group), "l": F.min("h").over(group), "u": F.max("h").over(group)})
-    runs = runs.where(f"c > 1 OR n > {length - SHORT + 1}").withColumn("i", F.row_number().over(equal))
+    runs = runs.where("c > 1 OR twice").withColumn("i", F.row_number().over(equal))
     runs = runs.withColumn("size", F.sum(F.when(F.col("i") == 1, F.col("n") + length - 1)).over(group))
-    runs = stored(runs.select("id", "g", "at", "n", "i", "size", (F.col("l") < F.col("u")).alias("differ")), "without_repeats")
+    runs = stored(runs.select("id", "g", "at", "n", "twice", "i", "size", (F.col("l") < F.col("u")).alias("differ")), "without_repeats")
     whole = runs.where("i > 1").select("id", F.col("at").alias("start"), (F.col("at") + F.col("n")).alias("end"))
-    unsure = runs.where(f"i = 1 AND (differ OR n > {length - SHORT + 1})")
+    unsure = runs.where("i = 1 AND (differ OR twice)")
     own = lambda some: rows.join(unsure.where(some).groupBy("id").agg(F.collect_list(F.struct("at", "n", "g")).alias("own")), "id")
     pieces = own(f"size <= {SORTED_AT_ONCE}").select("id", "own", arrow_udf(lambda t, r: _cut(t, r, length), "array<binary>")("t", "own").alias("p"))
     pieces = pieces.select("id", F.explode(F.arrays_zip("own", "p")).alias("x")).select(F.col("x.own.g").alias("g"), "id", F.col("x.own.at").alias("at"), F.col("x.p").alias("p"))

@@ -51,6 +51,17 @@ def test_equals_brute_force(spark, length):
     assert without_repeats(df.limit(0)).count() == 0
 
 
+def test_periodic_text_repeats_itself(spark):
+    rng = random.Random(5)
+    docs = []
+    for i in range(400):
+        unit = "".join(rng.choices("ab -=é", k=rng.randrange(1, 90)))
+        docs.append((i, "".join(rng.choices("xyz ", k=rng.randrange(60))) + (unit * 200)[: rng.randrange(90, 300)]))
+    out = without_repeats(spark.createDataFrame(docs, "doc_id int, text string"))
+    got = {r["doc_id"]: (r["rest"]["n_bytes"], [list(c) for c in r["rest"]["cuts"]], bytes(r["rest"]["left"])) for r in out.collect()}
+    assert got == _expected(docs, 100)
+
+
 def test_common_line_in_many_documents(spark, monkeypatch):
     rng = random.Random(8)
     text = lambda n: "".join(rng.choices("abcdefghij ", k=n))
