@@ -5,6 +5,8 @@ into one piece more than the edits allowed, so at least one piece is untouched i
 name that near, and stands at most a few places from where it was. An equi-join on
 (block, name length, piece) therefore yields all true pairs and few others, which are
 confirmed with ``levenshtein``. Equal names are matched once for all their records.
+A name has many pieces, which Spark's size estimates don't count, so these joins ask to be
+merge joins: broadcast, all pieces would have to fit into the driver and every executor.
 
 Clusters are the connected components of the pair graph.
 """
@@ -21,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 from spotless.functions.values import collapse_ws
 from spotless.operators.components import connected_components
+from spotless.session import stored
 
 
 def nfc(c: Column) -> Column:
@@ -67,8 +70,8 @@ def near_names(names: DataFrame, name: str, block_by: Sequence[str], max_distanc
         for shift in range(max(-i, less - (max_distance - i)), min(i, less + max_distance - i) + 1)
     ]
     held = [piece(own, i, 0) for i in range(max_distance + 1)]
-    keys = lambda pieces, out: names.select(*block_by, text.alias(out), F.explode(F.array_distinct(F.array_compact(F.array(*pieces)))).alias("piece"))
-    pairs = keys(held, "short").join(keys(sought, "long"), [*block_by, "piece"])
+    keys = lambda pieces, out: names.select(*block_by, text.alias(out), F.explode(F.array_compact(F.array(*pieces))).alias("piece"))
+    pairs = keys(held, "short").hint("merge").join(keys(sought, "long"), [*block_by, "piece"])
     pairs = pairs.where((F.length("short") < F.length("long")) | (F.col("short") < F.col("long"))).select(*block_by, "short", "long").distinct()
     pairs = pairs.withColumn("distance", F.levenshtein("short", "long", max_distance)).where("distance >= 0")
     return pairs.select(*block_by, F.col("short").alias("name_a"), F.col("long").alias("name_b"), "distance")
@@ -77,7 +80,7 @@ def near_names(names: DataFrame, name: str, block_by: Sequence[str], max_distanc
 def _named(df: DataFrame, key: str, name_col: str, block_by: Sequence[str]) -> DataFrame:
     """Each present (key, block, normalized name) once."""
     named = df.select(F.col(key).alias("_key"), *block_by, normalized_name(F.col(name_col)).alias("_name"))
-    return named.dropna().distinct()
+    return stored(named.dropna().distinct(), "near_duplicates")
 
 
 def near_duplicates(df: DataFrame, key: str, name_col: str, block_by: Sequence[str], max_distance: int = 1) -> DataFrame:
@@ -89,7 +92,7 @@ def near_duplicates(df: DataFrame, key: str, name_col: str, block_by: Sequence[s
     near = near_names(names, "name_a", block_by, max_distance)
     near = near.unionByName(names.select(*block_by, "name_a", F.col("name_a").alias("name_b"), F.lit(0).alias("distance")))
     side = lambda x: named.select(*block_by, F.col("_key").alias(x), F.col("_name").alias(f"name_{x}"))
-    pairs = near.join(side("a"), [*block_by, "name_a"]).join(side("b"), [*block_by, "name_b"])
+    pairs = near.join(side("a").hint("merge"), [*block_by, "name_a"]).join(side("b").hint("merge"), [*block_by, "name_b"])
     pairs = pairs.where((F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("distance") > 0)))
     return pairs.groupBy(F.least("a", "b").alias(f"{key}_a"), F.greatest("a", "b").alias(f"{key}_b")).agg(F.min("distance").cast("int").alias("distance"))
 
@@ -103,7 +106,7 @@ def near_links(df: DataFrame, key: str, name_col: str, block_by: Sequence[str],
     same = named.join(first, [*block_by, "_name"]).where("_key != _first").select(F.col("_first").alias("a"), F.col("_key").alias("b"))
     near = near_names(first, "_name", block_by, max_distance)
     side = lambda x: first.select(*block_by, F.col("_name").alias(f"name_{x}"), F.col("_first").alias(x))
-    near = near.join(side("a"), [*block_by, "name_a"]).join(side("b"), [*block_by, "name_b"]).select("a", "b")
+    near = near.join(side("a").hint("merge"), [*block_by, "name_a"]).join(side("b").hint("merge"), [*block_by, "name_b"]).select("a", "b")
     return same.unionByName(near).select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import unicodedata
 
+from spotless.operators import dedupe
 from spotless.plans import riders
 
 
@@ -93,3 +94,11 @@ def test_dedupe_keeps_one_record_per_cluster(spark, sf_dir):
     assert sorted(r["rider_id"] for r in out) == sorted({c for c, _ in comp.values()})
     for r in out:
         assert r["member_ids"] == sorted(n for n, (c, _) in comp.items() if c == r["rider_id"])
+
+
+def test_pieces_of_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("z", "anna berg"), ("z", "ana berg"), ("y", "anna berg")], "zone string, name string")
+    near = dedupe.near_names(names, "name", ["zone"], 3)
+    assert [tuple(r) for r in near.collect()] == [("z", "ana berg", "anna berg", 1)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
