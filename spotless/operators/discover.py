@@ -17,7 +17,7 @@ from spotless.functions.ordering import exact_quantiles, previous_present
 from spotless.functions.temporal import epoch_seconds
 from spotless.functions.values import is_numeric, is_temporal, present, qcol, shape, sql_text
 from spotless.operators.dedupe import nfc
-from spotless.operators.profile import _lit, _q, _stack, column_kinds, value_counts
+from spotless.operators.profile import _lit, _q, _stack, kinds_alone, value_counts
 
 
 def suggest_sanity(df: DataFrame, min_support: float = 0.95) -> DataFrame:
@@ -213,8 +213,7 @@ def suggest_by_kind(df: DataFrame, min_support: float = 0.95) -> DataFrame:
     temporal columns, allowed values for categorical ones (every value, if they
     cover enough rows) and a format for textual ones (the commonest shape, if it
     covers enough values). column_name, kind, check_name, rule_columns, params, support."""
-    kinds = column_kinds(df).select("column_name", "kind")
-    kind_of = {r["column_name"]: r["kind"] for r in kinds.collect()}
+    kind_of = {r["column_name"]: r["kind"] for r in kinds_alone(df).collect()}
     parts = []
     numerical = [c for c, k in kind_of.items() if k == "numerical" and is_numeric(df.schema[c].dataType)]
     if numerical:

@@ -322,6 +322,22 @@ def column_kinds(df: DataFrame, max_categories: int = 50, min_share: float = 0.9
     return kinds_from(column_types(df, min_share), nd, max_categories)
 
 
+def kinds_alone(df: DataFrame, max_categories: int = 50, min_share: float = 0.95) -> DataFrame:
+    """The kinds of ``column_kinds`` without the distinct counts: column_name, kind.
+
+    Only text columns need a count, and only if it may be near ``max_categories``. A sketch
+    tells which these are; their few values are then counted exactly.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    found = distinct_counts_approx(df, texts).collect() if texts else []
+    many = [(r["column_name"], r["n_distinct_est"]) for r in found if r["n_distinct_est"] > 2 * max_categories]
+    few = [c for c in texts if c not in dict(many)]
+    counts = df.sparkSession.createDataFrame(many, "column_name string, n_distinct bigint")
+    if few:
+        counts = counts.unionByName(distinct_counts(df, few).select("column_name", "n_distinct"))
+    return kinds_from(column_types(df, min_share), counts, max_categories).select("column_name", "kind")
+
+
 TYPE_CLASSES = ("missing", "empty", "integer", "decimal", "date", "text")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from spotless.operators import profile
 from spotless.plans import discovery, profiling, riders, sampling
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -37,3 +38,15 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same_rows(spark_rows(job(spark, odd_dir)), duck_rows(duck_odd, sql))
+
+
+def test_kinds_alone_count_only_texts_of_few_values(spark, monkeypatch):
+    df = spark.range(3000).selectExpr(
+        "id", "concat('c', id % 50) AS fifty", "concat('c', id % 51) AS more", "concat('c', id) AS many", "CAST(id AS string) AS number", "CAST(NULL AS string) AS none",
+    )
+    expected = {r["column_name"]: r["kind"] for r in profile.column_kinds(df).collect()}
+    counted, count = [], profile.distinct_counts
+    monkeypatch.setattr(profile, "distinct_counts", lambda d, cols=None: counted.append(cols) or count(d, cols))
+    assert {r["column_name"]: r["kind"] for r in profile.kinds_alone(df).collect()} == expected
+    assert (expected["fifty"], expected["more"], expected["many"]) == ("categorical", "textual", "textual")
+    assert counted == [["fifty", "more", "none"]]
