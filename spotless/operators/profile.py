@@ -79,6 +79,18 @@ def text_fits(v: Column, t: str) -> Column:
     raise ValueError(t)
 
 
+def inferred_type(min_share: float) -> tuple[Column, Column]:
+    """The type that a text column's values fit and their share, from the number of its
+    non-empty values, ``n``, and of those that fit each type, ``f_<type>``."""
+    share = {t: F.try_divide(F.col(f"f_{t}").cast("double"), F.col("n")) for t in INFERABLE_TYPES}
+    inferred = F.when(F.col("n") == 0, F.lit("string"))
+    fit = F.when(F.col("n") == 0, F.lit(None).cast("double"))
+    for t in INFERABLE_TYPES:
+        inferred = inferred.when(share[t] >= min_share, F.lit(t))
+        fit = fit.when(share[t] >= min_share, share[t])
+    return inferred.otherwise("string"), fit.otherwise(F.lit(1.0))
+
+
 def column_types(df: DataFrame, min_share: float = 0.95) -> DataFrame:
     """Declared type per column and, for text, the first of bigint, double, boolean,
     date, timestamp that at least ``min_share`` of trimmed non-empty values fit.
@@ -100,16 +112,10 @@ def column_types(df: DataFrame, min_share: float = 0.95) -> DataFrame:
             wide, [], [[_lit(c), f"n{i}", *[f"{t}{i}" for t in INFERABLE_TYPES]] for i, c in enumerate(strings)],
             ["column_name", "n", *[f"f_{t}" for t in INFERABLE_TYPES]],
         )
-        share = {t: F.try_divide(F.col(f"f_{t}").cast("double"), F.col("n")) for t in INFERABLE_TYPES}
-        inferred = F.when(F.col("n") == 0, F.lit("string"))
-        fit = F.when(F.col("n") == 0, F.lit(None).cast("double"))
-        for t in INFERABLE_TYPES:
-            inferred = inferred.when(share[t] >= min_share, F.lit(t))
-            fit = fit.when(share[t] >= min_share, share[t])
+        inferred, fit = inferred_type(min_share)
         rows.append(
             stacked.select(
-                "column_name", F.lit("string").alias("declared_type"), inferred.otherwise("string").alias("inferred_type"),
-                fit.otherwise(F.lit(1.0)).alias("fit_share"),
+                "column_name", F.lit("string").alias("declared_type"), inferred.alias("inferred_type"), fit.alias("fit_share"),
             )
         )
     spark = df.sparkSession
@@ -292,23 +298,30 @@ def distinct_counts_approx(df: DataFrame, cols: Sequence[str] | None = None) ->
     )
 
 
-def kinds_from(types: DataFrame, n_distinct: DataFrame, max_categories: int = 50) -> DataFrame:
-    """Kinds from a ``column_types`` table and exact distinct counts per column
-    (column_name, n_distinct): column_name, effective_type, kind, n_distinct."""
-    t = types.select(
-        "column_name", F.when(F.col("declared_type") == "string", F.col("inferred_type")).otherwise(F.col("declared_type")).alias("effective_type")
-    )
-    j = t.join(n_distinct, "column_name", "left").withColumn("n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
-    et = F.col("effective_type")
+def effective_type() -> Column:
+    """A column's declared type, or for text the inferred one."""
+    return F.when(F.col("declared_type") == "string", F.col("inferred_type")).otherwise(F.col("declared_type"))
+
+
+def kind_of(et: Column, n_distinct: Column, max_categories: int = 50) -> Column:
+    """The kind of a column from its effective type and exact distinct count."""
     numeric = et.isin("bigint", "int", "smallint", "tinyint", "double", "float") | et.startswith("decimal")
     temporal = et.isin("date", "timestamp", "timestamp_ntz")
-    kind = (
+    return (
         F.when(numeric, "numerical")
         .when(temporal, "temporal")
         .when(et == "boolean", "categorical")
-        .when((et == "string") & (F.col("n_distinct") <= max_categories), "categorical")
+        .when((et == "string") & (n_distinct <= max_categories), "categorical")
         .otherwise("textual")
     )
+
+
+def kinds_from(types: DataFrame, n_distinct: DataFrame, max_categories: int = 50) -> DataFrame:
+    """Kinds from a ``column_types`` table and exact distinct counts per column
+    (column_name, n_distinct): column_name, effective_type, kind, n_distinct."""
+    t = types.select("column_name", effective_type().alias("effective_type"))
+    j = t.join(n_distinct, "column_name", "left").withColumn("n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
+    kind = kind_of(F.col("effective_type"), F.col("n_distinct"), max_categories)
     return j.select("column_name", "effective_type", kind.alias("kind"), "n_distinct")
 
 

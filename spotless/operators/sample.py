@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotless.functions.ordering import _join_on, lowest_per_group, running_sum, top_k_per_group
-from spotless.functions.temporal import epoch_seconds
-from spotless.functions.values import is_numeric, is_temporal, missing, present, shape, sql_text
-from spotless.operators.profile import _q, column_types, kinds_from, outliers
+from spotless.functions.values import is_numeric, is_temporal, missing, present, shape, sql_text, trim_ws, type_name
+from spotless.operators.profile import INFERABLE_TYPES, _q, effective_type, inferred_type, kind_of, outliers, text_fits
 
 HASH = "_spl_h"
 
@@ -139,48 +139,44 @@ def chunk_rows(df: DataFrame, key: str, group_by: Sequence[str], text_col: str,
     return d.select(key, *group_by, "n_chars", F.floor(F.col("_spl_before") / budget).cast("int").alias("chunk_no"))
 
 
-def column_context(df: DataFrame, k: int = 5) -> DataFrame:
+def column_context(df: DataFrame, k: int = 5, min_share: float = 0.95) -> DataFrame:
     """Per column, the evidence a rule-proposing model needs: kind, missing count,
     the k commonest and k rarest present values (as text, ties by value), and all of
     it as one JSON object. column_name, kind, n_missing, top_values, rare_values,
-    context."""
-    miss = df.agg(*[F.count_if(missing(F.col(_q(c)), df.schema[c].dataType)).alias(c) for c in df.columns])
-    body = ", ".join(f"'{c}', `{c}`" for c in df.columns)
-    miss = miss.selectExpr(f"stack({len(df.columns)}, {body}) as (column_name, n_missing)")
-    def order_key(c: str) -> Column:
-        dt = df.schema[c].dataType
-        x = F.col(_q(c))
-        if is_numeric(dt) or is_temporal(dt):
-            return epoch_seconds(x, dt) if is_temporal(dt) else x.cast("double")
-        return F.lit(None).cast("double")
-
-    # Each present value as text plus a numeric key, so that ties are broken in
-    # the column's own order (numbers and times numerically, text by code point).
-    cells = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(present(F.col(_q(c)), df.schema[c].dataType), sql_text(F.col(_q(c)), df.schema[c].dataType)).alias("v"),
-                        order_key(c).alias("k"),
-                    )
-                    for c in df.columns
-                ]
-            )
-        ).alias("_c")
-    ).select("_c.*").where(F.col("v").isNotNull())
-    counts = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"), F.first("k").alias("k"))
-    spread = F.pmod(F.xxhash64("v"), F.lit(64))
-    top = top_k_per_group(counts, ["column_name"], [F.col("n").desc(), F.col("k").asc(), F.col("v").asc()], k, "r", spread)
-    low = top_k_per_group(counts, ["column_name"], [F.col("n").asc(), F.col("k").asc(), F.col("v").asc()], k, "r", spread)
-    top = top.groupBy("column_name").agg(F.transform(F.sort_array(F.collect_list(F.struct("r", "v"))), lambda s: s["v"]).alias("top_values"))
-    low = low.groupBy("column_name").agg(F.transform(F.sort_array(F.collect_list(F.struct("r", "v"))), lambda s: s["v"]).alias("rare_values"))
-    nd = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    kinds = kinds_from(column_types(df), nd).select("column_name", "kind")
-    j = kinds.join(miss, "column_name").join(top, "column_name", "left").join(low, "column_name", "left")
+    context.
+
+    The values of all columns are counted in one scan, and all else follows from these
+    counts. Values stay in their own type, which also orders them; only those shown
+    become text, and only different texts are matched against types."""
+    own = [f.dataType if is_numeric(f.dataType) or is_temporal(f.dataType) or isinstance(f.dataType, T.BooleanType) else T.StringType() for f in df.schema.fields]
+    types = list(dict.fromkeys([T.StringType(), *own]))
+    held = [f"v{j}" for j in range(len(types))]
+
+    def cell(i: int, f: T.StructField) -> Column:
+        x = F.when(present(F.col(_q(f.name)), f.dataType), F.col(_q(f.name)).cast(own[i]))
+        return F.struct(F.lit(i).alias("c"), *[(x if t == own[i] else F.lit(None).cast(t)).alias(v) for t, v in zip(types, held)])
+
+    cells = df.select(F.explode(F.array(*[cell(i, f) for i, f in enumerate(df.schema.fields)])).alias("_c")).select("_c.*")
+    counts = cells.where(F.coalesce(*[F.when(F.col(v).isNotNull(), True) for v in held])).groupBy("c", *held).agg(F.count(F.lit(1)).alias("times"))
+
+    def first(order: Column, out: str) -> DataFrame:
+        best = top_k_per_group(counts, ["c"], [order, *[F.col(v).asc() for v in held]], k, "r")
+        shown = F.struct("r", F.coalesce(*[sql_text(F.col(v), t) for t, v in zip(types, held)]).alias("v"))
+        return best.groupBy("c").agg(F.transform(F.sort_array(F.collect_list(shown)), lambda s: s["v"]).alias(out))
+
+    text = trim_ws(F.col(held[0]))
+    filled = F.col(held[0]).isNotNull() & (text != "")
+    times = lambda fits: F.sum(F.when(fits, F.col("times")).otherwise(0))
+    stats = counts.groupBy("c").agg(
+        F.count(F.lit(1)).alias("n_distinct"), F.sum("times").alias("n_present"), times(filled).alias("n"),
+        *[times(filled & text_fits(text, t)).alias(f"f_{t}") for t in INFERABLE_TYPES],
+    )
+    names = [F.struct(F.lit(i).alias("c"), F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("declared_type")) for i, f in enumerate(df.schema.fields)]
+    columns = df.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.inline(F.array(*names)))
+    j = columns.join(stats, "c", "left").na.fill(0).withColumn("inferred_type", inferred_type(min_share)[0])
+    j = j.join(first(F.col("times").desc(), "top_values"), "c", "left").join(first(F.col("times").asc(), "rare_values"), "c", "left")
     j = j.select(
-        "column_name", "kind", F.col("n_missing").cast("bigint").alias("n_missing"),
+        "column_name", kind_of(effective_type(), F.col("n_distinct")).alias("kind"), (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
         F.coalesce(F.col("top_values"), F.array().cast("array<string>")).alias("top_values"),
         F.coalesce(F.col("rare_values"), F.array().cast("array<string>")).alias("rare_values"),
     )

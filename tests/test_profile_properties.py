@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotless.functions.values import present
 from spotless.operators import profile as P
 from spotless.operators.profile_state import merge_states, profile_states
-from spotless.operators.sample import sample_rows, stratified_sample
+from spotless.operators.sample import column_context, sample_rows, stratified_sample
 from spotless.plans import profiling, sampling
 
 
@@ -136,6 +136,26 @@ def test_column_context_lists_values(spark, sf_dir):
     assert rows["record_id"]["n_missing"] == 0 and len(rows["record_id"]["rare_values"]) == 5
 
 
+def test_column_context_orders_values_by_their_own_type(spark):
+    rows = [(10, 9.5, True, " 7"), (9, -0.0, False, "8"), (9, 0.0, None, ""), (10, float("nan"), True, None), (None, 10.0, False, "8")]
+    found = {r["column_name"]: r for r in column_context(spark.createDataFrame(rows, "i int, d double, b boolean, t string"), 2).collect()}
+    assert [found[c]["top_values"] for c in "idbt"] == [["9", "10"], ["0.0", "9.5"], ["false", "true"], ["8", ""]]
+    assert [found[c]["rare_values"] for c in "idbt"] == [["9", "10"], ["9.5", "10.0"], ["false", "true"], ["", " 7"]]
+    assert [found[c]["n_missing"] for c in "idbt"] == [1, 1, 1, 1]
+    assert [found[c]["kind"] for c in "idbt"] == ["numerical", "numerical", "categorical", "numerical"]
+
+
+def test_column_context_reads_each_value_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        read.add(1)
+        return f"v{x % 7}"
+
+    column_context(spark.range(100).select("id", F.udf(seen)("id").alias("v"))).collect()
+    assert read.value == 100
+
+
 def test_rider_profile_covers_every_column(spark, sf_dir):
     prof = {r["column_name"]: r for r in profiling.profile_riders(spark, sf_dir).collect()}
     riders = spark.read.parquet(f"{sf_dir}/riders.parquet")
