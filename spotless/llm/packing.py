@@ -168,7 +168,12 @@ def pack_documents(
     last = np.array([end], "<u4").tobytes()
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([x + last for x in _encoder(sent.value).encode(t.as_py() or "" for t in texts)], pa.binary())
+        ids, ends = bytearray(), [0]  # one buffer, so that no batch is held twice
+        for own in _encoder(sent.value).encode(t.as_py() or "" for t in texts):
+            ids += own
+            ids += last
+            ends.append(len(ids))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)])
 
     tokens = docs.select(F.col(key).alias("doc"), arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
     tokens = stored(tokens.withColumn("n", (F.octet_length("ids") / 4).cast("bigint")), "tokens")
