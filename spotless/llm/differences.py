@@ -53,26 +53,35 @@ def _differences(left: pa.Array, right: pa.Array, n: int, percent: int) -> pa.Ar
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def _links_around_hubs(near: DataFrame, percent: int) -> DataFrame:
-    """All similar pairs of different groups among the documents near one hub."""
-    # Two sets are similar if (100 + percent) * differences <= (100 - percent) * (both sizes).
-    slack = (100 + percent) * F.size("apart") - (100 - percent) * F.col("n")
-    near = near.withColumns({"slack": slack, "size": F.size("apart")})
-    least = near.groupBy("hub").agg(F.min(F.struct("slack", "doc")).alias("least"))
-    few = near.join(least, "hub").where("slack + least.slack <= 0 AND doc != least.doc").select(F.col("least.doc").alias("x"), F.col("doc").alias("y"))
-
+def _may_share_enough(near: DataFrame, percent: int) -> DataFrame:
+    """Rows (hub, x, y) for differences that documents of different groups share, if the
+    two may share as many as they must to be similar."""
     # The first shared difference, rarest first, has at most the others' number before it.
-    parts = near.select("hub", "doc", "g", "n", "size", F.explode("apart").alias("d"))
+    # From there on, each document must have as many left as the two have to share.
+    each = 2 * (100 + percent)
+    parts = near.where(f"slack + least.slack <= {each} * size").select("hub", "doc", "g", "n", "size", "slack", "least", F.explode("apart").alias("d"))
     common = parts.groupBy("hub", "d").agg(F.count("*").alias("f")).where("f > 1")
     own = Window.partitionBy("hub", "doc")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("f", "d"))
     most = F.floor(F.col("n") * (100 - percent) / percent)
     parts = parts.join(common, ["hub", "d"]).withColumns({"place": place, "most": most}).where("place <= most + 1")
-    side = lambda c: [F.col("doc").alias(c), *[F.col(x).alias(f"{x}{c}") for x in ("g", "n", "size")]]
+    parts = parts.withColumn("rest", F.col("size") - F.col("place") + 1).where(f"slack + least.slack <= {each} * rest")
+    side = lambda c: [F.col("doc").alias(c), *[F.col(x).alias(f"{x}{c}") for x in ("g", "n", "size", "slack", "rest")]]
     smaller = parts.where("place <= floor(most / 2) + 1").select("hub", "d", *side("x"))
     both = smaller.join(parts.select("hub", "d", *side("y")), ["hub", "d"])
     both = both.where("gx != gy AND (sizex < sizey OR sizex = sizey AND x < y)")
-    both = both.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)").select("hub", "x", "y").distinct()
+    both = both.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny) AND slackx + slacky <= {each} * least(restx, resty)")
+    return both.select("hub", "x", "y")
+
+
+def _links_around_hubs(near: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs of different groups among the documents near one hub."""
+    # Two sets are similar if (100 + percent) * differences <= (100 - percent) * (both sizes).
+    slack = (100 + percent) * F.size("apart") - (100 - percent) * F.col("n")
+    near = near.withColumns({"slack": slack, "size": F.size("apart")})
+    near = near.join(near.groupBy("hub").agg(F.min(F.struct("slack", "doc")).alias("least")), "hub")
+    few = near.where("slack + least.slack <= 0 AND doc != least.doc").select(F.col("least.doc").alias("x"), F.col("doc").alias("y"))
+    both = _may_share_enough(near, percent).distinct()
     described = lambda c: near.select("hub", F.col("doc").alias(c), F.col("slack").alias(f"slack{c}"), F.col("apart").alias(f"apart{c}"))
     both = both.join(described("x"), ["hub", "x"]).join(described("y"), ["hub", "y"])
     shared = F.size(F.array_intersect("apartx", "aparty"))

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from spotless.llm.differences import links_in_long_lists
+from spotless.llm.differences import _may_share_enough, links_in_long_lists
 from spotless.llm.similar import _odd_buckets, one_of_each_group, similar_groups
 
 
@@ -78,6 +78,15 @@ def test_links_through_differences_equal_all_pairs(spark):
     assert groups(found | {(x, y) for x, y in similar if x in left and y in left}) == groups(similar)
 
 
+def test_documents_that_share_too_few_differences_are_not_paired(spark):
+    """All share three differences, where a pair must share four; only two share more."""
+    apart = {doc: [1, 2, 3, *range(100 * doc, 100 * doc + 12)] for doc in range(1, 41)}
+    apart[8][3:9] = apart[7][3:9]
+    rows = [(0, doc, doc, 100, 15, 700, (700, 1), d) for doc, d in apart.items()]
+    near = spark.createDataFrame(rows, "hub int, doc int, g int, n int, size int, slack int, least struct<slack:int,doc:int>, apart array<int>")
+    assert {(r["x"], r["y"]) for r in _may_share_enough(near, 80).collect()} == {(7, 8)}
+
+
 def _joined(keys, pairs):
     groups = {k: {k} for k in keys}
     for x, y in pairs:
