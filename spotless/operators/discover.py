@@ -6,9 +6,11 @@ rules in as few scans as possible and keeps those at or above ``min_support``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,64 +103,99 @@ def _fingerprints(df: DataFrame) -> DataFrame:
     )
 
 
-def _set_stats(prints: DataFrame, sets: Sequence[Sequence[int]], batch: int = 64) -> DataFrame:
-    """For each set of column numbers: n_distinct tuples and n_once (rows whose tuple occurs once).
-
-    Each row contributes one compact record per set, (set, 128-bit tuple hash), and
-    one shuffle keyed by it counts them with map-side aggregation. Sets are handled
-    in batches so generated code stays small. Two independent 64-bit hashes make a
-    false merge of two different tuples practically impossible (about n^2 / 2^129
-    for n rows).
+#: Tuples of a set that are counted at once, 16 bytes each; and those that show whether
+#: all of the set have to be counted.
+TUPLES_AT_ONCE, TUPLES_AT_FIRST = 1_000_000, 100_000
+
+
+def _repeats(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort tuples by their hashes; also, for each but the first, whether it equals the one before."""
+    order = np.argsort(a)
+    a, b = a[order], b[order]
+    return a, b, (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+
+
+def _packed(batches: Iterator[pa.RecordBatch], sets: Sequence[Sequence[int]], parts: int, used: int) -> Iterator[pa.RecordBatch]:
+    """The tuple hashes of each set, one row for each of the first ``used`` of ``parts`` ranges.
+    Of a tuple's rows in a batch two are kept, which is enough to tell that it repeats."""
+    edges = np.array([part * 2**64 // parts - 2**63 - 1 for part in range(1, used + 1)], np.int64)
+    odd = np.int64(0x5851F42D4C957F2D)
+    set_id, part = np.repeat(np.arange(len(sets), dtype=np.int32), used), np.tile(np.arange(used, dtype=np.int32), len(sets))
+    for batch in batches:
+        column = {name: x.to_numpy() for name, x in zip(batch.schema.names, batch.columns)}
+        hashes, cuts, n = ([], []), [np.zeros(1, np.int64)], 0
+        for s in sets:
+            a, b = column[f"a{s[0]}"], column[f"b{s[0]}"]
+            for c in s[1:]:
+                a, b = a * odd + column[f"a{c}"], b * odd + column[f"b{c}"]
+            if used < parts:
+                low = a <= edges[-1]
+                a, b = a[low], b[low]
+            a, b, same = _repeats(a, b)
+            kept = np.ones(len(a), bool)
+            kept[2:] = ~(same[1:] & same[:-1])
+            a, b = a[kept], b[kept]
+            cuts.append(n + np.searchsorted(a, edges, "right"))
+            n += len(a)
+            hashes[0].append(a)
+            hashes[1].append(b)
+        offsets = pa.array(np.concatenate(cuts), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(h))) for h in hashes]
+        yield pa.RecordBatch.from_arrays([pa.array(set_id), pa.array(part), *lists], ["set_id", "part", "a", "b"])
+
+
+def _counted(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """The distinct tuples of one set and range, and those that occur once."""
+    a, b = (np.concatenate([x.flatten().to_numpy() for x in table.column(c).chunks]) for c in ("a", "b"))
+    same = _repeats(a, b)[2]
+    alone = ~(np.append(False, same) | np.append(same, False)) if len(a) else np.zeros(0, bool)
+    return pa.table({"set_id": pa.array([key[0].as_py()], pa.int32()), "n_distinct": [len(a) - int(same.sum())], "n_once": [int(alone.sum())]})
+
+
+def _set_stats(prints: DataFrame, sets: Sequence[Sequence[int]], parts: int, used: int) -> DataFrame:
+    """For each set of column numbers: n_distinct tuples and n_once (rows whose tuple occurs
+    once), in the first ``used`` of ``parts`` equal ranges of hashes.
+
+    Nearly every row has a tuple of its own, so there is little to combine before the
+    shuffle. The tuples' 128-bit hashes are sent packed instead, by set and range, and
+    sorted there. Two independent 64-bit hashes make a false merge of two different
+    tuples practically impossible (about n^2 / 2^129 for n rows).
     """
-    out = None
-    for start in range(0, len(sets), batch):
-        chunk = list(enumerate(sets))[start:start + batch]
-        recs = [
-            F.struct(F.lit(i).alias("set_id"), F.xxhash64(*[f"a{c}" for c in s]).alias("h1"), F.xxhash64(*[f"b{c}" for c in s]).alias("h2"))
-            for i, s in chunk
-        ]
-        cells = prints.select(F.explode(F.array(*recs)).alias("_c")).select("_c.*")
-        counts = cells.groupBy("set_id", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
-        stats = counts.groupBy("set_id").agg(
-            F.count(F.lit(1)).alias("n_distinct"), F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).alias("n_once")
-        )
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    needed = prints.select(*[f"{h}{c}" for c in sorted({c for s in sets for c in s}) for h in "ab"])
+    packed = needed.mapInArrow(lambda batches: _packed(batches, sets, parts, used), "set_id int, part int, a array<bigint>, b array<bigint>")
+    counts = packed.groupBy("set_id", "part").applyInArrow(_counted, "set_id int, n_distinct bigint, n_once bigint")
+    return counts.groupBy("set_id").agg(F.sum("n_distinct").alias("n_distinct"), F.sum("n_once").alias("n_once"))
 
 
-# Distinct-count sketches of 2^12 registers have a standard error of 1.3 %; a set is
-# discarded only when its estimate lies over six of them below what it needs.
-SKETCH_BITS, SKETCH_SLACK = 12, 0.08
+def _likely(prints: DataFrame, sets: Sequence[Sequence[int]], n_rows: int, need: float) -> list[Sequence[int]]:
+    """The sets that may have ``need`` rows with a tuple of their own.
 
-
-def _likely(prints: DataFrame, sets: Sequence[Sequence[int]], need: float, batch: int = 100) -> list[Sequence[int]]:
-    """The sets that may have ``need`` distinct tuples, by sketches; nothing is shuffled but these."""
-    found = []
-    for start in range(0, len(sets), batch):
-        chunk = sets[start:start + batch]
-        sketch = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*[f"a{c}" for c in s]), SKETCH_BITS)).alias(f"n{i}") for i, s in enumerate(chunk)]
-        row = prints.agg(*sketch).first()
-        found += [s for i, s in enumerate(chunk) if row[f"n{i}"] >= need * (1 - SKETCH_SLACK)]
-    return found
+    Of all rows, the tuples in one range of hashes are counted. A set is discarded only if
+    they lie over six standard deviations below what it needs.
+    """
+    parts = -(-n_rows // TUPLES_AT_FIRST)
+    if parts == 1 or not sets:
+        return list(sets)
+    least = need / parts - 6 * (need / parts) ** 0.5
+    return [sets[r["set_id"]] for r in _set_stats(prints, sets, parts, 1).where(F.col("n_once") >= least).orderBy("set_id").collect()]
 
 
 def suggest_unique(df: DataFrame, min_support: float = 0.95, max_width: int = 2) -> DataFrame:
     """Minimal column sets of width one or two whose tuples nearly identify rows.
 
-    support = rows whose tuple occurs once / all rows. A set with fewer distinct tuples
-    than it needs unique rows can't qualify, so sketches of the distinct counts of all
-    sets, kept during a scan, leave few to be counted exactly. Pairs are tried only when
-    neither column qualifies alone. No candidate is dropped by a cap. Columns:
+    support = rows whose tuple occurs once / all rows. The tuples in a small range of
+    hashes show which sets can't qualify, so few have all of theirs counted. Pairs are
+    tried only when neither column qualifies alone. No candidate is dropped by a cap. Columns:
     rule_columns, n_distinct, support.
     """
     n_rows = df.count()
-    need = min_support * n_rows
+    need, parts = min_support * n_rows, -(-n_rows // TUPLES_AT_ONCE)
     prints, numbers = _fingerprints(df), range(len(df.columns))
     rows, alone = [], set()
     for width in range(1, max_width + 1) if n_rows else ():
         sets = [list(s) for s in combinations([i for i in numbers if i not in alone], width)]
-        likely = _likely(prints, sets, need)
-        for r in _set_stats(prints, likely).where(F.col("n_once") >= need).collect() if likely else ():
+        likely = _likely(prints, sets, n_rows, need)
+        for r in _set_stats(prints, likely, parts, parts).where(F.col("n_once") >= need).collect() if likely else ():
             alone |= set(likely[r["set_id"]]) if width == 1 else set()
             rows.append((sorted(df.columns[i] for i in likely[r["set_id"]]), r["n_distinct"], r["n_once"] / n_rows))
     return df.sparkSession.createDataFrame(rows, "rule_columns array<string>, n_distinct bigint, support double")

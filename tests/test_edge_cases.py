@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from spotless.functions.dates import parse_mixed_date
 from spotless.functions.ordering import exact_quantiles, previous_present, running_sum
 from spotless.operators import checks as C
+from spotless.operators import discover as D
 from spotless.operators import fixes
 from spotless.operators import profile as P
 from spotless.operators.discover import suggest_monotonic, suggest_unique
@@ -212,6 +213,20 @@ def test_suggest_unique_equals_brute_force(spark, sf_dir):
         assert got[k][0] == v[0] and math.isclose(got[k][1], v[1])
 
 
+def test_tuples_are_counted_over_ranges_of_hashes(spark, monkeypatch):
+    """Rows are sent packed, by column set and range; a tuple in half of them doesn't add any."""
+    monkeypatch.setattr(D, "TUPLES_AT_ONCE", 90)
+    monkeypatch.setattr(D, "TUPLES_AT_FIRST", 100)
+    rows = [(i % 20, i // 20, None, i if i % 2 else -1) for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b int, c string, d int").coalesce(1)
+    assert [tuple(r) for r in suggest_unique(df).collect()] == [(["a", "b"], 400, 1.0)]
+    got = {r["set_id"]: (r["n_distinct"], r["n_once"]) for r in D._set_stats(D._fingerprints(df), [[3], [0, 2], [0, 1]], 5, 5).collect()}
+    assert got == {0: (201, 200), 1: (20, 0), 2: (400, 400)}
+    sent = D._packed(iter(D._fingerprints(df).toArrow().to_batches()), [[3], [0, 1]], 5, 5)
+    lengths = [len(a) for batch in sent for a in batch.column("a").to_pylist()]
+    assert len(lengths) <= 10 * 4 and sum(lengths) <= 400 + 200 + 2 * 4
+
+
 def test_suggest_monotonic_matches_definition(spark):
     rows = [(i, float(i) if i % 5 else None, float(100 - i), float((i * 7) % 11)) for i in range(300)]
     df = spark.createDataFrame(rows, "k long, up double, down double, noise double")
